@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -44,10 +44,30 @@ def payload_variant(raw: Column) -> Column:
     return F.when(whole & F.schema_of_variant(v).startswith("OBJECT"), v)
 
 
-def field_kind(v: Column, name: str) -> Column:
-    """JSON kind of top-level field ``name``: STRING, BOOLEAN, VOID (null), OBJECT<..>,
-    ARRAY<..>, a numeric type name, or null when the field is absent."""
-    return F.schema_of_variant(F.try_variant_get(v, f"$.{name}", "variant"))
+def _k(name: str) -> str:
+    return f"_kind_{name}"
+
+
+def _s(name: str) -> str:
+    return f"_text_{name}"
+
+
+def stage_fields(df: DataFrame, raw: str = "raw") -> DataFrame:
+    """Add, per payload field, its JSON kind and its text, from one parse of ``raw``.
+
+    Kinds are Spark's variant type names: STRING, BOOLEAN, VOID (JSON null),
+    OBJECT<..>, ARRAY<..> or a numeric type; null when the field is absent or
+    the payload is not one JSON object. Staging these once keeps the decoding
+    expressions small enough for whole-stage code generation.
+    """
+    v = payload_variant(F.col(raw))
+    staged = df.withColumn("_v", v)
+    cols = []
+    for name in PAYLOAD_FIELDS:
+        sub = F.try_variant_get(F.col("_v"), f"$.{name}", "variant")
+        cols.append(F.schema_of_variant(sub).alias(_k(name)))
+        cols.append(F.try_variant_get(F.col("_v"), f"$.{name}", "string").alias(_s(name)))
+    return staged.select("*", *cols)
 
 
 def _is_number_kind(kind: Column) -> Column:
@@ -56,41 +76,44 @@ def _is_number_kind(kind: Column) -> Column:
     )
 
 
-def decoded_text(v: Column, name: str) -> Column:
-    """A text field, taken only when it is a JSON string."""
-    return F.when(field_kind(v, name) == "STRING", F.try_variant_get(v, f"$.{name}", "string"))
+def decoded_text(name: str) -> Column:
+    """A text field of a staged frame, taken only when it is a JSON string."""
+    return F.when(F.col(_k(name)) == "STRING", F.col(_s(name)))
 
 
-def decoded_number(v: Column, name: str) -> Column:
+def decoded_number(name: str) -> Column:
     """A number field as double: a JSON number, or a JSON string holding a decimal number."""
-    kind = field_kind(v, name)
-    as_text = F.try_variant_get(v, f"$.{name}", "string")
-    return F.when(_is_number_kind(kind), F.try_variant_get(v, f"$.{name}", "double")).when(
-        (kind == "STRING") & as_text.rlike(NUMBER_TEXT), F.trim(as_text).try_cast("double")
+    kind, text = F.col(_k(name)), F.col(_s(name))
+    return F.when(_is_number_kind(kind), text.try_cast("double")).when(
+        (kind == "STRING") & text.rlike(NUMBER_TEXT), F.trim(text).try_cast("double")
     )
 
 
-def decoded_whole(v: Column, name: str) -> Column:
+def decoded_whole(name: str) -> Column:
     """A number field that must be a whole number, as bigint."""
-    d = decoded_number(v, name)
+    d = decoded_number(name)
     ok = (F.floor(d) == d) & (F.abs(d) < F.lit(9.2e18))
     return F.when(ok, d.cast("long"))
 
 
-def decoded_fields(v: Column) -> list[Column]:
-    """The seven payload fields, typed, in payload order."""
-    cols = [decoded_text(v, n).alias(n) for n in TEXT_FIELDS]
-    cols.append(decoded_whole(v, "time").alias("time"))
-    cols += [decoded_number(v, n).alias(n) for n in NUMBER_FIELDS[1:]]
+def decoded_fields() -> list[Column]:
+    """The seven payload fields of a staged frame, typed, in payload order."""
+    cols = [decoded_text(n).alias(n) for n in TEXT_FIELDS]
+    cols.append(decoded_whole("time").alias("time"))
+    cols += [decoded_number(n).alias(n) for n in NUMBER_FIELDS[1:]]
     return cols
 
 
-def field_present(v: Column, name: str) -> Column:
+def field_present(name: str) -> Column:
     """True when the field exists and is not JSON null."""
-    kind = field_kind(v, name)
+    kind = F.col(_k(name))
     return kind.isNotNull() & (kind != "VOID")
 
 
+def staged_columns() -> list[str]:
+    return ["_v", *[c for n in PAYLOAD_FIELDS for c in (_k(n), _s(n))]]
+
+
 def encode_payload(*cols: str) -> Column:
     """JSON object text of the given columns; null fields are omitted."""
     return F.to_json(F.struct(*[F.col(c) for c in cols]))

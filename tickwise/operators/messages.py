@@ -21,15 +21,27 @@ DECODED_COLUMNS = [*RECORD_ID, *pl.PAYLOAD_FIELDS, "raw"]
 OFFSET_BUCKET = 1 << 16
 
 
+def computed_once(df: DataFrame, columns: list) -> DataFrame:
+    """Select ``columns`` through a one-row ``inline`` so they are evaluated once.
+
+    A filter on a projected column is normally pushed below the projection with
+    the column's expression substituted into it; for the decoding expressions
+    that would repeat the JSON parse in every condition. Generator output
+    cannot be substituted, so filters stay above it.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decode every record into the payload fields, keeping ``raw`` text.
 
     Records that do not decode stay, with null fields; redeliveries stay separate.
     """
     keep = keep or []
-    staged = records.select(*RECORD_ID, *keep, pl.raw_text(F.col("value")).alias("raw"))
-    staged = staged.withColumn("_v", pl.payload_variant(F.col("raw")))
-    return staged.select(*RECORD_ID, *keep, *pl.decoded_fields(F.col("_v")), "raw")
+    staged = pl.stage_fields(
+        records.select(*RECORD_ID, *keep, pl.raw_text(F.col("value")).alias("raw"))
+    )
+    return computed_once(staged, [*RECORD_ID, *keep, *pl.decoded_fields(), "raw"])
 
 
 def json_text(records: DataFrame) -> DataFrame:
@@ -41,11 +53,10 @@ def json_text(records: DataFrame) -> DataFrame:
 def quarantine_reasons(records: DataFrame) -> DataFrame:
     """Records that cannot become a complete document, with the first failing reason:
     ``null_value``, ``not_object``, ``missing_field`` or ``bad_value``."""
-    staged = records.select(*RECORD_ID, pl.raw_text(F.col("value")).alias("raw"))
-    staged = staged.withColumn("_v", pl.payload_variant(F.col("raw")))
+    staged = pl.stage_fields(records.select(*RECORD_ID, pl.raw_text(F.col("value")).alias("raw")))
     v = F.col("_v")
-    decoded = pl.decoded_fields(v)
-    present = [pl.field_present(v, n) for n in pl.PAYLOAD_FIELDS]
+    decoded = pl.decoded_fields()
+    present = [pl.field_present(n) for n in pl.PAYLOAD_FIELDS]
     all_present = present[0]
     for p in present[1:]:
         all_present = all_present & p
@@ -58,7 +69,8 @@ def quarantine_reasons(records: DataFrame) -> DataFrame:
         .when(~all_present, F.lit("missing_field"))
         .when(~all_decode, F.lit("bad_value"))
     )
-    return staged.select(*RECORD_ID, reason.alias("reason"), "raw").where(F.col("reason").isNotNull())
+    judged = computed_once(staged, [*RECORD_ID, reason.alias("reason"), "raw"])
+    return judged.where(F.col("reason").isNotNull())
 
 
 def duplicate_deliveries(records: DataFrame) -> DataFrame:

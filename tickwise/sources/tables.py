@@ -18,3 +18,21 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def stream_table(
+    spark: SparkSession,
+    base_dir: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Read table ``name`` as a stream of files landing in ``base_dir``.
+
+    File streams watch a folder; ``pathGlobFilter`` picks this table's files
+    from it. The schema is fixed up front, as a stream requires.
+    """
+    schema = read_table(spark, base_dir, name).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(base_dir)
