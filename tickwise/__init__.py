@@ -15,3 +15,11 @@ Layout:
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's code with every pandas UDF by value, so executors need
+# no copy of it on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -34,11 +34,18 @@ def price_features(
     candles: DataFrame,
     by: Sequence[str] = SERIES_KEY,
     widths: Sequence[int] = FEATURE_WIDTHS,
+    with_position: bool = False,
     **kwargs,
 ) -> DataFrame:
-    """Feature table: series key, time, mid price and trailing means per series."""
+    """Feature table: series key, time, mid price and trailing means per series.
+
+    ``with_position`` keeps ``pos``, each row's 0-based place in its series.
+    """
     rows = parsed_prices(candles, by)
-    return trailing_means(rows, by, widths, **kwargs).select(*by, *feature_columns(widths))
+    extra = ["pos"] if with_position else []
+    return trailing_means(rows, by, widths, keep_position=with_position, **kwargs).select(
+        *by, *feature_columns(widths), *extra
+    )
 
 
 def features_of_prices(

@@ -125,3 +125,62 @@ def naive_forecast(
         return pd.DataFrame([(*key, *r) for r in rolled], columns=schema.fieldNames())
 
     return forecast_tails(rows, by, widths).groupBy(*by).applyInPandas(per_series, schema)
+
+
+def _tree_predictor(trees: list, mean: float, scale: float, depth: int) -> Predictor:
+    """Predict with one series' packed ensemble (same rule as ``boosting.tree_sum``)."""
+    import numpy as np
+
+    feat = np.array([t["feature"] for t in trees], dtype=np.int64)
+    thr = np.array(
+        [[np.nan if v is None else v for v in t["threshold"]] for t in trees], dtype=np.float64
+    )
+    val = np.array([t["value"] for t in trees], dtype=np.float64)
+    n_internal = 2**depth - 1
+    rows = np.arange(len(trees))
+
+    def predict(time: int, means: list) -> float | None:
+        if any(m is None for m in means):
+            return None
+        x = np.array([float(time), *means], dtype=np.float64)
+        node = np.zeros(len(trees), dtype=np.int64)
+        for _ in range(depth):
+            f = feat[rows, node]
+            right = (f >= 0) & (x[np.maximum(f, 0)] > thr[rows, node])
+            node = node * 2 + 1 + right.astype(np.int64)
+        return float(mean + scale * val[rows, node - n_internal].sum())
+
+    return predict
+
+
+def model_forecast(
+    rows: DataFrame,
+    packed: DataFrame,
+    by: Sequence[str],
+    steps: int,
+    interval: int = 60,
+    widths: Sequence[int] = FEATURE_WIDTHS,
+) -> DataFrame:
+    """Recursive forecast with each series' boosted-tree model.
+
+    ``packed`` has one row per series (``boosting.packed_model``). The tail of
+    each series and its model meet in one cogrouped ``applyInPandas`` call;
+    both are bounded (``max(widths)`` rows, rounds x nodes values), whatever
+    the series' length. Series without a model give no rows.
+    """
+    by = list(by)
+    schema = output_schema(by, widths)
+    tails = forecast_tails(rows, by, widths)
+
+    def per_series(tail: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        if tail.empty or model.empty:
+            return pd.DataFrame([], columns=schema.fieldNames())
+        m = model.iloc[0]
+        predict = _tree_predictor(list(m["trees"]), float(m["mean"]), float(m["scale"]), int(m["depth"]))
+        units, last = _series_rows(tail)
+        units = [_units(u) for u in units]
+        key = [tail[b].iloc[0] for b in by]
+        rolled = roll_forward(units, last, steps, interval, widths, predict)
+        return pd.DataFrame([(*key, *r) for r in rolled], columns=schema.fieldNames())
+
+    return tails.groupBy(*by).cogroup(packed.groupBy(*by)).applyInPandas(per_series, schema)
