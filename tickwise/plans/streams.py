@@ -1,0 +1,32 @@
+"""Named streaming jobs (see ``tickwise.streaming.jobs``), each run to the end
+of its available input into a fresh folder under the checkpoint directory."""
+
+from __future__ import annotations
+
+from tickwise.streaming.jobs import (
+    console_stream,
+    ingest_predictions,
+    stream_csv_ingest,
+    stream_forecast_publish,
+    stream_forecast_vs_actual,
+    stream_history_upsert,
+    stream_index_upsert,
+    stream_latest_row,
+    stream_message_quarantine,
+    stream_price_features,
+    stream_tail_means,
+)
+
+__all__ = [
+    "console_stream",
+    "ingest_predictions",
+    "stream_csv_ingest",
+    "stream_forecast_publish",
+    "stream_forecast_vs_actual",
+    "stream_history_upsert",
+    "stream_index_upsert",
+    "stream_latest_row",
+    "stream_message_quarantine",
+    "stream_price_features",
+    "stream_tail_means",
+]
