@@ -51,6 +51,7 @@ def trailing_means(
     block_rows: int | None = None,
     bucket_seconds: int = SERIES_BUCKET_SECONDS,
     keep_position: bool = False,
+    exact: bool = True,
 ) -> DataFrame:
     """Add one trailing-mean column per width.
 
@@ -59,6 +60,9 @@ def trailing_means(
     row's own price never enters its inputs. Nulls take a slot in the frame
     but are left out of the mean; an all-null frame gives null. Frames count
     rows, so gaps in time do not shorten them.
+
+    ``exact=False`` runs the sums in double instead of decimal: faster, and
+    within about ``block_rows * 1e-16`` of the largest price in the block.
     """
     by = list(by)
     # A frame [pos - a, pos - b] needs running sums at pos - b and pos - a - 1.
@@ -84,10 +88,13 @@ def trailing_means(
 
     ordered = Window.partitionBy(*by, "_block").orderBy("pos")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    exact = F.col(price_col).try_cast(EXACT_SUM_TYPE)
+    sum_type = EXACT_SUM_TYPE if exact else "double"
+    value = F.col(price_col).try_cast(sum_type)
+    if not exact:
+        value = F.when(~F.isnan(value), value)
     summed = blocked.withColumn(
-        "_s", F.sum(F.coalesce(exact, F.lit(0).cast(EXACT_SUM_TYPE))).over(running)
-    ).withColumn("_c", F.count(exact).over(running))
+        "_s", F.sum(F.coalesce(value, F.lit(0).cast(sum_type))).over(running)
+    ).withColumn("_c", F.count(value).over(running))
 
     def at(col: str, lag: int):
         return F.col(col) if lag == 0 else F.lag(col, lag, 0).over(ordered)

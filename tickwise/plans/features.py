@@ -59,3 +59,9 @@ def trailing_mean_exclusive(spark: SparkSession, base_dir: str) -> DataFrame:
     return trailing_means(rows, feat.SERIES_KEY, exclusive=True).select(
         *feat.SERIES_KEY, *feat.feature_columns(exclusive=True)
     )
+
+
+def approx_trailing_mean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feature table with floating-point running sums instead of exact decimal
+    ones: same rows, means within 1e-6 of the frame's largest price."""
+    return feat.price_features(candles(spark, base_dir), exact=False)
