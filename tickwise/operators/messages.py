@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions import payload as pl
+from tickwise.functions.frames import computed_once
 
 RECORD_ID = ["topic", "partition", "offset"]
 DOC_ID = ["venue", "symbol", "time"]
@@ -21,17 +22,6 @@ DECODED_COLUMNS = [*RECORD_ID, *pl.PAYLOAD_FIELDS, "raw"]
 OFFSET_BUCKET = 1 << 16
 
 
-def computed_once(df: DataFrame, columns: list) -> DataFrame:
-    """Select ``columns`` through a one-row ``inline`` so they are evaluated once.
-
-    A filter on a projected column is normally pushed below the projection with
-    the column's expression substituted into it; for the decoding expressions
-    that would repeat the JSON parse in every condition. Generator output
-    cannot be substituted, so filters stay above it.
-    """
-    return df.select(F.inline(F.array(F.struct(*columns))))
-
-
 def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Decode every record into the payload fields, keeping ``raw`` text.
 
