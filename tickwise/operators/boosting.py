@@ -92,33 +92,36 @@ def _bin_of(x: Column, edges: Column) -> Column:
     return F.size(F.filter(edges, lambda e: e < x))
 
 
-def sampling_columns(by: Sequence[str], p: BoostParams, n_features: int) -> list[Column]:
-    """Per-row tree sampling flags and per-series input masks, one entry per tree.
-
-    ``_rows``: whether the row is in each tree's sample (``row_fraction``);
-    ``_inputs``: for each tree, which inputs it may split on (the
-    ``round(n_features * feature_fraction)`` with the smallest hashes). Both
-    come from ``xxhash64`` of the seed, tree, series and row id, so reruns and
-    both training paths see the same samples.
+def row_samples(by: Sequence[str], p: BoostParams) -> Column:
+    """Per row, whether it is in each tree's sample (``row_fraction``).
+
+    Flags come from ``xxhash64`` of the seed, tree, series and row id, so
+    reruns and both training paths see the same samples.
     """
     keys = [F.col(b) for b in by]
     trees = F.sequence(F.lit(0), F.lit(p.rounds - 1))
     cut = int(round(p.row_fraction * 1_000_000))
-    rows = F.transform(
+    return F.transform(
         trees,
         lambda t: F.pmod(F.xxhash64(F.lit(p.seed), t, *keys, F.col("rid")), F.lit(1_000_000)) < F.lit(cut),
     )
+
+
+def input_masks(by: Sequence[str], p: BoostParams, n_features: int) -> Column:
+    """Per series, for each tree, which inputs it may split on: the
+    ``round(n_features * feature_fraction)`` inputs with the smallest hashes."""
+    keys = [F.col(b) for b in by]
+    trees = F.sequence(F.lit(0), F.lit(p.rounds - 1))
     k = _features_kept(n_features, p.feature_fraction)
     feats = F.sequence(F.lit(0), F.lit(n_features - 1))
 
     def h(t, g):
         return F.xxhash64(F.lit(p.seed + 7919), t, *keys, g)
 
-    inputs = F.transform(
+    return F.transform(
         trees,
         lambda t: F.transform(feats, lambda g: F.size(F.filter(feats, lambda o: h(t, o) < h(t, g))) < F.lit(k)),
     )
-    return [rows.alias("_rows"), inputs.alias("_inputs")]
 
 
 def _best_splits(hist: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -198,24 +201,26 @@ def fit(
     ).withColumn("_scale", F.when(F.col("_range") > 0, F.col("_range")).otherwise(F.lit(1.0)))
     stats = stats.checkpoint(eager=True)
     edge_cols = [f"_e{i}" for i in range(n_features)]
+    sampled = [row_samples(by, p).alias("_rows")] if p.row_fraction < 1.0 else []
     prepared = rows.join(stats, by).select(
         *by, "rid", "y", "_n", "_mean", "_scale",
         ((F.col("y") - F.col("_mean")) / F.col("_scale")).alias("_t"),
         F.array(*[_bin_of(F.col("x")[i], F.col(f"_e{i}")) for i in range(n_features)]).alias("_b"),
-        *sampling_columns(by, p, n_features),
+        *sampled,
     )
+    per_series = stats.select(*by, *edge_cols, input_masks(by, p, n_features).alias("_inputs"))
     small = prepared.where(F.col("_n") <= F.lit(p.max_group_rows))
-    in_group = _fit_in_groups(small, stats.select(*by, *edge_cols), by, p, n_features).checkpoint(eager=True)
+    in_group = _fit_in_groups(small, per_series, by, p, n_features).checkpoint(eager=True)
     nodes = in_group.where(F.col("kind") == "node").select(*by, "tree", "node", "feature", "threshold", "value")
-    fitted = in_group.where(F.col("kind") == "fit").select(*by, "rid", F.col("value").alias("_fs"))
-    fitted = fitted.join(stats.select(*by, "_mean", "_scale"), by).join(
-        rows.select(*by, "rid", "y"), [*by, "rid"]
-    ).select(*by, "rid", "y", (F.col("_mean") + F.col("_fs") * F.col("_scale")).alias("fit"))
+    fitted = in_group.where(F.col("kind") == "fit").select(*by, "rid", "y", "fit")
 
     if stats.where(F.col("_n") > F.lit(p.max_group_rows)).take(1):
-        big_nodes, big_fit = _fit_distributed(
-            prepared.where(F.col("_n") > F.lit(p.max_group_rows)), stats, by, p
+        big = prepared.where(F.col("_n") > F.lit(p.max_group_rows)).join(
+            per_series.select(*by, "_inputs"), by
         )
+        if p.row_fraction >= 1.0:
+            big = big.withColumn("_rows", row_samples(by, p))
+        big_nodes, big_fit = _fit_distributed(big, stats, by, p)
         nodes = nodes.unionByName(big_nodes)
         fitted = fitted.unionByName(big_fit)
 
@@ -225,7 +230,7 @@ def fit(
     return spark.read.parquet(f"{out_dir}/model"), fitted
 
 
-def _grow_series(rows, edges: list, p: BoostParams, n_features: int):
+def _grow_series(rows, edges: list, inputs, p: BoostParams, n_features: int):
     """Fit one series' ensemble with numpy histograms (the in-task path).
 
     ``rows`` is the series' training frame sorted by ``rid``. Returns (node
@@ -237,10 +242,13 @@ def _grow_series(rows, edges: list, p: BoostParams, n_features: int):
 
     bins = np.stack(rows["_b"].to_numpy()).astype(np.int64)
     target = rows["_t"].to_numpy(dtype=np.float64)
-    sampled = np.stack(rows["_rows"].to_numpy()).astype(bool)
-    inputs = np.stack(list(rows["_inputs"].iloc[0])).astype(bool)
-    width_bins = max(len(e) for e in edges) + 1
     n = len(target)
+    if "_rows" in rows.columns:
+        sampled = np.stack(rows["_rows"].to_numpy()).astype(bool)
+    else:
+        sampled = np.ones((n, p.rounds), dtype=bool)
+    inputs = np.stack([np.asarray(m, dtype=bool) for m in inputs])
+    width_bins = max(len(e) for e in edges) + 1
     fitted = np.zeros(n)
     everyone = np.arange(n)
     records = []
@@ -316,6 +324,8 @@ def _fit_in_groups(rows: DataFrame, edges: DataFrame, by: Sequence[str], p: Boos
             StructField("threshold", DoubleType()),
             StructField("value", DoubleType()),
             StructField("rid", LongType()),
+            StructField("y", DoubleType()),
+            StructField("fit", DoubleType()),
         ]
     )
     names = schema.fieldNames()
@@ -326,12 +336,17 @@ def _fit_in_groups(rows: DataFrame, edges: DataFrame, by: Sequence[str], p: Boos
         part = part.sort_values("rid", kind="stable")
         key = [part[b].iloc[0] for b in by]
         e = [list(edge[f"_e{i}"].iloc[0]) for i in range(n_features)]
-        records, fitted = _grow_series(part, e, p, n_features)
-        nodes = [(*key, "node", t, nd, f, th, v, None) for t, nd, f, th, v in records]
-        fits = [(*key, "fit", None, None, None, None, float(v), int(r)) for r, v in zip(part["rid"], fitted)]
-        return pd.DataFrame(nodes + fits, columns=names)
+        records, fitted = _grow_series(part, e, list(edge["_inputs"].iloc[0]), p, n_features)
+        nodes = pd.DataFrame(
+            [(*key, "node", t, nd, f, th, v, None, None, None) for t, nd, f, th, v in records], columns=names
+        )
+        fits = pd.DataFrame({"kind": "fit", "rid": part["rid"].to_numpy(), "y": part["y"].to_numpy()})
+        fits["fit"] = part["_mean"].to_numpy() + fitted * part["_scale"].to_numpy()
+        for b, v in zip(by, key):
+            fits[b] = v
+        return pd.concat([nodes, fits.reindex(columns=names)], ignore_index=True)
 
-    cols = [*by, "rid", "_t", "_b", "_rows", "_inputs"]
+    cols = [*by, "rid", "y", "_mean", "_scale", "_t", "_b"] + (["_rows"] if p.row_fraction < 1.0 else [])
     # Fresh column identities for the edge side: both sides descend from one table.
     edges = edges.select(*[F.col(c).alias(c) for c in edges.columns])
     return rows.select(*cols).groupBy(*by).cogroup(edges.groupBy(*by)).applyInPandas(per_series, schema)

@@ -38,13 +38,13 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _fit_report(spark: SparkSession, base_dir: str, params: boosting.BoostParams) -> DataFrame:
     train = training_rows(_features(spark, base_dir))
-    model, fitted = boosting.fit(train, KEY, params)
+    _, fitted = boosting.fit(train, KEY, params)
     err = F.col("y") - F.col("fit")
-    fit_rmse = fitted.groupBy(*KEY).agg(F.sqrt(F.avg(err * err)).alias("rmse"))
-    base = train.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("n_train"), F.stddev_pop("y").alias("baseline_rmse")
+    return fitted.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("n_train"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.stddev_pop("y").alias("baseline_rmse"),
     )
-    return base.join(fit_rmse, KEY).select(*KEY, "n_train", "rmse", "baseline_rmse")
 
 
 def train_shallow(spark: SparkSession, base_dir: str) -> DataFrame:
