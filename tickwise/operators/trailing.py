@@ -92,9 +92,11 @@ def trailing_means(
     value = F.col(price_col).try_cast(sum_type)
     if not exact:
         value = F.when(~F.isnan(value), value)
-    summed = blocked.withColumn(
-        "_s", F.sum(F.coalesce(value, F.lit(0).cast(sum_type))).over(running)
-    ).withColumn("_c", F.count(value).over(running))
+    summed = blocked.select(
+        "*",
+        F.sum(F.coalesce(value, F.lit(0).cast(sum_type))).over(running).alias("_s"),
+        F.count(value).over(running).alias("_c"),
+    )
 
     def at(col: str, lag: int):
         return F.col(col) if lag == 0 else F.lag(col, lag, 0).over(ordered)
