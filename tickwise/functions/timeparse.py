@@ -15,30 +15,26 @@ from pyspark.sql import functions as F
 # Accepted layout of a candle time, after trimming.
 TIME_LAYOUT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$"
 
-_WHOLE_SECONDS = "yyyy-MM-dd HH:mm:ss"
+# White space trimmed from candle times: blank, tab, newline, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def trim_space(c: Column) -> Column:
     """Trim all leading and trailing white space, not only blanks."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
-
-
-def _whole_second(text: Column) -> Column:
-    """Timestamp of the whole-second part of an accepted time text, else null."""
-    t = trim_space(text)
-    base = F.concat(F.substring(t, 1, 10), F.lit(" "), F.substring(t, 12, 8))
-    return F.when(t.rlike(TIME_LAYOUT), F.try_to_timestamp(base, F.lit(_WHOLE_SECONDS)))
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def parse_timestamp(text: Column) -> Column:
-    """Parse time text into a timestamp, keeping any fraction of a second."""
+    """Parse time text into a timestamp, keeping any fraction of a second.
+
+    The layout is checked first; Spark's own string-to-timestamp cast then
+    reads the value and rejects impossible dates and times.
+    """
     t = trim_space(text)
-    frac = F.regexp_extract(t, r"\.(\d{1,6})", 1)
-    micros = F.when(frac == "", F.lit(0)).otherwise(F.rpad(frac, 6, "0").cast("long"))
-    base = _whole_second(text)
-    return F.when(base.isNotNull(), F.timestamp_micros(F.unix_micros(base) + micros))
+    return F.when(t.rlike(TIME_LAYOUT), t.try_cast("timestamp"))
 
 
 def epoch_seconds(text: Column) -> Column:
     """Whole epoch seconds of a time text, the fraction dropped; null if it does not parse."""
-    return F.unix_seconds(_whole_second(text))
+    return F.unix_seconds(parse_timestamp(text))

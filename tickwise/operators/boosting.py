@@ -507,3 +507,10 @@ def score(rows: DataFrame, model: DataFrame, by: Sequence[str], x_col: str = "x"
     packed = packed_model(model, by)
     pred = F.col("mean") + F.col("scale") * tree_sum(F.col(x_col), F.col("trees"), F.col("depth"))
     return rows.join(packed, by).withColumn(out, pred).drop("trees", "mean", "scale", "depth")
+
+
+def rmse(predictions: DataFrame, by: Sequence[str] = (), label: str = "y", prediction: str = "prediction") -> DataFrame:
+    """Root mean squared error of ``prediction`` against ``label``, per ``by`` group
+    (one row overall when ``by`` is empty); rows with a null in either are skipped."""
+    e = F.col(label) - F.col(prediction)
+    return predictions.groupBy(*by).agg(F.sqrt(F.avg(e * e)).alias("rmse"))

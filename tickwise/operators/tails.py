@@ -1,9 +1,9 @@
 """The newest rows of each series, and means over them.
 
-Ranking a whole series to take its tail would sort it in one task. Instead a
-small table of per-bucket row counts tells, for every time bucket, how many
-rows lie in later buckets; only buckets that can still hold one of the newest
-``n`` rows are kept, and rows are ranked inside those buckets. Work and
+Ranking a whole series to take its tail would sort it in one task. Instead
+rows are ranked inside time buckets, and a small table of per-bucket row
+counts tells, for every bucket, how many rows lie in later buckets; only
+buckets that can still hold one of the newest ``n`` rows are kept. Work and
 memory per task are bounded by one bucket, not by the series.
 """
 
@@ -34,21 +34,23 @@ def newest_rows(
     """
     by = list(by)
     keyed = rows.withColumn("_bucket", F.floor(F.col(time_col) / F.lit(bucket_seconds)))
-    counts = keyed.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    inside = Window.partitionBy(*by, "_bucket").orderBy(
+        F.col(time_col).desc(), F.col(price_col).desc_nulls_last()
+    )
+    numbered = keyed.withColumn("_rn", F.row_number().over(inside))
+    # Bucket sizes come from the same shuffle as the ranking, so the input is read once.
+    counts = numbered.groupBy(*by, "_bucket").agg(F.max("_rn").alias("_n"))
     newer = Window.partitionBy(*by).orderBy(F.col("_bucket").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     reach = counts.select(
         *by, "_bucket", F.coalesce(F.sum("_n").over(newer), F.lit(0)).alias("_later")
     ).where(F.col("_later") < F.lit(n))
-    inside = Window.partitionBy(*by, "_bucket").orderBy(
-        F.col(time_col).desc(), F.col(price_col).desc_nulls_last()
-    )
     return (
-        keyed.join(reach, [*by, "_bucket"])
-        .withColumn(rank_col, (F.col("_later") + F.row_number().over(inside)).cast("int"))
+        numbered.join(reach, [*by, "_bucket"])
+        .withColumn(rank_col, (F.col("_later") + F.col("_rn")).cast("int"))
         .where(F.col(rank_col) <= F.lit(n))
-        .drop("_bucket", "_later")
+        .drop("_bucket", "_later", "_rn")
     )
 
 
