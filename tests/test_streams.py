@@ -78,3 +78,25 @@ def test_ingest_restarts_without_duplicates(spark, landing, odd):
     assert got.select("topic", "partition", "offset").distinct().count() == want.count()
     upsert = jobs.stream_index_upsert(spark, base, tempfile.mkdtemp(prefix="run-upsert-"))
     _approx_equal(_rows(upsert), _rows(topic.index_upsert(spark, odd)))
+
+
+def test_csv_stream_restart_adds_no_line_twice(spark, odd):
+    import shutil
+
+    from tickwise.plans import csv_ingest
+
+    base = tempfile.mkdtemp(prefix="run-src-")
+    out = tempfile.mkdtemp(prefix="run-csv-")
+    lines = spark.read.parquet(f"{odd}/candle_lines.parquet")
+    split = tempfile.mkdtemp(prefix="run-split-")
+    for i in range(2):
+        lines.where(F.pmod(F.col("line_no"), F.lit(2)) == i).coalesce(1).write.parquet(f"{split}/{i}")
+    import glob
+
+    for i in range(2):
+        src = glob.glob(f"{split}/{i}/*.parquet")[0]
+        shutil.copy(src, f"{base}/candle_lines.parquet" if i == 0 else f"{base}/candle_lines-{i}.parquet")
+        jobs.stream_csv_ingest(spark, base, out)
+    got = jobs.stream_csv_ingest(spark, base, out)
+    want = csv_ingest.candle_csv_ingest(spark, odd)
+    _approx_equal(_rows(got), _rows(want))

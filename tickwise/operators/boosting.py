@@ -74,19 +74,6 @@ def _features_kept(n_features: int, fraction: float) -> int:
     return max(1, min(n_features, round(n_features * fraction)))
 
 
-def bin_edges(rows: DataFrame, by: Sequence[str], n_features: int, bins: int) -> DataFrame:
-    """Per series: the sorted distinct quantile edges of each feature."""
-    probs = [i / bins for i in range(1, bins)]
-    return rows.groupBy(*by).agg(
-        *[
-            F.array_distinct(
-                F.array_sort(F.percentile_approx(F.col("x")[i], probs, 10_000))
-            ).alias(f"_e{i}")
-            for i in range(n_features)
-        ]
-    )
-
-
 def _bin_of(x: Column, edges: Column) -> Column:
     """Number of edges strictly below x: "x <= edges[k]" holds exactly for bins <= k."""
     return F.size(F.filter(edges, lambda e: e < x))

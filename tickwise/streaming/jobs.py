@@ -47,14 +47,27 @@ def _schema_of(df: DataFrame, drop: tuple = ()):
 # ---------------------------------------------------------------- topic consumers
 
 
-def console_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None, sink: str = "parquet") -> DataFrame:
+def _records(spark: SparkSession, base_dir: str, source: DataFrame | None) -> DataFrame:
+    """The topic as a stream: ``source`` when given (for example
+    ``topic.stream_messages(spark, "price_forecasts", transport="kafka", options=...)``),
+    else the records table landing in ``base_dir``."""
+    return source if source is not None else stream_table(spark, base_dir, TOPIC_MESSAGES)
+
+
+def console_stream(
+    spark: SparkSession,
+    base_dir: str,
+    out_dir: str | None = None,
+    sink: str = "parquet",
+    source: DataFrame | None = None,
+) -> DataFrame:
     """Stateless debug consumer: every record's key and value as text, in append mode.
 
     ``sink="console"`` prints batches; the default appends to a table under
     ``out_dir``, which is returned.
     """
     out = _folder(spark, out_dir, "console-stream")
-    records = stream_table(spark, base_dir, TOPIC_MESSAGES)
+    records = _records(spark, base_dir, source)
     text = records.select(
         "topic", "partition", "offset", "timestamp",
         F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
@@ -65,12 +78,14 @@ def console_stream(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     return spark.read.schema(_schema_of(text)).parquet(f"{out}/records")
 
 
-def ingest_predictions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_predictions(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, source: DataFrame | None = None
+) -> DataFrame:
     """The index consumer: decode every record from the earliest offset and append it
     to the index table; undecodable records are rows too (raw kept). Beside it, the
     records that cannot become complete documents go to a quarantine table."""
     out = _folder(spark, out_dir, "ingest")
-    records = stream_table(spark, base_dir, TOPIC_MESSAGES)
+    records = _records(spark, base_dir, source)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
@@ -87,20 +102,24 @@ def _index_table(spark: SparkSession, out: str) -> DataFrame:
     return read_or_empty(spark, f"{out}/index", schema).select(*msg.DECODED_COLUMNS)
 
 
-def stream_message_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_message_quarantine(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, source: DataFrame | None = None
+) -> DataFrame:
     """Quarantine table written beside the index append: one row per failing record."""
     out = _folder(spark, out_dir, "ingest")
-    ingest_predictions(spark, base_dir, out)
+    ingest_predictions(spark, base_dir, out, source)
     schema = _schema_of(msg.quarantine_reasons(spark.createDataFrame([], tp.RECORD_SCHEMA)))
     return read_or_empty(spark, f"{out}/quarantine", schema).select(*schema.fieldNames())
 
 
-def stream_index_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_index_upsert(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, source: DataFrame | None = None
+) -> DataFrame:
     """Upserting consumer: per batch, merge the batch's documents into the index by
     (venue, symbol, time); the record with the greatest timestamp (then partition,
     then offset) wins, so late, older records never replace newer ones."""
     out = _folder(spark, out_dir, "index-upsert")
-    records = stream_table(spark, base_dir, TOPIC_MESSAGES)
+    records = _records(spark, base_dir, source)
     empty = msg.winning_documents(msg.decode_records(spark.createDataFrame([], tp.RECORD_SCHEMA), keep=["timestamp"]))
     schema = _schema_of(empty)
 
