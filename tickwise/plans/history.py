@@ -28,3 +28,14 @@ def clean_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def series_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per series: rows, unusable rows, repeats, conflicting minutes, span, missing prices."""
     return hist.series_profile(candles(spark, base_dir))
+
+
+def write_candle_history(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Write the history table (partitioned by venue and symbol, one row per
+    series minute) and the quarantine of rejected rows with their reason.
+    Both are replaced as a whole, so a rerun on the same input leaves them unchanged."""
+    c = candles(spark, base_dir)
+    hist.history(c).select(*hist.HISTORY_COLUMNS).write.mode("overwrite").partitionBy(
+        "venue", "symbol"
+    ).parquet(f"{out_dir}/history")
+    hist.quarantine(c).write.mode("overwrite").parquet(f"{out_dir}/quarantine")

@@ -114,10 +114,23 @@ def forecast_prices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def forecast_and_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shallow model per series, 20 recursive steps of 60 s, each step as a JSON message
-    (null key) beside its values. ``publish.write_forecast_messages`` appends them."""
+    (null key) beside its values. ``write_forecast_messages`` appends them to the topic."""
     fc = _model_forecast(spark, base_dir, boosting.SHALLOW, steps=20)
     return fc.select(
         "*",
         F.lit(None).cast("string").alias("key"),
         pl.encode_payload(*pl.PAYLOAD_FIELDS).alias("value"),
     )
+
+
+def write_forecast_messages(
+    spark: SparkSession, base_dir: str, location: str | None = None, transport: str = "file", options: dict | None = None
+) -> DataFrame:
+    """The deployed job end to end: fit, forecast 20 steps and append one message
+    per step to the forecast topic. Returns the forecast rows that were sent."""
+    from tickwise.plans.publish import FORECAST_TOPIC
+    from tickwise.sources import topic as tp
+
+    rows = forecast_and_publish(spark, base_dir).persist()
+    tp.write_messages(rows.select("key", "value"), FORECAST_TOPIC, location, transport, options=options)
+    return rows

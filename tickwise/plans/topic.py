@@ -9,6 +9,7 @@ from tickwise.operators import history as hist
 from tickwise.operators import messages as msg
 from tickwise.plans.features import candles
 from tickwise.session import use_utc
+from tickwise.streaming.runner import read_or_empty, replace_partitions
 from tickwise.sources.tables import OFFSET_COMMITS, TOPIC_MESSAGES, read_table
 
 INDEX_WRITER = "index-writer"
@@ -68,3 +69,36 @@ def forecast_vs_actual(spark: SparkSession, base_dir: str) -> DataFrame:
 def forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per series: matched forecasts, RMSE, MAE and bias against realised mid prices."""
     return msg.forecast_accuracy(forecast_vs_actual(spark, base_dir))
+
+
+def resume_ingest(spark: SparkSession, base_dir: str, out_dir: str, group: str = INDEX_WRITER) -> DataFrame:
+    """Restart the index consumer: read each partition from the group's committed
+    position, append the decoded records to the index table, then commit the new
+    positions (one past the last offset read) to a commit log under ``out_dir``."""
+    recs = records(spark, base_dir)
+    commits = read_table(spark, base_dir, OFFSET_COMMITS).where(F.col("group_id") == group)
+    positions = msg.resume_positions(recs, commits)
+    fresh = msg.records_from_positions(recs, positions).persist()
+    msg.decode_records(fresh).write.mode("append").parquet(f"{out_dir}/index")
+    new_commits = fresh.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
+    new_commits.select(
+        F.lit(group).alias("group_id"), "topic", "partition", "committed_offset",
+        F.current_timestamp().alias("committed_at"), F.lit(None).cast("string").alias("metadata"),
+    ).write.mode("append").parquet(f"{out_dir}/offset_commits")
+    fresh.unpersist()
+    return spark.read.parquet(f"{out_dir}/index")
+
+
+def merge_index(spark: SparkSession, records_df: DataFrame, index_path: str) -> None:
+    """Merge records into the index table at ``index_path`` by (venue, symbol, time):
+    the greatest timestamp wins, then partition, then offset. Only the series the
+    records touch are rewritten; merging the same records again changes nothing."""
+    fresh = msg.winning_documents(msg.decode_records(records_df, keep=["timestamp"])).persist()
+    schema = fresh.schema
+    touched = fresh.select("venue", "symbol").distinct()
+    current = read_or_empty(spark, index_path, schema).join(touched, ["venue", "symbol"], "left_semi")
+    merged = msg.winning_documents(
+        current.select(*schema.fieldNames()).unionByName(fresh).withColumn("topic", F.lit(None).cast("string"))
+    ).checkpoint(eager=True)
+    replace_partitions(merged.select(*schema.fieldNames()), index_path, ["venue", "symbol"])
+    fresh.unpersist()

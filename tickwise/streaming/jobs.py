@@ -24,6 +24,7 @@ from tickwise.operators import history as hist
 from tickwise.operators import messages as msg
 from tickwise.operators import tails
 from tickwise.plans.publish import FORECAST_TOPIC, as_messages
+from tickwise.plans.topic import merge_index
 from tickwise.session import scratch_folder, use_utc
 from tickwise.sources import candle_csv
 from tickwise.sources import topic as tp
@@ -124,15 +125,7 @@ def stream_index_upsert(
     schema = _schema_of(empty)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        fresh = msg.winning_documents(msg.decode_records(df, keep=["timestamp"]))
-        fresh = fresh.persist()
-        touched = fresh.select(*KEY).distinct()
-        current = read_or_empty(spark, f"{out}/index", schema).join(touched, KEY, "left_semi")
-        merged = msg.winning_documents(
-            current.unionByName(fresh).withColumn("topic", F.lit(None).cast("string"))
-        ).checkpoint(eager=True)
-        replace_partitions(merged.select(*schema.fieldNames()), f"{out}/index", KEY)
-        fresh.unpersist()
+        merge_index(spark, df, f"{out}/index")
 
     run_available(records, f"{out}/_checkpoint", batch)
     return read_or_empty(spark, f"{out}/index", schema).select(
