@@ -185,10 +185,59 @@ def _read_series_table(spark: SparkSession, out: str, name: str, example: DataFr
     return read_or_empty(spark, f"{out}/{name}", schema).select(*schema.fieldNames())
 
 
+DAY = 86_400
+
+
+def refresh_features(
+    log_rows: DataFrame, batch_rows: DataFrame, widths: tuple = feat.FEATURE_WIDTHS
+) -> DataFrame:
+    """Feature rows to rewrite after ``batch_rows`` arrived, with their ``day``.
+
+    A row's trailing means depend only on earlier rows, so for each touched
+    series only the days from the day of its earliest new row change. Those
+    days are recomputed over a slice that starts ``reach`` rows before the
+    first of them (the widest frame), so every recomputed frame is complete; earlier days are
+    left as they are. Work per batch grows with the new days and the context,
+    not with the series' history.
+    """
+    new = feat.parsed_prices(batch_rows)
+    cut = new.groupBy(*KEY).agg((F.floor(F.min("time") / F.lit(DAY)) * F.lit(DAY)).alias("_cut"))
+    rows = feat.parsed_prices(log_rows).join(cut, KEY)
+    before = rows.where(F.col("time") < F.col("_cut"))
+    context = tails.newest_rows(before.drop("_cut"), KEY, max(widths)).groupBy(*KEY).agg(
+        F.min("time").alias("_from")
+    )
+    window = rows.join(context, KEY, "left").where(
+        F.col("_from").isNull() | (F.col("time") >= F.col("_from"))
+    )
+    fresh = feat.features_of_prices(window.select(*KEY, "time", "price"), KEY, widths)
+    cuts = cut.select(*[F.col(k).alias(k) for k in KEY], "_cut")
+    return (
+        fresh.join(cuts, KEY)
+        .where(F.col("time") >= F.col("_cut"))
+        .withColumn("day", (F.floor(F.col("time") / F.lit(DAY)) * F.lit(DAY)).cast("long"))
+        .drop("_cut")
+    )
+
+
 def stream_price_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Feature table kept current as candles arrive, late candles taking their place by time."""
+    """Feature table kept current as candles arrive, late candles taking their place by
+    time. The table is partitioned by series and day; a batch rewrites only the days
+    its rows can change (see ``refresh_features``)."""
     out = _folder(spark, out_dir, "stream-features")
-    _series_stream(spark, base_dir, out, {"features": feat.price_features})
+    candles = stream_table(spark, base_dir, CANDLES)
+    log_schema = candles.schema
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        write_batch(df, f"{out}/log", batch_id, partition_by=KEY)
+        touched = df.select(*KEY).distinct()
+        log = spark.read.schema(log_schema).option("basePath", f"{out}/log").parquet(f"{out}/log")
+        log = log.join(touched, KEY, "left_semi")
+        replace_partitions(refresh_features(log, df), f"{out}/features", [*KEY, "day"])
+        df.unpersist()
+
+    run_available(candles, f"{out}/_checkpoint", batch)
     example = feat.price_features(read_table(spark, base_dir, CANDLES).limit(0))
     return _read_series_table(spark, out, "features", example)
 
