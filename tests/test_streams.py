@@ -124,3 +124,14 @@ def test_refresh_rewrites_only_changed_days(spark):
     want = full.where(F.col("time") >= day)
     assert {r.day for r in got.collect()} == {day, 2 * day}
     _approx_equal(_rows(got.drop("day")), _rows(want))
+
+
+def test_stream_history_quarantine_matches_batch(spark, odd):
+    from tickwise.operators import history as hist_ops
+
+    out = tempfile.mkdtemp(prefix="run-hist-")
+    got = jobs.stream_history_upsert(spark, odd, out)
+    _approx_equal(_rows(got), _rows(history.candle_history(spark, odd)))
+    candles = spark.read.parquet(f"{odd}/candles.parquet")
+    q = jobs.history_quarantine(spark, out, candles.schema)
+    _approx_equal(_rows(q), _rows(hist_ops.quarantine(candles)))

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.functions.timeparse import epoch_seconds
 from tickwise.operators import features as feat
 from tickwise.operators import forecast as fc
 from tickwise.operators import history as hist
@@ -265,17 +266,71 @@ def stream_latest_row(spark: SparkSession, base_dir: str, out_dir: str | None =
     return _read_series_table(spark, out, "latest", compute(read_table(spark, base_dir, CANDLES).limit(0)))
 
 
+def _merge_days(spark: SparkSession, fresh: DataFrame, minutes: DataFrame, path: str, schema) -> None:
+    """Replace the touched minutes' rows in a (venue, symbol, day)-partitioned table.
+
+    Rows of the affected days whose minute was not touched are kept; the
+    touched minutes get ``fresh`` (possibly none, when a minute became a
+    conflict). Only the affected day partitions are rewritten.
+    """
+    days = minutes.select(*KEY, "day").distinct()
+    current = read_or_empty(spark, path, schema).join(days, [*KEY, "day"], "left_semi")
+    kept = current.join(minutes.select(*KEY, "time"), [*KEY, "time"], "left_anti")
+    merged = kept.select(*schema.fieldNames()).unionByName(fresh.select(*schema.fieldNames()))
+    # Materialise before replacing the partitions this plan reads from.
+    merged = merged.checkpoint(eager=True)
+    replace_partitions(merged, path, [*KEY, "day"])
+
+
 def stream_history_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validated history merged as candles stream in: repeats collapse, a differing
-    version (even hours late) removes its minute and sends every version to
-    quarantine, and unparseable times go to quarantine as ``bad_time``."""
+    """Validated history merged as candles stream in, by (venue, symbol, time): repeats
+    collapse, a differing version (even hours late) removes its minute and sends every
+    version to quarantine as ``conflict``, and unparseable times go to quarantine as
+    ``bad_time``. A batch re-judges only the minutes it touches."""
     out = _folder(spark, out_dir, "stream-history")
+    candles = stream_table(spark, base_dir, CANDLES)
+    log_schema = candles.schema
+    day = (F.floor(F.col("time") / F.lit(DAY)) * F.lit(DAY)).cast("long").alias("day")
+    empty = read_table(spark, base_dir, CANDLES).limit(0)
+    hist_schema = _schema_of(hist.history(empty).select(*hist.HISTORY_COLUMNS, day))
+    def with_day(rejected: DataFrame) -> DataFrame:
+        timed = rejected.withColumn("time", epoch_seconds(F.col("open_time")))
+        return timed.select(*hist.SOURCE_COLUMNS, "reason", "copies", "time", day)
+
+    conflict_schema = _schema_of(with_day(hist.rejects(empty)))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        write_batch(df, f"{out}/log", batch_id, partition_by=KEY)
+        parsed = hist.with_parsed_time(df)
+        bad = parsed.where(F.col("time").isNull()).select(*hist.SOURCE_COLUMNS, F.lit("bad_time").alias("reason"))
+        write_batch(bad, f"{out}/quarantine_bad_time", batch_id)
+        minutes = parsed.where(F.col("time").isNotNull()).select(*KEY, "time", day).distinct().persist()
+        log = spark.read.schema(log_schema).option("basePath", f"{out}/log").parquet(f"{out}/log")
+        log = log.join(minutes.select(*KEY).distinct(), KEY, "left_semi")
+        rows = hist.with_parsed_time(log).join(minutes.select(*KEY, "time"), [*KEY, "time"], "left_semi")
+        rows = rows.drop("time", "_open_ts")
+        fresh = hist.history(rows).select(*hist.HISTORY_COLUMNS, day)
+        _merge_days(spark, fresh, minutes, f"{out}/history", hist_schema)
+        conflicts = with_day(hist.rejects(rows).where(F.col("reason") == "conflict"))
+        _merge_days(spark, conflicts, minutes, f"{out}/quarantine_conflict", conflict_schema)
+        minutes.unpersist()
+        df.unpersist()
+
+    run_available(candles, f"{out}/_checkpoint", batch)
+    return read_or_empty(spark, f"{out}/history", hist_schema).select(*hist.HISTORY_COLUMNS)
+
 
-    def history_rows(rows: DataFrame) -> DataFrame:
-        return hist.history(rows).select(*hist.HISTORY_COLUMNS)
+def history_quarantine(spark: SparkSession, out_dir: str, candles_schema) -> DataFrame:
+    """The stream's quarantine: bad-time rows as they arrived, and every stored
+    version of each conflicting minute once per copy."""
+    from pyspark.sql.types import StringType, StructField, StructType
 
-    _series_stream(spark, base_dir, out, {"history": history_rows, "quarantine": hist.quarantine})
-    return _read_series_table(spark, out, "history", history_rows(read_table(spark, base_dir, CANDLES).limit(0)))
+    bad_schema = StructType(list(candles_schema.fields) + [StructField("reason", StringType())])
+    bad = read_or_empty(spark, f"{out_dir}/quarantine_bad_time", bad_schema).select(*hist.SOURCE_COLUMNS, "reason")
+    conflict = spark.read.parquet(f"{out_dir}/quarantine_conflict")
+    copies = conflict.withColumn("_c", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return bad.unionByName(copies.select(*hist.SOURCE_COLUMNS, "reason"))
 
 
 def stream_forecast_publish(
