@@ -103,9 +103,9 @@ def test_csv_stream_restart_adds_no_line_twice(spark, odd):
 
 
 def test_refresh_rewrites_only_changed_days(spark):
-    # Made-up candles: three days of a series at 6-hour steps, then a batch with a
-    # late candle on day 2 and new ones on day 3.
-    day = 86_400
+    # Made-up candles: three weeks of a series at 1.5-day steps, then a batch with a
+    # late candle in week 2 and a new one in week 3.
+    day = 7 * 86_400
 
     def candle(t, high, low):
         from datetime import datetime, timezone
@@ -113,17 +113,19 @@ def test_refresh_rewrites_only_changed_days(spark):
         text = datetime.fromtimestamp(t, timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
         return ("SYM", "v1", text, high, low)
 
-    old = [candle(day * d + 21_600 * k, 10.0 + d + k, 8.0 + d) for d in range(3) for k in range(4)]
+    old = [candle(day * d + 129_600 * k, 10.0 + d + k, 8.0 + d) for d in range(3) for k in range(4)]
     new = [candle(day * 1 + 3_600, 50.0, 40.0), candle(day * 2 + 7_200, 30.0, 20.0)]
     schema = "symbol string, venue string, open_time string, high_price double, low_price double"
     log = spark.createDataFrame(old + new, schema)
     batch = spark.createDataFrame(new, schema)
     widths = (2, 3)
-    got = jobs.refresh_features(log, batch, widths)
-    full = __import__("tickwise.operators.features", fromlist=["x"]).price_features(log, widths=widths)
+    from tickwise.operators import features as feat
+
+    got = jobs.refresh_features(feat.parsed_prices(log), feat.parsed_prices(batch), widths)
+    full = feat.price_features(log, widths=widths)
     want = full.where(F.col("time") >= day)
-    assert {r.day for r in got.collect()} == {day, 2 * day}
-    _approx_equal(_rows(got.drop("day")), _rows(want))
+    assert {r.period for r in got.collect()} == {day, 2 * day}
+    _approx_equal(_rows(got.drop("period")), _rows(want))
 
 
 def test_stream_history_quarantine_matches_batch(spark, odd):

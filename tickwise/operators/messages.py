@@ -191,3 +191,51 @@ def forecast_accuracy(matched: DataFrame) -> DataFrame:
         F.avg(F.abs(e)).alias("mae"),
         F.avg(e).alias("bias"),
     )
+
+
+def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per consumer group and partition: restart position, pending records, and the
+    oldest and newest producer timestamps among them.
+
+    Like the pending count, the timestamps come from per-range summaries of
+    offsets above the position's range plus the records of that one range, so
+    no partition is scanned once per group.
+    """
+    pos = resume_positions(records, commits).withColumn(
+        "_range", F.floor(F.col("position") / F.lit(OFFSET_BUCKET))
+    )
+    rec = records.select("topic", "partition", "offset", "timestamp").withColumn(
+        "_range", F.floor(F.col("offset") / F.lit(OFFSET_BUCKET))
+    )
+    ranges = rec.groupBy("topic", "partition", "_range").agg(
+        F.min("timestamp").alias("_lo"), F.max("timestamp").alias("_hi")
+    )
+    later = (
+        pos.alias("p")
+        .join(
+            ranges.alias("r"),
+            (F.col("p.topic") == F.col("r.topic"))
+            & (F.col("p.partition") == F.col("r.partition"))
+            & (F.col("r._range") > F.col("p._range")),
+        )
+        .groupBy("p.group_id", "p.topic", "p.partition")
+        .agg(F.min("r._lo").alias("_lo1"), F.max("r._hi").alias("_hi1"))
+    )
+    same = (
+        pos.join(rec, ["topic", "partition", "_range"])
+        .where(F.col("offset") >= F.col("position"))
+        .groupBy("group_id", "topic", "partition")
+        .agg(F.min("timestamp").alias("_lo2"), F.max("timestamp").alias("_hi2"))
+    )
+    key = ["group_id", "topic", "partition"]
+    return (
+        pos.join(later, key, "left")
+        .join(same, key, "left")
+        .select(
+            *key,
+            "position",
+            "pending",
+            F.least("_lo1", "_lo2").alias("oldest_pending_timestamp"),
+            F.greatest("_hi1", "_hi2").alias("newest_pending_timestamp"),
+        )
+    )

@@ -46,6 +46,13 @@ def resume_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     return msg.resume_positions(records(spark, base_dir), commits)
 
 
+def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per consumer group and partition: position, pending records and the age span
+    (oldest and newest producer timestamps) of what is still to be read."""
+    commits = read_table(spark, base_dir, OFFSET_COMMITS)
+    return msg.consumer_lag(records(spark, base_dir), commits)
+
+
 def ingest_resume(spark: SparkSession, base_dir: str, group: str = INDEX_WRITER) -> DataFrame:
     """Records at or after the index writer's committed positions, decoded."""
     recs = records(spark, base_dir)

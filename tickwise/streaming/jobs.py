@@ -187,23 +187,28 @@ def _read_series_table(spark: SparkSession, out: str, name: str, example: DataFr
 
 
 DAY = 86_400
+# Partition period of the streamed feature table: a week of minutes per series.
+FEATURE_PERIOD = 7 * DAY
 
 
 def refresh_features(
-    log_rows: DataFrame, batch_rows: DataFrame, widths: tuple = feat.FEATURE_WIDTHS
+    log_prices: DataFrame, new_prices: DataFrame, widths: tuple = feat.FEATURE_WIDTHS
 ) -> DataFrame:
-    """Feature rows to rewrite after ``batch_rows`` arrived, with their ``day``.
-
-    A row's trailing means depend only on earlier rows, so for each touched
-    series only the days from the day of its earliest new row change. Those
-    days are recomputed over a slice that starts ``reach`` rows before the
-    first of them (the widest frame), so every recomputed frame is complete; earlier days are
-    left as they are. Work per batch grows with the new days and the context,
+    """Feature rows to rewrite after ``new_prices`` arrived, with their ``period``.
+
+    Inputs are parsed rows (series key, ``time``, ``price``); ``log_prices``
+    covers every row of the touched series, new ones included. A row's trailing
+    means depend only on earlier rows, so for each touched series only the
+    periods (weeks) from that of its earliest new row change. Those periods are
+    recomputed over a slice that starts at the widest frame's reach before the
+    first of them, so every recomputed frame is complete; earlier periods are
+    left as they are. Work per batch grows with the new periods and the context,
     not with the series' history.
     """
-    new = feat.parsed_prices(batch_rows)
-    cut = new.groupBy(*KEY).agg((F.floor(F.min("time") / F.lit(DAY)) * F.lit(DAY)).alias("_cut"))
-    rows = feat.parsed_prices(log_rows).join(cut, KEY)
+    cut = new_prices.groupBy(*KEY).agg(
+        (F.floor(F.min("time") / F.lit(FEATURE_PERIOD)) * F.lit(FEATURE_PERIOD)).alias("_cut")
+    )
+    rows = log_prices.join(cut, KEY)
     before = rows.where(F.col("time") < F.col("_cut"))
     context = tails.newest_rows(before.drop("_cut"), KEY, max(widths)).groupBy(*KEY).agg(
         F.min("time").alias("_from")
@@ -216,14 +221,16 @@ def refresh_features(
     return (
         fresh.join(cuts, KEY)
         .where(F.col("time") >= F.col("_cut"))
-        .withColumn("day", (F.floor(F.col("time") / F.lit(DAY)) * F.lit(DAY)).cast("long"))
+        .withColumn(
+            "period", (F.floor(F.col("time") / F.lit(FEATURE_PERIOD)) * F.lit(FEATURE_PERIOD)).cast("long")
+        )
         .drop("_cut")
     )
 
 
 def stream_price_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Feature table kept current as candles arrive, late candles taking their place by
-    time. The table is partitioned by series and day; a batch rewrites only the days
+    time. The table is partitioned by series and week; a batch rewrites only the weeks
     its rows can change (see ``refresh_features``)."""
     out = _folder(spark, out_dir, "stream-features")
     candles = stream_table(spark, base_dir, CANDLES)
@@ -234,8 +241,9 @@ def stream_price_features(spark: SparkSession, base_dir: str, out_dir: str | Non
         write_batch(df, f"{out}/log", batch_id, partition_by=KEY)
         touched = df.select(*KEY).distinct()
         log = spark.read.schema(log_schema).option("basePath", f"{out}/log").parquet(f"{out}/log")
-        log = log.join(touched, KEY, "left_semi")
-        replace_partitions(refresh_features(log, df), f"{out}/features", [*KEY, "day"])
+        prices = feat.parsed_prices(log.join(touched, KEY, "left_semi")).persist()
+        replace_partitions(refresh_features(prices, feat.parsed_prices(df)), f"{out}/features", [*KEY, "period"])
+        prices.unpersist()
         df.unpersist()
 
     run_available(candles, f"{out}/_checkpoint", batch)
