@@ -36,9 +36,11 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return training_rows(_features(spark, base_dir)).select(*KEY, F.col("x").alias("features"), F.col("y").alias("label"))
 
 
-def _fit_report(spark: SparkSession, base_dir: str, params: boosting.BoostParams) -> DataFrame:
+def _fit_report(
+    spark: SparkSession, base_dir: str, params: boosting.BoostParams, model_dir: str | None = None
+) -> DataFrame:
     train = training_rows(_features(spark, base_dir))
-    _, fitted = boosting.fit(train, KEY, params)
+    _, fitted = boosting.fit(train, KEY, params, out_dir=model_dir)
     err = F.col("y") - F.col("fit")
     return fitted.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("n_train"),
@@ -47,15 +49,18 @@ def _fit_report(spark: SparkSession, base_dir: str, params: boosting.BoostParams
     )
 
 
-def train_shallow(spark: SparkSession, base_dir: str) -> DataFrame:
+def train_shallow(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit the shallow preset (depth 2, rate 0.1, 100 rounds) per series and report
-    training RMSE beside the RMSE of predicting the series' mean label."""
-    return _fit_report(spark, base_dir, boosting.SHALLOW)
+    training RMSE beside the RMSE of predicting the series' mean label. The models
+    are kept under ``model_dir`` (``model/`` and ``trees/``), by default a new folder
+    under the checkpoint directory, for ``boosting.score`` and forecasting."""
+    return _fit_report(spark, base_dir, boosting.SHALLOW, model_dir)
 
 
-def train_subsampled(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit the subsampled preset (depth 6, 80% of rows and inputs per tree) per series."""
-    return _fit_report(spark, base_dir, boosting.SUBSAMPLED)
+def train_subsampled(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit the subsampled preset (depth 6, 80% of rows and inputs per tree) per series,
+    keeping the models as ``train_shallow`` does."""
+    return _fit_report(spark, base_dir, boosting.SUBSAMPLED, model_dir)
 
 
 def predict_price(spark: SparkSession, base_dir: str) -> DataFrame:
