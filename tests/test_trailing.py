@@ -102,3 +102,15 @@ def test_approximate_means_within_bound(spark, sf01):
             assert (x is None) == (y is None)
             if y is not None:
                 assert abs(x - y) <= 1e-6 * abs(y)
+
+
+def test_partitioning_changes_no_exact_result(spark, odd):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(sorted((tuple(r) for r in features.price_features(spark, odd).collect()), key=repr))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
