@@ -40,19 +40,17 @@ def with_positions(
     """
     by = list(by)
     keyed = df.withColumn("_bucket", F.floor(F.col(time_col) / F.lit(bucket_seconds)))
-    inside = Window.partitionBy(*by, "_bucket").orderBy(*series_order(time_col, price_col))
-    numbered = keyed.withColumn("_rn", F.row_number().over(inside))
-    # Bucket sizes come from the same shuffle as the numbering, so the input is
-    # read once; the small offsets table then joins back on the same keys.
-    counts = numbered.groupBy(*by, "_bucket").agg(F.max("_rn").alias("_n"))
+    # Bucket sizes: a partial count over the key and time columns only, no sort.
+    counts = keyed.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = counts.select(
         *by, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")
     )
+    inside = Window.partitionBy(*by, "_bucket").orderBy(*series_order(time_col, price_col))
     return (
-        numbered.join(offsets, [*by, "_bucket"])
-        .withColumn(pos_col, F.col("_start") + F.col("_rn") - F.lit(1))
-        .drop("_bucket", "_start", "_rn")
+        keyed.join(offsets, [*by, "_bucket"])
+        .withColumn(pos_col, F.col("_start") + F.row_number().over(inside) - F.lit(1))
+        .drop("_bucket", "_start")
     )

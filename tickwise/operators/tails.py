@@ -34,23 +34,23 @@ def newest_rows(
     """
     by = list(by)
     keyed = rows.withColumn("_bucket", F.floor(F.col(time_col) / F.lit(bucket_seconds)))
-    inside = Window.partitionBy(*by, "_bucket").orderBy(
-        F.col(time_col).desc(), F.col(price_col).desc_nulls_last()
-    )
-    numbered = keyed.withColumn("_rn", F.row_number().over(inside))
-    # Bucket sizes come from the same shuffle as the ranking, so the input is read once.
-    counts = numbered.groupBy(*by, "_bucket").agg(F.max("_rn").alias("_n"))
+    # Bucket sizes: a partial count over the key and time columns only, no sort.
+    counts = keyed.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     newer = Window.partitionBy(*by).orderBy(F.col("_bucket").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
     reach = counts.select(
         *by, "_bucket", F.coalesce(F.sum("_n").over(newer), F.lit(0)).alias("_later")
     ).where(F.col("_later") < F.lit(n))
+    inside = Window.partitionBy(*by, "_bucket").orderBy(
+        F.col(time_col).desc(), F.col(price_col).desc_nulls_last()
+    )
+    # Only buckets that can hold one of the newest n rows are joined and ranked.
     return (
-        numbered.join(reach, [*by, "_bucket"])
-        .withColumn(rank_col, (F.col("_later") + F.col("_rn")).cast("int"))
+        keyed.join(reach, [*by, "_bucket"])
+        .withColumn(rank_col, (F.col("_later") + F.row_number().over(inside)).cast("int"))
         .where(F.col(rank_col) <= F.lit(n))
-        .drop("_bucket", "_later", "_rn")
+        .drop("_bucket", "_later")
     )
 
 
