@@ -96,16 +96,28 @@ def resume_ingest(spark: SparkSession, base_dir: str, out_dir: str, group: str =
     return spark.read.parquet(f"{out_dir}/index")
 
 
+# Partition period of the index table: one week of forecast minutes per series.
+INDEX_PERIOD = 7 * 86_400
+
+
 def merge_index(spark: SparkSession, records_df: DataFrame, index_path: str) -> None:
     """Merge records into the index table at ``index_path`` by (venue, symbol, time):
-    the greatest timestamp wins, then partition, then offset. Only the series the
-    records touch are rewritten; merging the same records again changes nothing."""
-    fresh = msg.winning_documents(msg.decode_records(records_df, keep=["timestamp"])).persist()
+    the greatest timestamp wins, then partition, then offset. The table is
+    partitioned by series and week of the forecast time, and only the weeks the
+    records touch are read and rewritten; merging the same records again changes
+    nothing."""
+    period = (F.floor(F.col("time") / F.lit(INDEX_PERIOD)) * F.lit(INDEX_PERIOD)).cast("long")
+    fresh = msg.winning_documents(msg.decode_records(records_df, keep=["timestamp"]))
+    fresh = fresh.withColumn("period", period).persist()
     schema = fresh.schema
-    touched = fresh.select("venue", "symbol").distinct()
-    current = read_or_empty(spark, index_path, schema).join(touched, ["venue", "symbol"], "left_semi")
+    key = ["venue", "symbol", "period"]
+    touched = fresh.select(*key).distinct()
+    current = read_or_empty(spark, index_path, schema).join(touched, key, "left_semi")
     merged = msg.winning_documents(
-        current.select(*schema.fieldNames()).unionByName(fresh).withColumn("topic", F.lit(None).cast("string"))
-    ).checkpoint(eager=True)
-    replace_partitions(merged.select(*schema.fieldNames()), index_path, ["venue", "symbol"])
+        current.select(*schema.fieldNames()).drop("period").unionByName(fresh.drop("period"))
+        .withColumn("topic", F.lit(None).cast("string"))
+    ).withColumn("period", period)
+    # Materialise before replacing the partitions this plan reads from.
+    merged = merged.checkpoint(eager=True)
+    replace_partitions(merged.select(*schema.fieldNames()), index_path, key)
     fresh.unpersist()
