@@ -137,3 +137,21 @@ def test_stream_history_quarantine_matches_batch(spark, odd):
     candles = spark.read.parquet(f"{odd}/candles.parquet")
     q = jobs.history_quarantine(spark, out, candles.schema)
     _approx_equal(_rows(q), _rows(hist_ops.quarantine(candles)))
+
+
+def test_stream_tails_and_latest_match_batch(spark, landing, odd):
+    import glob
+    import shutil
+
+    from tickwise.plans import series
+
+    base = tempfile.mkdtemp(prefix="run-src-")
+    out_tails = tempfile.mkdtemp(prefix="run-tails-")
+    out_latest = tempfile.mkdtemp(prefix="run-latest-")
+    for i in range(3):
+        src = glob.glob(f"{landing}/tmp-candles-{i}/*.parquet")[0]
+        shutil.copy(src, f"{base}/candles.parquet" if i == 0 else f"{base}/candles-{i}.parquet")
+        got_tails = jobs.stream_tail_means(spark, base, out_tails)
+        got_latest = jobs.stream_latest_row(spark, base, out_latest)
+    _approx_equal(_rows(got_tails), _rows(series.tail_means(spark, odd)))
+    _approx_equal(_rows(got_latest), _rows(series.latest_row(spark, odd)))

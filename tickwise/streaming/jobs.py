@@ -228,11 +228,9 @@ def refresh_features(
     )
 
 
-def stream_price_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Feature table kept current as candles arrive, late candles taking their place by
-    time. The table is partitioned by series and week; a batch rewrites only the weeks
-    its rows can change (see ``refresh_features``)."""
-    out = _folder(spark, out_dir, "stream-features")
+def _feature_stream(spark: SparkSession, base_dir: str, out: str, summaries: bool = False) -> None:
+    """Log arriving candles, refresh the feature periods they change and, with
+    ``summaries``, the touched series' latest row and tail means."""
     candles = stream_table(spark, base_dir, CANDLES)
     log_schema = candles.schema
 
@@ -244,34 +242,79 @@ def stream_price_features(spark: SparkSession, base_dir: str, out_dir: str | Non
         prices = feat.parsed_prices(log.join(touched, KEY, "left_semi")).persist()
         replace_partitions(refresh_features(prices, feat.parsed_prices(df)), f"{out}/features", [*KEY, "period"])
         prices.unpersist()
+        if summaries:
+            _write_summaries(spark, out, touched)
         df.unpersist()
 
     run_available(candles, f"{out}/_checkpoint", batch)
-    example = feat.price_features(read_table(spark, base_dir, CANDLES).limit(0))
-    return _read_series_table(spark, out, "features", example)
 
 
-def stream_tail_means(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Each series' current tail means (newest 100, 1,000, 10,000 rows by time)."""
-    out = _folder(spark, out_dir, "stream-tails")
+def _feature_table(spark: SparkSession, out: str) -> DataFrame:
+    from pyspark.sql.types import LongType, StructField, StructType
 
-    def compute(rows: DataFrame) -> DataFrame:
-        return tails.tail_means(feat.parsed_prices(rows), KEY)
+    example = feat.price_features(spark.createDataFrame([], _candle_schema()))
+    schema = StructType(example.schema.fields + [StructField("period", LongType())])
+    return read_or_empty(spark, f"{out}/features", schema)
+
+
+def _candle_schema():
+    from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+
+    return StructType(
+        [StructField(c, StringType()) for c in ("symbol", "venue", "open_time")]
+        + [StructField(c, DoubleType()) for c in ("high_price", "low_price")]
+    )
+
+
+def _write_summaries(spark: SparkSession, out: str, touched: DataFrame) -> None:
+    """Latest row and tail means of the touched series from their newest feature period.
+
+    A series' last row always lies in its newest period, and its trailing means
+    are the series' tail means; row counts come from file metadata. Neither
+    reads the series' history.
+    """
+    feats = _feature_table(spark, out).join(touched, KEY, "left_semi")
+    newest = feats.groupBy(*KEY).agg(F.max("period").alias("period"), F.count(F.lit(1)).alias("n_rows"))
+    last = feats.join(newest.select(*KEY, "period"), [*KEY, "period"], "left_semi")
+    order = F.struct("time", F.col("price").isNotNull(), "price")
+    means = feat.feature_columns()[2:]
+    latest = last.groupBy(*KEY).agg(
+        F.max_by(F.struct(*feat.feature_columns()), order).alias("_row")
+    ).select(*KEY, *[F.col(f"_row.{c}").alias(c) for c in feat.feature_columns()]).persist()
+    replace_partitions(latest, f"{out}/latest", KEY)
+    widths = [c.split("_")[3] for c in means]
+    tails_now = latest.join(newest.select(*KEY, "n_rows"), KEY).select(
+        *KEY, "n_rows", *[F.col(m).alias(f"tail_{w}_mean") for m, w in zip(means, widths)]
+    )
+    replace_partitions(tails_now, f"{out}/tails", KEY)
+    latest.unpersist()
 
-    _series_stream(spark, base_dir, out, {"tails": compute})
-    return _read_series_table(spark, out, "tails", compute(read_table(spark, base_dir, CANDLES).limit(0)))
+
+def stream_price_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Feature table kept current as candles arrive, late candles taking their place by
+    time. The table is partitioned by series and week; a batch rewrites only the weeks
+    its rows can change (see ``refresh_features``)."""
+    out = _folder(spark, out_dir, "stream-features")
+    _feature_stream(spark, base_dir, out)
+    return _feature_table(spark, out).select(*KEY, *feat.feature_columns())
+
+
+def stream_tail_means(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each series' current tail means (newest 100, 1,000, 10,000 rows by time) and row
+    count, refreshed per batch from the streamed feature table's newest period."""
+    out = _folder(spark, out_dir, "stream-tails")
+    _feature_stream(spark, base_dir, out, summaries=True)
+    example = tails.tail_means(feat.parsed_prices(spark.createDataFrame([], _candle_schema())), KEY)
+    return _read_series_table(spark, out, "tails", example)
 
 
 def stream_latest_row(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each series' newest feature row, the current forecast origin; late rows with an
     older time never replace it."""
     out = _folder(spark, out_dir, "stream-latest")
-
-    def compute(rows: DataFrame) -> DataFrame:
-        return tails.latest_rows(feat.parsed_prices(rows), KEY).select(*KEY, *feat.feature_columns())
-
-    _series_stream(spark, base_dir, out, {"latest": compute})
-    return _read_series_table(spark, out, "latest", compute(read_table(spark, base_dir, CANDLES).limit(0)))
+    _feature_stream(spark, base_dir, out, summaries=True)
+    example = feat.price_features(spark.createDataFrame([], _candle_schema()))
+    return _read_series_table(spark, out, "latest", example)
 
 
 def _merge_days(spark: SparkSession, fresh: DataFrame, minutes: DataFrame, path: str, schema) -> None:
