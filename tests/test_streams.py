@@ -155,3 +155,12 @@ def test_stream_tails_and_latest_match_batch(spark, landing, odd):
         got_latest = jobs.stream_latest_row(spark, base, out_latest)
     _approx_equal(_rows(got_tails), _rows(series.tail_means(spark, odd)))
     _approx_equal(_rows(got_latest), _rows(series.latest_row(spark, odd)))
+
+
+def test_stream_publish_sends_the_moving_average_forecast(spark, odd):
+    from tickwise.plans import series
+
+    got = jobs.stream_forecast_publish(spark, odd, tempfile.mkdtemp(prefix="run-pub-"))
+    cols = ["venue", "symbol", "time", "price", "avg_of_last_100_price", "avg_of_last_1000_price", "avg_of_last_10000_price"]
+    want = series.naive_recursive_forecast(spark, odd).select(*cols)
+    _approx_equal(_rows(got.select(*cols)), _rows(want))

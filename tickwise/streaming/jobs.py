@@ -6,11 +6,13 @@ available input and stops, and a restart resumes without loss or
 duplicates. Writes are keyed by batch id or by series, so a replayed batch
 rewrites the same files.
 
-Jobs whose result depends on a whole series (features, tails, latest rows,
-validated history, upserted documents) keep an append-only log of arrived
-rows partitioned by series and, per batch, recompute only the series the
-batch touched and replace their partitions. Late rows therefore land in
-their place by time, and values they supersede disappear.
+Jobs whose result depends on earlier rows keep an append-only log of
+arrived candles partitioned by series and, per batch, rewrite only the
+partitions the batch can change: feature weeks from the earliest new row on
+(recomputed with the rows before them as context), the touched minutes of
+the validated history, the touched weeks of the upserted index. Tails,
+latest rows and forecasts read only the newest feature weeks. Late rows
+therefore land in their place by time, and values they supersede disappear.
 """
 
 from __future__ import annotations
@@ -160,27 +162,6 @@ def stream_csv_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
 # ---------------------------------------------------------------- per-series state
 
 
-def _series_stream(spark: SparkSession, base_dir: str, out: str, outputs: dict) -> None:
-    """Log arriving candles by series; per batch recompute ``outputs`` for touched series.
-
-    ``outputs`` maps a table name to a function of the touched series' raw
-    candle rows returning that table (which must carry venue and symbol).
-    """
-    candles = stream_table(spark, base_dir, CANDLES)
-    log_schema = candles.schema
-
-    def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, f"{out}/log", batch_id, partition_by=KEY)
-        touched = df.select(*KEY).distinct()
-        rows = spark.read.schema(log_schema).option("basePath", f"{out}/log").parquet(f"{out}/log")
-        rows = rows.join(touched, KEY, "left_semi").persist()
-        for name, compute in outputs.items():
-            replace_partitions(compute(rows), f"{out}/{name}", KEY)
-        rows.unpersist()
-
-    run_available(candles, f"{out}/_checkpoint", batch)
-
-
 def _read_series_table(spark: SparkSession, out: str, name: str, example: DataFrame) -> DataFrame:
     schema = _schema_of(example)
     return read_or_empty(spark, f"{out}/{name}", schema).select(*schema.fieldNames())
@@ -228,9 +209,9 @@ def refresh_features(
     )
 
 
-def _feature_stream(spark: SparkSession, base_dir: str, out: str, summaries: bool = False) -> None:
-    """Log arriving candles, refresh the feature periods they change and, with
-    ``summaries``, the touched series' latest row and tail means."""
+def _feature_stream(spark: SparkSession, base_dir: str, out: str, after=()) -> None:
+    """Log arriving candles, refresh the feature periods they change, then run each
+    ``after(spark, out, touched)`` for the touched series."""
     candles = stream_table(spark, base_dir, CANDLES)
     log_schema = candles.schema
 
@@ -242,8 +223,8 @@ def _feature_stream(spark: SparkSession, base_dir: str, out: str, summaries: boo
         prices = feat.parsed_prices(log.join(touched, KEY, "left_semi")).persist()
         replace_partitions(refresh_features(prices, feat.parsed_prices(df)), f"{out}/features", [*KEY, "period"])
         prices.unpersist()
-        if summaries:
-            _write_summaries(spark, out, touched)
+        for step in after:
+            step(spark, out, touched)
         df.unpersist()
 
     run_available(candles, f"{out}/_checkpoint", batch)
@@ -303,7 +284,7 @@ def stream_tail_means(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Each series' current tail means (newest 100, 1,000, 10,000 rows by time) and row
     count, refreshed per batch from the streamed feature table's newest period."""
     out = _folder(spark, out_dir, "stream-tails")
-    _feature_stream(spark, base_dir, out, summaries=True)
+    _feature_stream(spark, base_dir, out, after=[_write_summaries])
     example = tails.tail_means(feat.parsed_prices(spark.createDataFrame([], _candle_schema())), KEY)
     return _read_series_table(spark, out, "tails", example)
 
@@ -312,7 +293,7 @@ def stream_latest_row(spark: SparkSession, base_dir: str, out_dir: str | None =
     """Each series' newest feature row, the current forecast origin; late rows with an
     older time never replace it."""
     out = _folder(spark, out_dir, "stream-latest")
-    _feature_stream(spark, base_dir, out, summaries=True)
+    _feature_stream(spark, base_dir, out, after=[_write_summaries])
     example = feat.price_features(spark.createDataFrame([], _candle_schema()))
     return _read_series_table(spark, out, "latest", example)
 
@@ -384,20 +365,39 @@ def history_quarantine(spark: SparkSession, out_dir: str, candles_schema) -> Dat
     return bad.unionByName(copies.select(*hist.SOURCE_COLUMNS, "reason"))
 
 
+def _newest_feature_rows(spark: SparkSession, out: str, touched: DataFrame, n: int) -> DataFrame:
+    """Rows of the touched series' newest feature periods that together hold at
+    least ``n`` rows (or all of them); period sizes come from file metadata."""
+    from pyspark.sql import Window
+
+    feats = _feature_table(spark, out).join(touched, KEY, "left_semi")
+    sizes = feats.groupBy(*KEY, "period").agg(F.count(F.lit(1)).alias("_n"))
+    newer = Window.partitionBy(*KEY).orderBy(F.col("period").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    needed = sizes.select(
+        *KEY, "period", F.coalesce(F.sum("_n").over(newer), F.lit(0)).alias("_later")
+    ).where(F.col("_later") < F.lit(n))
+    return feats.join(needed.select(*KEY, "period"), [*KEY, "period"], "left_semi").select(*KEY, "time", "price")
+
+
 def stream_forecast_publish(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, steps: int = 20, interval: int = 60
 ) -> DataFrame:
     """Refresh the moving-average forecast of every series a batch touches and
-    publish it to the forecast topic; returns the published records."""
+    publish it to the forecast topic; returns the published records decoded.
+
+    The forecast needs each series' newest 10,000 rows, which are read from the
+    newest weeks of the streamed feature table only."""
     out = _folder(spark, out_dir, "stream-publish")
     topic_dir = f"{out}/topics"
 
-    def compute(rows: DataFrame) -> DataFrame:
-        ahead = fc.naive_forecast(feat.parsed_prices(rows), KEY, steps, interval).persist()
+    def publish(spark: SparkSession, out: str, touched: DataFrame) -> None:
+        rows = _newest_feature_rows(spark, out, touched, max(feat.FEATURE_WIDTHS))
+        ahead = fc.naive_forecast(rows, KEY, steps, interval)
         tp.write_messages(as_messages(ahead), FORECAST_TOPIC, topic_dir)
-        return ahead
 
-    _series_stream(spark, base_dir, out, {"forecasts": compute})
+    _feature_stream(spark, base_dir, out, after=[publish])
     published = read_or_empty(spark, tp.topic_folder(topic_dir, FORECAST_TOPIC), tp.RECORD_SCHEMA)
     return msg.decode_records(published)
 
