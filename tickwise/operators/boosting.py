@@ -30,6 +30,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -174,6 +175,8 @@ def fit(
     root = checkpoint_root(spark)
     out_dir = out_dir or f"{root}/gbt-{uuid.uuid4().hex[:12]}"
     p = params
+    # Training rows feed the statistics pass and the fit; keep them for both.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
 
     stats = rows.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -189,10 +192,9 @@ def fit(
     stats = stats.checkpoint(eager=True)
     edge_cols = [f"_e{i}" for i in range(n_features)]
     sampled = [row_samples(by, p).alias("_rows")] if p.row_fraction < 1.0 else []
-    prepared = rows.join(stats, by).select(
-        *by, "rid", "y", "_n", "_mean", "_scale",
+    prepared = rows.join(stats.select(*by, "_n", "_mean", "_scale"), by).select(
+        *by, "rid", "x", "y", "_n", "_mean", "_scale",
         ((F.col("y") - F.col("_mean")) / F.col("_scale")).alias("_t"),
-        F.array(*[_bin_of(F.col("x")[i], F.col(f"_e{i}")) for i in range(n_features)]).alias("_b"),
         *sampled,
     )
     per_series = stats.select(*by, *edge_cols, input_masks(by, p, n_features).alias("_inputs"))
@@ -202,8 +204,9 @@ def fit(
     fitted = in_group.where(F.col("kind") == "fit").select(*by, "rid", "y", "fit")
 
     if stats.where(F.col("_n") > F.lit(p.max_group_rows)).take(1):
-        big = prepared.where(F.col("_n") > F.lit(p.max_group_rows)).join(
-            per_series.select(*by, "_inputs"), by
+        big = prepared.where(F.col("_n") > F.lit(p.max_group_rows)).join(per_series, by)
+        big = big.withColumn(
+            "_b", F.array(*[_bin_of(F.col("x")[i], F.col(f"_e{i}")) for i in range(n_features)])
         )
         if p.row_fraction >= 1.0:
             big = big.withColumn("_rows", row_samples(by, p))
@@ -214,6 +217,7 @@ def fit(
     nodes.write.mode("overwrite").parquet(f"{out_dir}/trees")
     model = _assemble_model(spark.read.parquet(f"{out_dir}/trees"), stats, by, p.depth)
     model.write.mode("overwrite").parquet(f"{out_dir}/model")
+    rows.unpersist()
     return spark.read.parquet(f"{out_dir}/model"), fitted
 
 
@@ -227,7 +231,12 @@ def _grow_series(rows, edges: list, inputs, p: BoostParams, n_features: int):
     """
     import numpy as np
 
-    bins = np.stack(rows["_b"].to_numpy()).astype(np.int64)
+    x = np.stack(rows["x"].to_numpy()).astype(np.float64)
+    # Bin = number of edges strictly below the value, as in the level-wise path.
+    bins = np.stack(
+        [np.searchsorted(np.asarray(edges[f], dtype=np.float64), x[:, f], side="left") for f in range(n_features)],
+        axis=1,
+    ).astype(np.int64)
     target = rows["_t"].to_numpy(dtype=np.float64)
     n = len(target)
     if "_rows" in rows.columns:
@@ -333,7 +342,7 @@ def _fit_in_groups(rows: DataFrame, edges: DataFrame, by: Sequence[str], p: Boos
             fits[b] = v
         return pd.concat([nodes, fits.reindex(columns=names)], ignore_index=True)
 
-    cols = [*by, "rid", "y", "_mean", "_scale", "_t", "_b"] + (["_rows"] if p.row_fraction < 1.0 else [])
+    cols = [*by, "rid", "x", "y", "_mean", "_scale", "_t"] + (["_rows"] if p.row_fraction < 1.0 else [])
     # Fresh column identities for the edge side: both sides descend from one table.
     edges = edges.select(*[F.col(c).alias(c) for c in edges.columns])
     return rows.select(*cols).groupBy(*by).cogroup(edges.groupBy(*by)).applyInPandas(per_series, schema)
