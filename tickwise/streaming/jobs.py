@@ -209,19 +209,47 @@ def refresh_features(
     )
 
 
+def _period_of(time: str = "time"):
+    return (F.floor(F.col(time) / F.lit(FEATURE_PERIOD)) * F.lit(FEATURE_PERIOD)).cast("long")
+
+
 def _feature_stream(spark: SparkSession, base_dir: str, out: str, after=()) -> None:
     """Log arriving candles, refresh the feature periods they change, then run each
-    ``after(spark, out, touched)`` for the touched series."""
+    ``after(spark, out, touched)`` for the touched series.
+
+    The log is partitioned by series and week. A batch reads only the log weeks
+    from its cut on, and takes the rows before the cut that the widest frame
+    reaches from the feature table's newest earlier weeks, so its reads are
+    bounded like its compute.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql.types import LongType, StructField, StructType
+
     candles = stream_table(spark, base_dir, CANDLES)
-    log_schema = candles.schema
+    log_schema = StructType(candles.schema.fields + [StructField("period", LongType())])
+    reach = max(feat.FEATURE_WIDTHS)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        write_batch(df, f"{out}/log", batch_id, partition_by=KEY)
+        logged = df.withColumn("period", _period_of_text())
+        write_batch(logged, f"{out}/log", batch_id, partition_by=[*KEY, "period"])
         touched = df.select(*KEY).distinct()
+        new_prices = feat.parsed_prices(df)
+        cut = new_prices.groupBy(*KEY).agg(F.min(_period_of()).alias("_cut"))
         log = spark.read.schema(log_schema).option("basePath", f"{out}/log").parquet(f"{out}/log")
-        prices = feat.parsed_prices(log.join(touched, KEY, "left_semi")).persist()
-        replace_partitions(refresh_features(prices, feat.parsed_prices(df)), f"{out}/features", [*KEY, "period"])
+        recent = log.join(cut, KEY).where(F.col("period") >= F.col("_cut"))
+        recent = feat.parsed_prices(recent.drop("_cut"))
+        earlier = _feature_table(spark, out).join(cut, KEY).where(F.col("period") < F.col("_cut"))
+        sizes = earlier.groupBy(*KEY, "period").agg(F.count(F.lit(1)).alias("_n"))
+        newer = Window.partitionBy(*KEY).orderBy(F.col("period").desc()).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
+        needed = sizes.select(
+            *KEY, "period", F.coalesce(F.sum("_n").over(newer), F.lit(0)).alias("_later")
+        ).where(F.col("_later") < F.lit(reach))
+        context = earlier.join(needed.select(*KEY, "period"), [*KEY, "period"], "left_semi")
+        prices = recent.unionByName(context.select(*KEY, "time", "price")).persist()
+        replace_partitions(refresh_features(prices, new_prices), f"{out}/features", [*KEY, "period"])
         prices.unpersist()
         for step in after:
             step(spark, out, touched)
@@ -230,6 +258,11 @@ def _feature_stream(spark: SparkSession, base_dir: str, out: str, after=()) -> N
     run_available(candles, f"{out}/_checkpoint", batch)
 
 
+def _period_of_text():
+    """Feature week of a raw candle (null when its time does not parse)."""
+    return (F.floor(epoch_seconds(F.col("open_time")) / F.lit(FEATURE_PERIOD)) * F.lit(FEATURE_PERIOD)).cast("long")
+
+
 def _feature_table(spark: SparkSession, out: str) -> DataFrame:
     from pyspark.sql.types import LongType, StructField, StructType
 
