@@ -235,8 +235,15 @@ def _feature_stream(spark: SparkSession, base_dir: str, out: str, after=()) -> N
         write_batch(logged, f"{out}/log", batch_id, partition_by=[*KEY, "period"])
         touched = df.select(*KEY).distinct()
         new_prices = feat.parsed_prices(df)
-        cut = new_prices.groupBy(*KEY).agg(F.min(_period_of()).alias("_cut"))
+        cut = new_prices.groupBy(*KEY).agg(F.min(_period_of()).alias("_cut")).persist()
+        # The batch's earliest week, one value, lets the scan skip older log weeks.
+        earliest = cut.agg(F.min("_cut")).first()[0]
+        if earliest is None:
+            cut.unpersist()
+            df.unpersist()
+            return
         log = spark.read.schema(log_schema).option("basePath", f"{out}/log").parquet(f"{out}/log")
+        log = log.where(F.col("period") >= F.lit(earliest))
         recent = log.join(cut, KEY).where(F.col("period") >= F.col("_cut"))
         recent = feat.parsed_prices(recent.drop("_cut"))
         earlier = _feature_table(spark, out).join(cut, KEY).where(F.col("period") < F.col("_cut"))
@@ -251,6 +258,7 @@ def _feature_stream(spark: SparkSession, base_dir: str, out: str, after=()) -> N
         prices = recent.unionByName(context.select(*KEY, "time", "price")).persist()
         replace_partitions(refresh_features(prices, new_prices), f"{out}/features", [*KEY, "period"])
         prices.unpersist()
+        cut.unpersist()
         for step in after:
             step(spark, out, touched)
         df.unpersist()
