@@ -112,44 +112,44 @@ def quarantine(candles: DataFrame) -> DataFrame:
 
 
 def series_profile(candles: DataFrame) -> DataFrame:
-    """Per series: row counts, unusable rows, repeats, conflicts, span and price gaps."""
+    """Per series: row counts, unusable rows, repeats, conflicts, span and price gaps.
+
+    One partial aggregation over the raw rows groups identical versions with
+    their counts; every measure then comes from that much smaller table.
+    """
     parsed = with_parsed_time(candles)
     v = _version(parsed)
-    groups = parsed.groupBy("venue", "symbol", v.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-    repeats = groups.groupBy("venue", "symbol").agg(
-        F.sum(F.col("_n") - F.lit(1)).alias("repeats")
-    )
-    conflicts = (
-        minute_versions(candles)
-        .groupBy("venue", "symbol")
-        .agg(F.sum(F.when(~F.col("single"), 1).otherwise(0)).alias("conflict_minutes"))
+    groups = parsed.groupBy("venue", "symbol", v.alias("_v")).agg(
+        F.count(F.lit(1)).alias("_n"), F.first("time").alias("time")
     )
     ok = F.col("time").isNotNull()
-    base = parsed.groupBy("venue", "symbol").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(~ok, 1).otherwise(0)).cast("long").alias("bad_time"),
+    high, low = F.col("_v.high_price"), F.col("_v.low_price")
+    n = F.col("_n")
+    base = groups.groupBy("venue", "symbol").agg(
+        F.sum(n).alias("rows"),
+        F.sum(F.when(~ok, n).otherwise(0)).cast("long").alias("bad_time"),
+        F.sum(n - F.lit(1)).cast("long").alias("repeats"),
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
-        F.sum(
-            F.when(ok & (F.col("high_price").isNull() | F.col("low_price").isNull()), 1).otherwise(0)
-        ).cast("long").alias("null_price"),
-        F.sum(F.when(ok & (F.col("high_price") < F.col("low_price")), 1).otherwise(0))
-        .cast("long")
-        .alias("swapped"),
+        F.sum(F.when(ok & (high.isNull() | low.isNull()), n).otherwise(0)).cast("long").alias("null_price"),
+        F.sum(F.when(ok & (high < low), n).otherwise(0)).cast("long").alias("swapped"),
     )
-    return (
-        base.join(repeats, ["venue", "symbol"], "left")
-        .join(conflicts, ["venue", "symbol"], "left")
-        .select(
-            "venue",
-            "symbol",
-            "rows",
-            "bad_time",
-            F.coalesce("repeats", F.lit(0)).cast("long").alias("repeats"),
-            F.coalesce("conflict_minutes", F.lit(0)).cast("long").alias("conflict_minutes"),
-            "first_time",
-            "last_time",
-            "null_price",
-            "swapped",
-        )
+    conflicts = (
+        groups.where(ok)
+        .groupBy("venue", "symbol", "time")
+        .agg(F.count(F.lit(1)).alias("_versions"))
+        .groupBy("venue", "symbol")
+        .agg(F.sum(F.when(F.col("_versions") > 1, 1).otherwise(0)).cast("long").alias("conflict_minutes"))
+    )
+    return base.join(conflicts, ["venue", "symbol"], "left").select(
+        "venue",
+        "symbol",
+        "rows",
+        "bad_time",
+        "repeats",
+        F.coalesce("conflict_minutes", F.lit(0)).cast("long").alias("conflict_minutes"),
+        "first_time",
+        "last_time",
+        "null_price",
+        "swapped",
     )
