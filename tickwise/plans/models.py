@@ -12,12 +12,14 @@ from tickwise.operators import forecast
 from tickwise.operators.positions import with_positions
 from tickwise.operators.trailing import mean_column
 from tickwise.plans.features import candles
+from tickwise.session import checkpoint_root
 
 KEY = list(feat.SERIES_KEY)
 INPUTS = ["time", mean_column(100), mean_column(1000), mean_column(10000)]
 
 
 def _features(spark: SparkSession, base_dir: str) -> DataFrame:
+    checkpoint_root(spark)
     return feat.price_features(candles(spark, base_dir), with_position=True)
 
 
@@ -65,7 +67,8 @@ def train_subsampled(spark: SparkSession, base_dir: str, model_dir: str | None =
 
 def predict_price(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every feature row with complete means, scored by its series' shallow model."""
-    f = _features(spark, base_dir).persist()
+    # Written once to the checkpoint folder: read by the fit and by the scoring.
+    f = _features(spark, base_dir).checkpoint(eager=True)
     model, _ = boosting.fit(training_rows(f), KEY, boosting.SHALLOW)
     rows = f.where(F.col(INPUTS[1]).isNotNull() & F.col(INPUTS[2]).isNotNull() & F.col(INPUTS[3]).isNotNull())
     rows = rows.withColumn("x", F.array(*[F.col(c).cast("double") for c in INPUTS]))
@@ -81,7 +84,7 @@ def _holdout(spark: SparkSession, base_dir: str, params: boosting.BoostParams) -
     sizes = ordered.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
     split = ordered.join(sizes.where(F.col("n") >= 20), KEY).withColumn(
         "test", F.col("k") >= F.col("n") - F.ceil(F.col("n") / F.lit(10))
-    ).persist()
+    ).checkpoint(eager=True)
     model, _ = boosting.fit(split.where(~F.col("test")).select(*KEY, "rid", "x", "y"), KEY, params)
     scored = boosting.score(split.where("test"), model, KEY)
     e = F.col("y") - F.col("prediction")
@@ -106,7 +109,7 @@ def holdout_rmse_subsampled(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _model_forecast(spark: SparkSession, base_dir: str, params: boosting.BoostParams, steps: int) -> DataFrame:
-    f = _features(spark, base_dir).persist()
+    f = _features(spark, base_dir).checkpoint(eager=True)
     model, _ = boosting.fit(training_rows(f), KEY, params)
     packed = boosting.packed_model(model, KEY)
     return forecast.model_forecast(f.select(*KEY, "time", "price"), packed, KEY, steps)
@@ -136,6 +139,6 @@ def write_forecast_messages(
     from tickwise.plans.publish import FORECAST_TOPIC
     from tickwise.sources import topic as tp
 
-    rows = forecast_and_publish(spark, base_dir).persist()
+    rows = forecast_and_publish(spark, base_dir).checkpoint(eager=True)
     tp.write_messages(rows.select("key", "value"), FORECAST_TOPIC, location, transport, options=options)
     return rows
