@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import byte_bpe, contamination, simhash, toxicity
+from tickwise.llm import byte_bpe, contamination, line_dedup, ngram_lm, page_text, simhash, token_files, toxicity, vector_search
+from tickwise.session import scratch_folder
 from tickwise.sources.tables import read_table
 
 TOXIC_FROM = 0.7
@@ -57,3 +61,54 @@ def byte_bpe_round_trip(spark: SparkSession, base_dir: str, ranks_file: str | No
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def token_id_files(spark: SparkSession, base_dir: str, model_file: str | None = None) -> DataFrame:
+    """Write every document's token ids to packed files in id order and return what the files hold."""
+    with open(model_file or tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as model:
+        text = model.read()
+    folder = scratch_folder(spark, "token-ids")
+    files = token_files.write_token_files(read_table(spark, base_dir, "documents"), text, folder)
+    return token_files.read_token_files(files, folder).select(
+        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), ids_crc32("ids").alias("ids_crc32")
+    )
+
+
+def ids_crc32(ids: Column | str) -> Column:
+    """CRC-32 of token ids written as little-endian unsigned 32-bit integers."""
+
+    def batches(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in column:
+            raw = lists.values.to_numpy().astype("<u4")
+            ends = lists.offsets.to_numpy()
+            yield pa.array([zlib.crc32(raw[a:b].tobytes()) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
+
+    return F.arrow_udf(batches, "bigint")(ids)
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest neighbours of every hundredth vector among all others."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every document with a bigram model of the four fifths that are not held out."""
+    documents = read_table(spark, base_dir, "documents")
+    held_out = F.coalesce(id_bucket("doc_id", 5) == 1, F.lit(False))
+    model, words = ngram_lm.fit_bigrams(documents.where(~held_out))
+    return ngram_lm.score_texts(documents, model, words).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def line_dedup_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the lines that earlier documents already have."""
+    return line_dedup.drop_repeated_lines(read_table(spark, base_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The article text of every page."""
+    pages = read_table(spark, base_dir, "pages")
+    extract = page_text.fit_labeller(pages).extractor()
+    return pages.select("page_id", "url", extract("html").alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
