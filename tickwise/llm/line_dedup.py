@@ -1,15 +1,15 @@
 """Lines repeated across documents, exactly or up to one word.
 
-Every line is reduced to its words. A line is dropped when an earlier line,
-by document id and position, is equal to it or one word edit away (a word
-changed, added or left out). Near lines are found by their deletion
-neighbourhoods: a line is hashed once without each of its words, and lines one
-edit apart share such a hash, or the hash of the shorter line itself. Only
-lines that share their first or last half with another one can be that close,
-so only they are expanded.
+A line is dropped when an earlier one, by document id and position, is equal
+to it or one word edit away (a word changed, added or left out). Near lines
+are found by their deletion neighbourhoods: a line is hashed once without each
+of its words, and lines one edit apart share such a hash at the same gap, or
+the hash of the shorter line itself. Only lines that share their first or last
+half with another one can be that close, so only they are expanded.
 
 Nothing pairs up lines within a group: each group of equal hashes is reduced
-to its earliest line.
+to its earliest line. Texts are not shuffled while the lists of near and
+repeated lines are under ``SENT_ROWS`` rows; longer lists are joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -17,89 +17,109 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.text import cut_lineage, free_name
+from tickwise.llm.text import cut_lineage
 
+SENT_ROWS = 1_000_000
+KEY = ["h", "g"]
 
-def _key(words: Column) -> Column:
-    """128 bits identifying a sequence of words."""
-    return F.struct(F.xxhash64(words).alias("h"), F.xxhash64(F.lit(1), words).alias("g"))
 
+def _sent(frame: DataFrame) -> DataFrame:
+    """``frame`` computed, and broadcast in joins if it has at most ``SENT_ROWS`` rows."""
+    frame = cut_lineage(frame)
+    return F.broadcast(frame) if frame.count() <= SENT_ROWS else frame
 
-def _lines(documents: DataFrame, row: str) -> DataFrame:
-    """Position and words of each line."""
-    return documents.select(row, "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content")).withColumn(
-        "words", F.filter(F.split(F.lower("content"), r"\s+"), lambda w: w != "")
-    )
 
+def _row(documents: DataFrame) -> Column:
+    """What identifies a row of ``documents`` across reads."""
+    return F.xxhash64(documents["doc_id"], documents["text"])
 
-def repeated_lines(documents: DataFrame, row: str, least_words: int, near_words: int) -> DataFrame:
-    """Columns ``row`` and ``line`` of each line with an earlier equal or near one."""
-    at = F.struct("doc_id", row, "line")
-    lines = _lines(documents, row).where(F.size("words") >= least_words).withColumn("key", _key(F.col("words")))
-    first = cut_lineage(
-        lines.groupBy("key").agg(F.min(at).alias("first"), F.count("*").alias("times"))
+
+def _line_texts(documents: DataFrame) -> DataFrame:
+    """Each line of each text with its place: document id, then position; a missing id comes first."""
+    lines = documents.where("text is not null").select(
+        _row(documents).alias("row"), F.coalesce("doc_id", F.lit(-(1 << 63)).cast("long")).alias("id"),
+        F.posexplode(F.split(F.lower("text"), "\n")).alias("line", "content"),
     )
-    near = _near_lines(lines, first, row, near_words)
-    # Per distinct line: the place from which on it is a repetition.
-    judged = first.join(near, "key", "left").where("times > 1 or earlier is not null")
-    places = lines.select("key", row, "line", at.alias("place"))
-    return (
-        places.join(judged, "key").where((F.col("place") > F.col("first")) | F.col("earlier").isNotNull())
-        .select(row, "line")
+    place = F.col("id").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(11,0)") + F.col("line").cast("decimal(11,0)")
+    content = F.trim("content")
+    return lines.select("row", "line", place.cast("decimal(38,0)").alias("place"), content.alias("content")).withColumns(
+        {"h": F.xxhash64("content"), "g": F.xxhash64(F.lit(1), "content")}
     )
 
 
-def _near_lines(lines: DataFrame, first: DataFrame, row: str, near_words: int) -> DataFrame:
-    """``key`` of each distinct line with an earlier distinct line one word edit away, and that line's place."""
-    size = F.size("words")
-    distinct = (
-        lines.where(size >= near_words).join(first.select("key", "first"), "key")
-        .where(F.struct("doc_id", row, "line") == F.col("first")).select("key", "first", "words")
-    )
-    # Of two lines one edit apart, the longer with n words, one shares its first or last ceil((n - 1) / 2) words.
+def _ends(words: Column) -> Column:
+    """Hashes of the first and last halves by which a line meets others one edit away.
+
+    Of two lines one edit apart, the longer with n words, one shares its first
+    or last ceil((n - 1) / 2) words; a line can be the longer or the shorter one.
+    """
+    size = F.size(words)
     halves = F.array_distinct(F.array(F.floor(size / 2), F.floor((size + 1) / 2)).cast("array<int>"))
-    ends = F.flatten(F.transform(halves, lambda h: F.array(
-        F.struct(h.alias("n"), F.lit(False).alias("last"), F.xxhash64(F.slice("words", 1, h)).alias("half")),
-        F.struct(h.alias("n"), F.lit(True).alias("last"), F.xxhash64(F.slice("words", -h, h)).alias("half")),
+    return F.flatten(F.transform(halves, lambda n: F.array(
+        F.xxhash64(n, F.lit(0), F.slice(words, 1, n)), F.xxhash64(n, F.lit(1), F.slice(words, -n, n))
     )))
-    shared = cut_lineage(distinct.select("key", F.explode(ends).alias("end")))
-    common = shared.groupBy("end").agg(F.count("*").alias("lines")).where("lines > 1").select("end")
-    close = shared.join(common, "end").select("key").distinct()
-    # 0 stands for the whole line, i for the line without its i-th word.
-    variants = distinct.join(close, "key").select(
-        "key", "first", F.posexplode(F.transform(F.sequence(F.lit(0), size), lambda i: F.when(i == 0, _key(F.col("words"))).otherwise(
-            _key(F.concat(F.slice("words", 1, F.greatest(i - 1, F.lit(0))), F.slice("words", i + 1, size)))
-        ))).alias("gap", "variant"),
+
+
+def repeated_lines(documents: DataFrame, least_words: int, near_words: int) -> DataFrame:
+    """Columns ``row`` and ``line`` of each line with an earlier equal or near one."""
+    words = _line_texts(documents).withColumn("words", F.split("content", " ")).where(F.size("words") >= least_words)
+    lines = cut_lineage(words.select("row", "line", "place", *KEY, F.when(F.size("words") >= near_words, _ends(F.col("words"))).alias("ends")))
+    first = cut_lineage(lines.groupBy(KEY).agg(F.min("place").alias("first"), F.count("*").alias("times")))
+    halves = lines.select(*KEY, F.explode("ends").alias("end"))
+    common = halves.groupBy("end").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low != high").select("end")
+    close = halves.join(_sent(common), "end").select(KEY).distinct().join(first, KEY).select(*KEY, F.col("first").alias("place"))
+    near = _near_lines(_line_texts(documents).join(_sent(close), [*KEY, "place"]).dropDuplicates(KEY))
+    judged = first.join(near, KEY, "left").where("times > 1 or near").select(*KEY, "first", "near")
+    return lines.select("row", "line", "place", *KEY).join(_sent(judged), KEY).where("near or place > first").select("row", "line")
+
+
+def _near_lines(lines: DataFrame) -> DataFrame:
+    """Keys of distinct lines (``content``, ``place``) that have an earlier one a word edit away; ``near`` is true."""
+    words = F.split("content", " ")
+    # Gap 0 is the whole line, gap i the line without its i-th word.
+    variant = F.transform(F.sequence(F.lit(0), F.size("words")), lambda i: F.xxhash64(F.when(i == 0, F.col("words")).otherwise(
+        F.concat(F.slice("words", 1, F.greatest(i - 1, F.lit(0))), F.slice("words", i + 1, F.size("words")))
+    )))
+    variants = cut_lineage(
+        lines.withColumn("words", words).select(*KEY, "place", F.posexplode(variant).alias("gap", "variant"))
+    )
+    groups = cut_lineage(variants.groupBy("variant", "gap").agg(F.min("place").alias("earliest")))
+    whole = groups.where("gap = 0").select("variant", "earliest")
+    without = groups.where("gap > 0").groupBy("variant").agg(F.min("earliest").alias("earliest"))
+    gaps = variants.where("gap > 0")
+    changed = gaps.join(groups, ["variant", "gap"])
+    added = gaps.join(whole, "variant")
+    left_out = variants.where("gap = 0").join(without, "variant")
+    return (
+        changed.select(*KEY, "place", "earliest").unionAll(added.select(*KEY, "place", "earliest"))
+        .unionAll(left_out.select(*KEY, "place", "earliest"))
+        .where("earliest < place").select(KEY).distinct().withColumn("near", F.lit(True))
     )
-    variants = cut_lineage(variants)
-    # Lines without their i-th word that are equal differ in that word only: a changed word.
-    groups = variants.groupBy("variant", "gap").agg(F.min("first").alias("earliest"), F.count("*").alias("lines"))
-    groups = cut_lineage(groups)
-    whole = groups.where("gap = 0").select("variant", F.col("earliest").alias("shorter"))
-    without = groups.where("gap > 0").groupBy("variant").agg(F.min("earliest").alias("longer"))
-    changed = variants.where("gap > 0").join(groups.where("gap > 0 and lines > 1"), ["variant", "gap"]).select("key", "first", F.col("earliest").alias("earlier"))
-    # A line equal to another without one word: a word left out, or added.
-    added = variants.where("gap > 0").join(whole, "variant").select("key", "first", F.col("shorter").alias("earlier"))
-    left_out = variants.where("gap = 0").join(without, "variant").select("key", "first", F.col("longer").alias("earlier"))
-    return changed.unionAll(added).unionAll(left_out).where("earlier < first").groupBy("key").agg(F.min("earlier").alias("earlier"))
 
 
 def drop_repeated_lines(documents: DataFrame, least_words: int = 5, near_words: int = 10) -> DataFrame:
     """``documents`` without lines that an earlier document or line already has, all columns kept.
 
     Lines under ``least_words`` words (headings, list items) stay; lines of
-    ``near_words`` or more also count as repeated when one word differs. Case and
-    white space do not matter. A document that loses all its lines that have words is left out;
-    null and empty texts stay as they are. ``n_chars``, where it is a column,
-    follows the text. Documents without a doc_id count as the earliest.
+    ``near_words`` or more also count as repeated when one word differs. Case
+    and outer spaces do not matter. A document left without any text is
+    dropped; null and empty texts stay as they are. ``n_chars``, where it is a
+    column, follows the text. Documents without a doc_id count as the
+    earliest; repeated rows are one document and stay alike.
     """
-    row, gone = free_name(documents, "row"), free_name(documents, "gone")
-    numbered = cut_lineage(documents.withColumn(row, F.monotonically_increasing_id()))
-    repeated = repeated_lines(numbered, row, least_words, near_words).groupBy(row).agg(F.collect_set("line").alias(gone))
-    lines = F.split("text", "\n")
-    kept = F.filter(F.transform(lines, lambda line, i: F.when(~F.array_contains(gone, i), line)), lambda line: line.isNotNull())
-    text = F.when(F.col(gone).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    result = numbered.join(repeated, row, "left").withColumn("text", text).where(F.col(gone).isNull() | F.col("text").rlike(r"\S"))
-    if "n_chars" in documents.columns:
-        result = result.withColumn("n_chars", F.when(F.col(gone).isNull(), F.col("n_chars")).otherwise(F.char_length("text")).cast(documents.schema["n_chars"].dataType))
-    return result.select(documents.columns)
+    found = _sent(repeated_lines(documents, least_words, near_words).groupBy("row").agg(F.collect_set("line").alias("gone")))
+    # The whole row travels as one column, so no name can clash.
+    whole = documents.select(F.struct("*").alias("document"), _row(documents).alias("row")).join(found, "row", "left")
+    lines = F.split("document.text", "\n")
+    kept = F.filter(F.transform(lines, lambda line, i: F.when(~F.array_contains("gone", i), line)), lambda line: line.isNotNull())
+    text = F.when(F.col("gone").isNull(), F.col("document.text")).otherwise(F.array_join(kept, "\n"))
+    result = whole.withColumn("text", text).where(F.col("gone").isNull() | F.col("text").rlike(r"\S"))
+    columns = []
+    for c in documents.columns:
+        value = F.col(f"document.`{c}`")
+        if c == "text":
+            value = F.col("text")
+        elif c == "n_chars":
+            value = F.when(F.col("gone").isNull(), value).otherwise(F.char_length("text")).cast(documents.schema[c].dataType)
+        columns.append(value.alias(c))
+    return result.select(columns)
