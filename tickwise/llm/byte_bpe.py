@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 # The split pattern the rank files were made for.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Distinct pieces remembered by a task, and pieces of text cut before they are encoded.
-CACHED_PIECES = 1_000_000
-PIECES_AT_ONCE = 500_000
+CACHED_PIECES = 500_000
+PIECES_AT_ONCE = 200_000
 _NONE = np.int64(1) << 62
 
 
@@ -122,7 +122,7 @@ class ByteBPE:
             else:
                 self.cache[piece] = (whole,)
         for bits, group in groups.items():
-            step = max(1, (1 << 19) >> bits)
+            step = max(1, (1 << 17) >> bits)
             for i in range(0, len(group), step):
                 part = group[i : i + step]
                 self.cache.update(zip((p for p, _ in part), self.merge([raw for _, raw in part])))
