@@ -31,6 +31,8 @@ PROBES = 4
 # Inserted levels per filter bit at the wanted error rate (about one in a hundred).
 LOAD = 0.1
 WORD, BIGRAM, FOLLOWED = 1, 2, 3
+# Tokens scored side by side in a task.
+TOKENS_AT_ONCE = 300_000
 _KINDS = np.arange(4, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -246,14 +248,25 @@ def score_texts(documents: DataFrame, model: BigramModel, words: DataFrame) -> D
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lm = shared.value
         for batch in batches:
-            texts = [codes_of(t) for t in batch.column("text").to_pylist()]
-            rows = []
-            for codes in texts:
-                logs, known, counts = lm.log10(codes)
-                base = float(np.log10((counts[known] + 0.5) / total).sum())
-                rows.append((len(codes), int(known.sum()), base, float(logs.sum()), codes[~known].view(np.int64)))
-            columns = [pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_tokens", "n_known", "base_score", "score", "rest"])
+            texts, names = batch.column("text").to_pylist(), batch.column("doc_id")
+            at = 0
+            while at < len(texts):
+                # Many documents are scored as one sequence: each ends with the end code, where the next one starts.
+                codes, held, start = [], 0, at
+                while at < len(texts) and held < TOKENS_AT_ONCE:
+                    codes.append(codes_of(texts[at]))
+                    held += len(codes[-1])
+                    at += 1
+                ends = np.cumsum([0, *map(len, codes)])
+                joined = np.concatenate(codes)
+                logs, known, counts = lm.log10(joined)
+                base = np.where(known, np.log10((counts + 0.5) / total), 0)
+                rest = np.concatenate([[0], np.cumsum(~known)])[ends].astype(np.int32)
+                sums = [np.add.reduceat(x, ends[:-1]) for x in (known.astype(np.int64), base, logs)]
+                yield pa.RecordBatch.from_arrays(
+                    [names[start:at], pa.array(np.diff(ends)), *map(pa.array, sums), pa.ListArray.from_arrays(rest, pa.array(joined[~known].view(np.int64)))],
+                    ["doc_id", "n_tokens", "n_known", "base_score", "score", "rest"],
+                )
 
     scored = cut_lineage(
         documents.select("doc_id", "text")
