@@ -125,10 +125,19 @@ class WordTokenizer:
         if len(self.cache) + len(new) > CACHED_WORDS:
             self.cache.clear()
             new = list(set(words))
-        for word, found in zip(new, self.model.encode_batch_fast(new, add_special_tokens=False)):
-            self.cache[word] = found.ids
+        if new:
+            self._learn(new)
         return list(chain.from_iterable(map(self.cache.__getitem__, words)))
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode words as one text, and give each the ids that lie in its stretch of it."""
+        found = self.model.encode(" ".join(words), add_special_tokens=False)
+        ends = np.cumsum([len(w) + 1 for w in words])
+        starts = np.array([a for a, _ in found.offsets], np.int64)
+        cuts = np.concatenate([[0], np.searchsorted(starts, ends)]).tolist()
+        ids = found.ids
+        self.cache.update((w, ids[a:b]) for w, a, b in zip(words, cuts, cuts[1:]))
+
 
 def write_token_files(documents: DataFrame, model: str, folder: str, end_id: int = 1) -> DataFrame:
     """Tokenise ``documents`` (doc_id, text) in ascending doc_id order into files under ``folder``.
