@@ -59,3 +59,12 @@ def test_forecast_roundtrip_is_exact(spark, sf001):
     back = publish.forecast_roundtrip(spark, sf001).collect()
     want = series.naive_recursive_forecast(spark, sf001).drop("step").collect()
     assert sorted(map(tuple, back), key=repr) == sorted(map(tuple, want), key=repr)
+
+
+def test_unreadable_payloads_give_nulls(spark):
+    # Made-up payloads: nested too deeply, and half a surrogate pair.
+    rows = [(bytearray(p.encode()), "t", 0, i, None, 0) for i, p in enumerate(["[" * 200_000, '{"venue":"\\ud800","symbol":"AB"}'])]
+    table = spark.createDataFrame(rows, "value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
+    got = {r.offset: r for r in msg.json_text(table).collect()}
+    assert all(got[0][f] is None for f in PAYLOAD_FIELDS)
+    assert got[1].venue is None and got[1].symbol == "AB"

@@ -164,3 +164,25 @@ def test_stream_publish_sends_the_moving_average_forecast(spark, odd):
     cols = ["venue", "symbol", "time", "price", "avg_of_last_100_price", "avg_of_last_1000_price", "avg_of_last_10000_price"]
     want = series.naive_recursive_forecast(spark, odd).select(*cols)
     _approx_equal(_rows(got.select(*cols)), _rows(want))
+
+
+def test_streams_read_tables_of_many_files(spark, sf001, tmp_path):
+    base = str(tmp_path)
+    for name in ("candles", "topic_messages"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{base}/{name}.parquet")
+    assert jobs.ingest_predictions(spark, base).count() == spark.read.parquet(f"{base}/topic_messages.parquet").count() > 0
+    want = sorted(map(tuple, history.candle_history(spark, base).collect()), key=repr)
+    got = jobs.stream_history_upsert(spark, base)
+    assert sorted(map(tuple, got.select(history.candle_history(spark, base).columns).collect()), key=repr) == want
+
+
+def test_a_conflict_removes_the_only_minute_of_a_day(spark, odd, tmp_path):
+    base, out = str(tmp_path / "in"), str(tmp_path / "out")
+    candles = spark.read.parquet(f"{odd}/candles.parquet")
+    one = candles.where("open_time like '2025-03-1_ __:__:__' and high_price > low_price and close_price > 0 and volume > 0").orderBy("open_time", "venue", "symbol", "high_price").limit(1)
+    one.write.parquet(f"{base}/candles.parquet")
+    one = spark.read.parquet(f"{base}/candles.parquet")
+    assert one.count() == 1
+    assert jobs.stream_history_upsert(spark, base, out).count() == 1
+    one.withColumn("high_price", F.col("high_price") + 1).coalesce(1).write.parquet(f"{base}/candles-2.parquet")
+    assert jobs.stream_history_upsert(spark, base, out).count() == 0

@@ -110,10 +110,6 @@ def field_present(name: str) -> Column:
     return kind.isNotNull() & (kind != "VOID")
 
 
-def staged_columns() -> list[str]:
-    return ["_v", *[c for n in PAYLOAD_FIELDS for c in (_k(n), _s(n))]]
-
-
 def encode_payload(*cols: str) -> Column:
     """JSON object text of the given columns; null fields are omitted."""
     return F.to_json(F.struct(*[F.col(c) for c in cols]))
@@ -129,7 +125,7 @@ def _literal_fields(text: str | None) -> list:
             parse_int=str,
             parse_constant=_reject_constant,
         )
-    except ValueError:
+    except (ValueError, RecursionError):  # not JSON, or nested beyond what can be read
         return [None] * len(PAYLOAD_FIELDS)
     if not isinstance(obj, dict):
         return [None] * len(PAYLOAD_FIELDS)
@@ -138,7 +134,7 @@ def _literal_fields(text: str | None) -> list:
         v = obj.get(name)
         if isinstance(v, bool):
             out.append("true" if v else "false")
-        elif isinstance(v, str):
+        elif isinstance(v, str) and not any("\ud800" <= c <= "\udfff" for c in v):
             out.append(v)
         else:
             out.append(None)
@@ -155,6 +151,7 @@ LITERAL_SCHEMA = StructType([StructField(n, StringType()) for n in PAYLOAD_FIELD
 @F.pandas_udf(LITERAL_SCHEMA)
 def json_text_fields(raw: pd.Series) -> pd.DataFrame:
     """Top-level payload fields as text: strings unescaped, numbers exactly as written,
-    booleans as words; null, objects, arrays and missing fields give null."""
+    booleans as words; null, objects, arrays, missing fields and text with half a
+    surrogate pair give null."""
     rows = [_literal_fields(t) for t in raw.where(raw.notna(), None)]
     return pd.DataFrame(rows, columns=list(PAYLOAD_FIELDS))

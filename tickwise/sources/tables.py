@@ -28,14 +28,12 @@ def stream_table(
 ) -> DataFrame:
     """Read table ``name`` as a stream of files landing in ``base_dir``.
 
-    File streams watch a folder; ``pathGlobFilter`` picks this table's files
-    from it: ``<name>.parquet`` and files landing later as ``<name>-*.parquet``.
-    The schema is fixed up front, as a stream requires.
+    The table is ``<name>.parquet``, a file or a folder of files, and whatever
+    lands later as ``<name>-*.parquet``. The schema is fixed up front, as a
+    stream requires.
     """
     schema = read_table(spark, base_dir, name).schema
-    reader = spark.readStream.schema(schema).option(
-        "pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}"
-    )
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    return reader.parquet(f"{base_dir.rstrip('/')}/{{{name}.parquet,{name}-*.parquet}}")

@@ -344,7 +344,8 @@ def _merge_days(spark: SparkSession, fresh: DataFrame, minutes: DataFrame, path:
 
     Rows of the affected days whose minute was not touched are kept; the
     touched minutes get ``fresh`` (possibly none, when a minute became a
-    conflict). Only the affected day partitions are rewritten.
+    conflict). Only the affected day partitions are rewritten; one left without
+    rows keeps a single row without a time, which readers leave out.
     """
     days = minutes.select(*KEY, "day").distinct()
     current = read_or_empty(spark, path, schema).join(days, [*KEY, "day"], "left_semi")
@@ -352,7 +353,8 @@ def _merge_days(spark: SparkSession, fresh: DataFrame, minutes: DataFrame, path:
     merged = kept.select(*schema.fieldNames()).unionByName(fresh.select(*schema.fieldNames()))
     # Materialise before replacing the partitions this plan reads from.
     merged = merged.checkpoint(eager=True)
-    replace_partitions(merged, path, [*KEY, "day"])
+    emptied = days.join(merged.select(*KEY, "day").distinct(), [*KEY, "day"], "left_anti")
+    replace_partitions(merged.unionByName(emptied, allowMissingColumns=True), path, [*KEY, "day"])
 
 
 def stream_history_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -391,7 +393,7 @@ def stream_history_upsert(spark: SparkSession, base_dir: str, out_dir: str | Non
         df.unpersist()
 
     run_available(candles, f"{out}/_checkpoint", batch)
-    return read_or_empty(spark, f"{out}/history", hist_schema).select(*hist.HISTORY_COLUMNS)
+    return read_or_empty(spark, f"{out}/history", hist_schema).where("time is not null").select(*hist.HISTORY_COLUMNS)
 
 
 def history_quarantine(spark: SparkSession, out_dir: str, candles_schema) -> DataFrame:
