@@ -97,6 +97,8 @@ class BigramModel:
 
     def stored(self, keys: np.ndarray, kind: int) -> np.ndarray:
         """Counts read back from the filter, rounded down; 0 for n-grams that are not in it."""
+        # Frequent n-grams need the most probes, so each distinct one is looked up once.
+        keys, places = np.unique(keys, return_inverse=True)
         size = len(self.bits) * 8 // SEGMENTS
         base = _segment(keys, kind) * (size // 8)
         first = self.least if kind == BIGRAM else 1
@@ -128,7 +130,7 @@ class BigramModel:
             low[open_rows[there]] = middle[there]
             high[open_rows[~there]] = middle[~there]
             open_rows = open_rows[high[open_rows] - low[open_rows] > 1]
-        return np.where(low > 0, SCALE[np.maximum(low, 1) - 1], 0)
+        return np.where(low > 0, SCALE[np.maximum(low, 1) - 1], 0)[places]
 
     def frequent(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which codes are in the exact table, and their counts there."""
