@@ -3,6 +3,7 @@ from __future__ import annotations
 import dataclasses
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,43 +22,74 @@ def _step_rows(spark, seed=3):
     return spark.createDataFrame(rows, "k string, rid long, x array<double>, y double")
 
 
-def _rmse(fitted):
-    return {
-        r.k: r.rmse
-        for r in fitted.groupBy("k").agg(F.sqrt(F.avg((F.col("y") - F.col("fit")) ** 2)).alias("rmse")).collect()
-    }
+def _by_key(report):
+    return {r.k: r for r in report.collect()}
 
 
-def test_fit_beats_mean_and_scores_like_fit(spark):
+def test_fit_beats_mean_and_reports_the_error_of_its_scores(spark):
     rows = _step_rows(spark)
-    params = dataclasses.replace(boosting.SHALLOW, rounds=30)
-    model, fitted = boosting.fit(rows, ["k"], params)
-    base = {r.k: r.sd for r in rows.groupBy("k").agg(F.stddev_pop("y").alias("sd")).collect()}
-    for k, e in _rmse(fitted).items():
-        assert e < 0.5 * base[k]
-    scored = boosting.score(rows, model, ["k"]).join(fitted.select("k", "rid", "fit"), ["k", "rid"])
-    for r in scored.collect():
-        assert r.prediction == pytest.approx(r.fit, rel=1e-9, abs=1e-9)
+    model, report = boosting.fit(rows, ["k"], dataclasses.replace(boosting.SHALLOW, rounds=30))
+    scored = _by_key(boosting.rmse(boosting.score(rows, model, ["k"]), ["k"]))
+    base = _by_key(rows.groupBy("k").agg(F.stddev_pop("y").alias("sd")))
+    for k, r in _by_key(report).items():
+        assert r.n_train == 300
+        assert r.baseline_rmse == pytest.approx(base[k].sd, rel=1e-12)
+        assert r.rmse < 0.5 * r.baseline_rmse
+        assert r.rmse == pytest.approx(scored[k].rmse, rel=1e-9)
 
 
 def test_subsampled_fit_is_repeatable(spark):
-    rows = _step_rows(spark)
     params = dataclasses.replace(boosting.SUBSAMPLED, rounds=15, depth=3)
-    _, first = boosting.fit(rows, ["k"], params)
-    _, second = boosting.fit(rows, ["k"], params)
-    assert _rmse(first) == _rmse(second)
+    fits = [boosting.fit(_step_rows(spark).repartition(n), ["k"], params)[1] for n in (1, 7)]
+    assert _by_key(fits[0]) == _by_key(fits[1])
 
 
-def test_level_wise_path_fits_like_in_task_path(spark):
-    rows = _step_rows(spark)
-    small = dataclasses.replace(boosting.SHALLOW, rounds=3)
-    spread = dataclasses.replace(small, max_group_rows=0)
-    m1, f1 = boosting.fit(rows, ["k"], small)
-    m2, f2 = boosting.fit(rows, ["k"], spread)
-    a, b = _rmse(f1), _rmse(f2)
-    for k in a:
-        assert a[k] == pytest.approx(b[k], rel=1e-6)
-    s1 = {(r.k, r.rid): r.prediction for r in boosting.score(rows, m1, ["k"]).collect()}
-    s2 = {(r.k, r.rid): r.prediction for r in boosting.score(rows, m2, ["k"]).collect()}
-    for key, v in s1.items():
-        assert s2[key] == pytest.approx(v, rel=1e-6)
+def _boost_rows(x, y, edges, p):
+    """Plain boosting over single rows, one node at a time: the result that cells must equal."""
+    fit = np.zeros(len(y))
+    for _ in range(p.rounds):
+        rest, step = y - fit, np.zeros(len(y))
+
+        def grow(rows, depth):
+            best = (0.0, None)
+            if depth < p.depth:
+                for f, cuts in enumerate(edges):
+                    for cut in cuts:
+                        left = x[rows, f] <= cut
+                        if 0 < left.sum() < len(rows):
+                            sums = rest[rows][left].sum(), rest[rows][~left].sum()
+                            gain = sums[0] ** 2 / left.sum() + sums[1] ** 2 / (~left).sum() - sum(sums) ** 2 / len(rows)
+                            if gain > best[0] + 1e-12:
+                                best = (gain, left)
+            if best[1] is None:
+                step[rows] = p.learning_rate * rest[rows].mean()
+            else:
+                grow(rows[best[1]], depth + 1), grow(rows[~best[1]], depth + 1)
+
+        grow(np.arange(len(y)), 0)
+        fit += step
+    return fit
+
+
+def test_trees_over_cells_equal_trees_over_rows(spark):
+    rows = _step_rows(spark).where("k = 'a'")
+    params = dataclasses.replace(boosting.SHALLOW, rounds=4, bins=8)
+    model, _ = boosting.fit(rows, ["k"], params)
+    stats = boosting.label_stats(rows, ["k"], params, 4).first()
+    data = sorted(boosting.score(rows, model, ["k"]).collect(), key=lambda r: r.rid)
+    labels = (np.array([r.y for r in data]) - stats["mean"]) / stats["scale"]
+    want = _boost_rows(np.array([r.x for r in data]), labels, stats["edges"], params) * stats["scale"] + stats["mean"]
+    assert [r.prediction for r in data] == pytest.approx(list(want), rel=1e-9)
+
+
+def test_a_long_series_fits_and_a_constant_one_has_no_error(spark):
+    # Made-up series: 300,000 rows following a step, and three equal labels.
+    i = F.col("id").cast("double")
+    long = spark.range(300_000).select(
+        F.lit("long").alias("k"), F.col("id").alias("rid"), F.array(i, i % 7, i % 11, F.lit(1.0)).alias("x"),
+        F.when(i > 150_000, 9.0).otherwise(1.0).alias("y"),
+    )
+    flat = spark.range(3).select(F.lit("flat").alias("k"), F.col("id").alias("rid"), F.array(*[F.col("id").cast("double")] * 4).alias("x"), F.lit(0.1).alias("y"))
+    report = _by_key(boosting.fit(long.unionByName(flat), ["k"], boosting.SUBSAMPLED)[1])
+    assert report["long"].n_train == 300_000 and report["long"].rmse < 0.2 * report["long"].baseline_rmse
+    assert report["flat"].rmse == report["flat"].baseline_rmse == 0

@@ -1,26 +1,22 @@
 """Gradient-boosted regression trees for many series at once, on DataFrames.
 
-Every series gets its own ensemble (squared error, shrinkage, fixed depth),
-and all ensembles grow together: each tree level is one grouped aggregation of
-residual histograms over (series, node, feature, bin), so a series of any
-size is spread over many tasks and combined map-side, the way distributed
-tree learners split work. Per tree:
-
-1. residuals ``r = y - F`` of the rows sampled for this tree;
-2. per level: histogram of r by (series, node, feature, bin); cumulative sums
-   over bins give every candidate split's gain ``GL^2/NL + GR^2/NR - G^2/N``;
-   the best split per (series, node) is joined back to the rows, which move
-   to a child node (a node with no useful split sends every row left);
-3. leaves hold ``rate * mean residual``; ``F`` grows by the leaf value.
-
-Features are cut into at most ``bins`` quantile bins per series and feature
-(``percentile_approx``); a split "feature <= threshold" uses a bin edge, so
-scoring needs raw values only. Labels are centred and scaled per series and
-residual sums run in decimal, which makes the result independent of
-partitioning and reruns identical under a fixed seed.
+Every series gets its own ensemble (squared error, shrinkage, fixed depth).
+Inputs are cut into at most ``bins`` quantile bins per series, and a tree can
+only tell rows apart by their bins. So Spark first groups the rows of a series
+into cells, one per combination of bins, with their number and label sums; a
+series of any length is combined map-side. The trees are then grown over the
+cells, one series per task, and equal those grown over the rows.
+
+Per tree, the residuals of the sampled cells are summed by node and bin, and
+running sums over the bins give the gain ``GL^2/NL + GR^2/NR - G^2/N`` of every
+split. Leaves hold ``rate * mean residual``. For row sampling, cells are also
+split into ``ROW_GROUPS`` hash groups of rows, of which each tree sees a share.
+
+Labels are centred and scaled per series and summed as decimals, so results do
+not depend on partitioning and reruns are identical under a fixed seed.
 
 The fitted model is a table with one row per (series, tree): heap-ordered
-arrays of split features, thresholds and leaf values. ``score`` evaluates it
+arrays of split inputs, thresholds and leaf values. ``score`` evaluates it
 with Spark higher-order functions, inside the JVM.
 """
 
@@ -30,23 +26,20 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DecimalType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import StructType
 
 from tickwise.session import checkpoint_root
 
-RESIDUAL_SUM_TYPE = DecimalType(38, 18)
-EXACT_LABEL_TYPE = DecimalType(27, 9)
+# Labels lie between -1 and 1 once scaled; their sums stay exact.
+SCALED_LABEL_TYPE = "decimal(20,18)"
+EXACT_LABEL_TYPE = "decimal(27,9)"
+# Hash groups of rows that a tree's row sample is drawn from.
+ROW_GROUPS = 20
 
 
 @dataclass(frozen=True)
@@ -60,9 +53,6 @@ class BoostParams:
     feature_fraction: float = 1.0
     bins: int = 64
     seed: int = 42
-    # Series with at most this many training rows are fitted inside one task;
-    # longer ones level by level across the cluster.
-    max_group_rows: int = 200_000
 
 
 # The deployed job's preset: shallow trees, every row and input.
@@ -71,82 +61,41 @@ SHALLOW = BoostParams(rounds=100, depth=2, learning_rate=0.1)
 SUBSAMPLED = BoostParams(rounds=100, depth=6, learning_rate=0.1, row_fraction=0.8, feature_fraction=0.8)
 
 
-def _features_kept(n_features: int, fraction: float) -> int:
-    return max(1, min(n_features, round(n_features * fraction)))
-
-
-def _bin_of(x: Column, edges: Column) -> Column:
-    """Number of edges strictly below x: "x <= edges[k]" holds exactly for bins <= k."""
-    return F.size(F.filter(edges, lambda e: e < x))
-
-
-def row_samples(by: Sequence[str], p: BoostParams) -> Column:
-    """Per row, whether it is in each tree's sample (``row_fraction``).
-
-    Flags come from ``xxhash64`` of the seed, tree, series and row id, so
-    reruns and both training paths see the same samples.
-    """
-    keys = [F.col(b) for b in by]
-    trees = F.sequence(F.lit(0), F.lit(p.rounds - 1))
-    cut = int(round(p.row_fraction * 1_000_000))
-    return F.transform(
-        trees,
-        lambda t: F.pmod(F.xxhash64(F.lit(p.seed), t, *keys, F.col("rid")), F.lit(1_000_000)) < F.lit(cut),
+def _bin_of(x: Column, edges: Column, bins: int) -> Column:
+    """Number of edges strictly below x, by binary search: "x <= edges[k]" holds exactly for bins <= k."""
+    steps = [1 << i for i in reversed(range((bins - 1).bit_length()))]
+    infinite = F.array_repeat(F.lit(float("inf")), F.lit(2 * steps[0] - 1) - F.size(edges))
+    padded = F.concat(edges, infinite)
+    found = F.aggregate(
+        F.array(*[F.lit(s) for s in steps]), F.lit(0),
+        lambda at, step: at + F.when(F.element_at(padded, at + step) < x, step).otherwise(0),
     )
-
-
-def input_masks(by: Sequence[str], p: BoostParams, n_features: int) -> Column:
-    """Per series, for each tree, which inputs it may split on: the
-    ``round(n_features * feature_fraction)`` inputs with the smallest hashes."""
-    keys = [F.col(b) for b in by]
-    trees = F.sequence(F.lit(0), F.lit(p.rounds - 1))
-    k = _features_kept(n_features, p.feature_fraction)
-    feats = F.sequence(F.lit(0), F.lit(n_features - 1))
-
-    def h(t, g):
-        return F.xxhash64(F.lit(p.seed + 7919), t, *keys, g)
-
-    return F.transform(
-        trees,
-        lambda t: F.transform(feats, lambda g: F.size(F.filter(feats, lambda o: h(t, o) < h(t, g))) < F.lit(k)),
+    return F.least(found, F.size(edges))
+
+
+def label_stats(rows: DataFrame, by: Sequence[str], p: BoostParams, n_features: int) -> DataFrame:
+    """Per series: row count, label centre and scale, and the bin edges of each input."""
+    quantiles = [j / p.bins for j in range(1, p.bins)]
+    edges = [F.array_distinct(F.array_sort(F.percentile_approx(F.col("x")[i], quantiles, 10_000))) for i in range(n_features)]
+    span = F.max("y") - F.min("y")
+    return rows.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_train"),
+        # A constant series is centred on its very label, so that its errors are exactly zero.
+        F.when(span > 0, F.avg(F.col("y").cast(EXACT_LABEL_TYPE)).cast("double")).otherwise(F.min("y")).alias("mean"),
+        F.when(span > 0, span).otherwise(F.lit(1.0)).alias("scale"),
+        F.array(*edges).alias("edges"),
     )
 
 
-def _best_splits(hist: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Best split per (series, node) from a residual histogram (by, node, f, bin, g, n)."""
-    cum = Window.partitionBy(*by, "node", "f").orderBy("bin").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    whole = Window.partitionBy(*by, "node", "f")
-    scored = hist.select(
-        *by, "node", "f", "bin",
-        F.sum("g").over(cum).alias("gl"), F.sum("n").over(cum).alias("nl"),
-        F.sum("g").over(whole).alias("gt"), F.sum("n").over(whole).alias("nt"),
-    ).withColumn("gr", F.col("gt") - F.col("gl")).withColumn("nr", F.col("nt") - F.col("nl"))
-    gl, gr, gt = (F.col(c).cast("double") for c in ("gl", "gr", "gt"))
-    nl, nr, nt = (F.col(c).cast("double") for c in ("nl", "nr", "nt"))
-    gain = F.when(
-        (F.col("nl") > 0) & (F.col("nr") > 0), gl * gl / nl + gr * gr / nr - gt * gt / nt
-    )
-    cand = scored.withColumn("gain", gain)
-    best = cand.groupBy(*by, "node").agg(
-        F.max_by(
-            F.struct("f", "bin", "gl", "nl", "gr", "nr", "gain"),
-            F.struct(F.coalesce("gain", F.lit(float("-inf"))), -F.col("f"), -F.col("bin")),
-        ).alias("b"),
-        F.first("gt").alias("gt"),
-        F.first("nt").alias("nt"),
-    )
-    split = F.col("b.gain") > F.lit(0.0)
-    return best.select(
-        *by,
-        "node",
-        F.when(split, F.col("b.f")).otherwise(F.lit(-1)).alias("split_f"),
-        F.when(split, F.col("b.bin")).otherwise(F.lit(-1)).alias("split_bin"),
-        F.when(split, F.col("b.gl")).otherwise(F.col("gt")).alias("g_left"),
-        F.when(split, F.col("b.nl")).otherwise(F.col("nt")).alias("n_left"),
-        F.when(split, F.col("b.gr")).otherwise(F.lit(0).cast(RESIDUAL_SUM_TYPE)).alias("g_right"),
-        F.when(split, F.col("b.nr")).otherwise(F.lit(0)).alias("n_right"),
+def cells(rows: DataFrame, stats: DataFrame, by: Sequence[str], p: BoostParams, n_features: int) -> DataFrame:
+    """Rows grouped by series, input bins and sample group: ``n`` rows, sums of scaled labels and their squares."""
+    binned = [_bin_of(F.col("x")[i], F.col("edges")[i], p.bins).alias(f"b{i}") for i in range(n_features)]
+    group = F.pmod(F.xxhash64(F.lit(p.seed), *by, "rid"), F.lit(ROW_GROUPS)) if p.row_fraction < 1 else F.lit(0)
+    label = ((F.col("y") - F.col("mean")) / F.col("scale")).cast(SCALED_LABEL_TYPE)
+    placed = rows.join(stats, list(by)).select(*by, *binned, group.cast("int").alias("part"), label.alias("t"))
+    return placed.groupBy(*by, *[f"b{i}" for i in range(n_features)], "part").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("t").cast("double").alias("total"),
+        F.sum((F.col("t") * F.col("t")).cast(SCALED_LABEL_TYPE)).cast("double").alias("squares"),
     )
 
 
@@ -161,306 +110,95 @@ def fit(
 
     ``rows``: series key columns, ``rid`` (a row id unique within its series,
     stable across reruns), ``x`` (array of ``n_features`` doubles) and ``y``
-    (label). Returns ``(model, fitted)``: the model table (written under
-    ``out_dir``, by default a new folder under the session's checkpoint
-    directory) and the training rows with their fitted value ``fit``.
-
-    Series with at most ``max_group_rows`` rows are fitted in one
-    ``applyInPandas`` task each; longer series grow level by level with
-    grouped histogram aggregations, so no task holds them whole. Both paths
-    share bins, samples and the split rule.
+    (label). Returns ``(model, report)``: the model table and, per series,
+    ``n_train``, ``rmse`` over its training rows and ``baseline_rmse``, that of
+    predicting the mean label. Both are kept under ``out_dir``, by default a
+    new folder under the session's checkpoint directory.
     """
     by = list(by)
     spark: SparkSession = rows.sparkSession
-    root = checkpoint_root(spark)
-    out_dir = out_dir or f"{root}/gbt-{uuid.uuid4().hex[:12]}"
-    p = params
-    # Training rows feed the statistics pass and the fit; keep them for both.
+    out_dir = out_dir or f"{checkpoint_root(spark)}/gbt-{uuid.uuid4().hex[:12]}"
+    # Training rows feed the statistics and the cells; keep them for both.
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-
-    stats = rows.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.avg(F.col("y").cast(EXACT_LABEL_TYPE)).cast("double").alias("_mean"),
-        (F.max("y") - F.min("y")).alias("_range"),
-        *[
-            F.array_distinct(
-                F.array_sort(F.percentile_approx(F.col("x")[i], [j / p.bins for j in range(1, p.bins)], 10_000))
-            ).alias(f"_e{i}")
-            for i in range(n_features)
-        ],
-    ).withColumn("_scale", F.when(F.col("_range") > 0, F.col("_range")).otherwise(F.lit(1.0)))
-    stats = stats.checkpoint(eager=True)
-    edge_cols = [f"_e{i}" for i in range(n_features)]
-    sampled = [row_samples(by, p).alias("_rows")] if p.row_fraction < 1.0 else []
-    prepared = rows.join(stats.select(*by, "_n", "_mean", "_scale"), by).select(
-        *by, "rid", "x", "y", "_n", "_mean", "_scale",
-        ((F.col("y") - F.col("_mean")) / F.col("_scale")).alias("_t"),
-        *sampled,
-    )
-    per_series = stats.select(*by, *edge_cols, input_masks(by, p, n_features).alias("_inputs"))
-    small = prepared.where(F.col("_n") <= F.lit(p.max_group_rows))
-    in_group = _fit_in_groups(small, per_series, by, p, n_features).checkpoint(eager=True)
-    nodes = in_group.where(F.col("kind") == "node").select(*by, "tree", "node", "feature", "threshold", "value")
-    fitted = in_group.where(F.col("kind") == "fit").select(*by, "rid", "y", "fit")
-
-    if stats.where(F.col("_n") > F.lit(p.max_group_rows)).take(1):
-        big = prepared.where(F.col("_n") > F.lit(p.max_group_rows)).join(per_series, by)
-        big = big.withColumn(
-            "_b", F.array(*[_bin_of(F.col("x")[i], F.col(f"_e{i}")) for i in range(n_features)])
+    # Read back from files, the table's size is known and joins broadcast it only when it is small.
+    label_stats(rows, by, params, n_features).write.mode("overwrite").parquet(f"{out_dir}/series")
+    stats = spark.read.parquet(f"{out_dir}/series")
+    grouped = cells(rows, stats, by, params, n_features)
+    keys = StructType([f for f in rows.schema.fields if f.name in by])
+    trees = StructType.fromDDL("tree int, feature array<int>, bin array<int>, value array<double>, error double, spread double")
+
+    def per_series(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values([*(f"b{i}" for i in range(n_features)), "part"])
+        grown = grow_trees(
+            part[[f"b{i}" for i in range(n_features)]].to_numpy(), part["part"].to_numpy(),
+            *(part[c].to_numpy(np.float64) for c in ("n", "total", "squares")), params,
         )
-        if p.row_fraction >= 1.0:
-            big = big.withColumn("_rows", row_samples(by, p))
-        big_nodes, big_fit = _fit_distributed(big, stats, by, p)
-        nodes = nodes.unionByName(big_nodes)
-        fitted = fitted.unionByName(big_fit)
-
-    nodes.write.mode("overwrite").parquet(f"{out_dir}/trees")
-    model = _assemble_model(spark.read.parquet(f"{out_dir}/trees"), stats, by, p.depth)
-    model.write.mode("overwrite").parquet(f"{out_dir}/model")
+        for b in reversed(by):
+            grown.insert(0, b, part[b].iloc[0])
+        return grown
+
+    grouped.groupBy(*by).applyInPandas(per_series, StructType(keys.fields + trees.fields)).write.mode("overwrite").parquet(f"{out_dir}/trees")
     rows.unpersist()
-    return spark.read.parquet(f"{out_dir}/model"), fitted
+    fitted = spark.read.parquet(f"{out_dir}/trees").join(stats, by)
+    threshold = F.transform(
+        F.arrays_zip("feature", "bin"),
+        lambda s: F.when(s["feature"] >= 0, F.col("edges")[s["feature"]][s["bin"]]),
+    )
+    fitted.select(
+        *by, "tree", "feature", threshold.alias("threshold"), "value", "mean", "scale", F.lit(params.depth).alias("depth")
+    ).write.mode("overwrite").parquet(f"{out_dir}/model")
+    rmse, baseline = ((F.sqrt(F.col(c) / F.col("n_train")) * F.col("scale")) for c in ("error", "spread"))
+    report = fitted.where(F.col("tree") == params.rounds - 1).select(*by, "n_train", rmse.alias("rmse"), baseline.alias("baseline_rmse"))
+    return spark.read.parquet(f"{out_dir}/model"), report
 
 
-def _grow_series(rows, edges: list, inputs, p: BoostParams, n_features: int):
-    """Fit one series' ensemble with numpy histograms (the in-task path).
+def grow_trees(bins: np.ndarray, part: np.ndarray, n: np.ndarray, total: np.ndarray, squares: np.ndarray, p: BoostParams) -> pd.DataFrame:
+    """One series' ensemble over its cells, a row per tree with heap-ordered arrays.
 
-    ``rows`` is the series' training frame sorted by ``rid``. Returns (node
-    records, fitted values in scaled units). Same rule as the distributed
-    path: best gain per node, ties to the lower input then the lower bin,
-    no split unless the gain is positive, leaves hold ``rate * mean residual``.
+    The best gain wins a node, ties go to the lower input, then the lower bin; a
+    node without a useful split sends everything left. ``error`` is the sum of
+    squared errors over all rows after the tree, ``spread`` that around the mean label.
     """
-    import numpy as np
-
-    x = np.stack(rows["x"].to_numpy()).astype(np.float64)
-    # Bin = number of edges strictly below the value, as in the level-wise path.
-    bins = np.stack(
-        [np.searchsorted(np.asarray(edges[f], dtype=np.float64), x[:, f], side="left") for f in range(n_features)],
-        axis=1,
-    ).astype(np.int64)
-    target = rows["_t"].to_numpy(dtype=np.float64)
-    n = len(target)
-    if "_rows" in rows.columns:
-        sampled = np.stack(rows["_rows"].to_numpy()).astype(bool)
-    else:
-        sampled = np.ones((n, p.rounds), dtype=bool)
-    inputs = np.stack([np.asarray(m, dtype=bool) for m in inputs])
-    width_bins = max(len(e) for e in edges) + 1
-    fitted = np.zeros(n)
-    everyone = np.arange(n)
-    records = []
+    n_features, width_bins = bins.shape[1], int(bins.max()) + 1
+    kept_inputs = max(1, round(n_features * p.feature_fraction))
+    kept_groups = round(ROW_GROUPS * p.row_fraction)
+    fitted = np.zeros(len(n))
+    spread = max(0.0, squares.sum() - total.sum() ** 2 / n.sum())
+    out = []
     for tree in range(p.rounds):
-        resid = target - fitted
-        take = sampled[:, tree]
-        node = np.zeros(n, dtype=np.int64)
+        draw = np.random.default_rng([p.seed, tree])
+        inputs = np.sort(draw.permutation(n_features)[:kept_inputs])
+        seen = np.isin(part, draw.permutation(ROW_GROUPS)[:kept_groups]) if p.row_fraction < 1 else np.ones(len(n), bool)
+        rest, weight = np.where(seen, total - n * fitted, 0), np.where(seen, n, 0)
+        feature, split_bin = np.full(2**p.depth - 1, -1), np.full(2**p.depth - 1, -1)
+        node = np.zeros(len(n), np.int64)
         for depth in range(p.depth):
-            first, width = 2**depth - 1, 2**depth
-            local = node - first
-            g_tot = np.bincount(local[take], weights=resid[take], minlength=width)
-            n_tot = np.bincount(local[take], minlength=width)
-            best_gain = np.full(width, -np.inf)
-            best_f = np.full(width, -1)
-            best_bin = np.full(width, -1)
-            for f in range(n_features):
-                if not inputs[tree, f]:
-                    continue
-                idx = local[take] * width_bins + bins[take, f]
-                hg = np.bincount(idx, weights=resid[take], minlength=width * width_bins).reshape(width, width_bins)
-                hn = np.bincount(idx, minlength=width * width_bins).reshape(width, width_bins)
-                gl, nl = np.cumsum(hg, axis=1), np.cumsum(hn, axis=1)
-                gr, nr = g_tot[:, None] - gl, n_tot[:, None] - nl
-                ok = (nl > 0) & (nr > 0)
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    gain = np.where(
-                        ok,
-                        gl * gl / np.maximum(nl, 1) + gr * gr / np.maximum(nr, 1)
-                        - (g_tot * g_tot / np.maximum(n_tot, 1))[:, None],
-                        -np.inf,
-                    )
-                at = np.argmax(gain, axis=1)
-                g = gain[np.arange(width), at]
-                better = g > best_gain
-                best_gain = np.where(better, g, best_gain)
-                best_f = np.where(better, f, best_f)
-                best_bin = np.where(better, at, best_bin)
-            split = best_gain > 0
-            split_f = np.where(split, best_f, -1)
-            split_bin = np.where(split, best_bin, -1)
-            for j in np.nonzero(n_tot > 0)[0]:
-                f = int(split_f[j])
-                thr = float(edges[f][split_bin[j]]) if f >= 0 else None
-                records.append((tree, first + int(j), f, thr, None))
-            f_row = split_f[local]
-            right = (f_row >= 0) & (bins[everyone, np.maximum(f_row, 0)] > split_bin[local])
-            node = node * 2 + 1 + right.astype(np.int64)
-        first_leaf, n_leaf = 2**p.depth - 1, 2**p.depth
-        leaf = node - first_leaf
-        g_leaf = np.bincount(leaf[take], weights=resid[take], minlength=n_leaf)
-        n_leaf_rows = np.bincount(leaf[take], minlength=n_leaf)
-        value = np.where(n_leaf_rows > 0, p.learning_rate * g_leaf / np.maximum(n_leaf_rows, 1), 0.0)
-        for j in np.nonzero(n_leaf_rows > 0)[0]:
-            records.append((tree, first_leaf + int(j), -1, None, float(value[j])))
-        fitted = fitted + value[leaf]
-    return records, fitted
-
-
-def _fit_in_groups(rows: DataFrame, edges: DataFrame, by: Sequence[str], p: BoostParams, n_features: int) -> DataFrame:
-    """Fit every bounded series in one task each; node records and fitted values
-    come back in one frame, told apart by ``kind``."""
-    import pandas as pd
-
-    by = list(by)
-    key_fields = [f for f in rows.schema.fields if f.name in by]
-    schema = StructType(
-        key_fields
-        + [
-            StructField("kind", StringType()),
-            StructField("tree", IntegerType()),
-            StructField("node", IntegerType()),
-            StructField("feature", IntegerType()),
-            StructField("threshold", DoubleType()),
-            StructField("value", DoubleType()),
-            StructField("rid", LongType()),
-            StructField("y", DoubleType()),
-            StructField("fit", DoubleType()),
-        ]
-    )
-    names = schema.fieldNames()
-
-    def per_series(part: pd.DataFrame, edge: pd.DataFrame) -> pd.DataFrame:
-        if part.empty or edge.empty:
-            return pd.DataFrame([], columns=names)
-        part = part.sort_values("rid", kind="stable")
-        key = [part[b].iloc[0] for b in by]
-        e = [list(edge[f"_e{i}"].iloc[0]) for i in range(n_features)]
-        records, fitted = _grow_series(part, e, list(edge["_inputs"].iloc[0]), p, n_features)
-        nodes = pd.DataFrame(
-            [(*key, "node", t, nd, f, th, v, None, None, None) for t, nd, f, th, v in records], columns=names
-        )
-        fits = pd.DataFrame({"kind": "fit", "rid": part["rid"].to_numpy(), "y": part["y"].to_numpy()})
-        fits["fit"] = part["_mean"].to_numpy() + fitted * part["_scale"].to_numpy()
-        for b, v in zip(by, key):
-            fits[b] = v
-        return pd.concat([nodes, fits.reindex(columns=names)], ignore_index=True)
-
-    cols = [*by, "rid", "x", "y", "_mean", "_scale", "_t"] + (["_rows"] if p.row_fraction < 1.0 else [])
-    # Fresh column identities for the edge side: both sides descend from one table.
-    edges = edges.select(*[F.col(c).alias(c) for c in edges.columns])
-    return rows.select(*cols).groupBy(*by).cogroup(edges.groupBy(*by)).applyInPandas(per_series, schema)
-
-
-def _fit_distributed(state: DataFrame, stats: DataFrame, by: Sequence[str], p: BoostParams):
-    """Level-wise fit of long series: one histogram aggregation per tree level."""
-    edges = stats.select(*by, *[c for c in stats.columns if c.startswith("_e")])
-    state = state.select(*by, "rid", "y", "_mean", "_scale", "_t", "_b", "_rows", "_inputs", F.lit(0.0).alias("_f"))
-    state = state.checkpoint(eager=True)
-    tree_tables = []
-    for tree in range(p.rounds):
-        split_tables = []
-        for _ in range(p.depth):
-            level = _route(state, split_tables, by)
-            resid = (F.col("_t") - F.col("_f")).cast(RESIDUAL_SUM_TYPE)
-            hist = (
-                level.where(F.element_at("_rows", tree + 1))
-                .select(
-                    *by, "node", resid.alias("g"), F.element_at("_inputs", tree + 1).alias("_ok"),
-                    F.posexplode("_b").alias("f", "bin"),
+            width = 2**depth
+            gains = np.full((width, len(inputs), width_bins), -np.inf)
+            for i, f in enumerate(inputs):
+                at = node * width_bins + bins[:, f]
+                left, n_left = (
+                    np.cumsum(np.bincount(at, w, width * width_bins).reshape(width, width_bins), axis=1) for w in (rest, weight)
                 )
-                .where(F.element_at("_ok", F.col("f") + 1))
-                .groupBy(*by, "node", "f", "bin")
-                .agg(F.sum("g").alias("g"), F.count(F.lit(1)).alias("n"))
-            )
-            # Split tables are small; checkpointing them keeps every level's
-            # plan a straight chain of joins instead of re-deriving earlier levels.
-            split_tables.append(_best_splits(hist, by).checkpoint(eager=True))
-        leaves = _leaves(split_tables[-1], by, p.learning_rate)
-        level = _route(state, split_tables, by)
-        state = level.join(leaves, [*by, "node"], "left").select(
-            *[c for c in state.columns if c != "_f"],
-            (F.col("_f") + F.coalesce("value", F.lit(0.0))).alias("_f"),
-        ).checkpoint(eager=True)
-        tree_tables.append(_tree_nodes(split_tables, leaves, edges, by, tree))
-    nodes = tree_tables[0]
-    for t in tree_tables[1:]:
-        nodes = nodes.unionByName(t)
-    fitted = state.select(*by, "rid", "y", (F.col("_mean") + F.col("_f") * F.col("_scale")).alias("fit"))
-    return nodes, fitted
-
-
-def _route(state: DataFrame, split_tables: list[DataFrame], by: Sequence[str]) -> DataFrame:
-    """Rows with ``node``: the node each row reaches through the splits made so far."""
-    level = state.withColumn("node", F.lit(0))
-    for splits in split_tables:
-        go_right = (F.col("split_f") >= 0) & (
-            F.element_at(F.col("_b"), F.col("split_f") + 1) > F.col("split_bin")
-        )
-        level = level.join(
-            splits.select(*by, "node", "split_f", "split_bin"), [*by, "node"], "left"
-        ).select(
-            *state.columns,
-            (F.col("node") * 2 + 1 + F.when(go_right, 1).otherwise(0)).alias("node"),
-        )
-    return level
-
-
-def _leaves(last: DataFrame, by: Sequence[str], rate: float) -> DataFrame:
-    """Leaf values (rate x mean residual) of the children of the deepest level."""
-    both = F.array(
-        F.struct((F.col("node") * 2 + 1).alias("node"), F.col("g_left").alias("g"), F.col("n_left").alias("n")),
-        F.struct((F.col("node") * 2 + 2).alias("node"), F.col("g_right").alias("g"), F.col("n_right").alias("n")),
-    )
-    return last.select(*by, F.inline(both)).select(
-        *by,
-        "node",
-        F.when(
-            F.col("n") > 0, F.lit(rate) * F.col("g").cast("double") / F.col("n").cast("double")
-        ).otherwise(F.lit(0.0)).alias("value"),
-    )
-
-
-def _tree_nodes(split_tables, leaves, edges, by, tree) -> DataFrame:
-    """One tree's nodes: (series, tree, node, feature, threshold, value)."""
-    edge_cols = F.array(*[F.col(c) for c in edges.columns if c.startswith("_e")])
-    parts = [
-        s.join(edges, by).select(
-            *by,
-            "node",
-            F.col("split_f").alias("feature"),
-            F.when(
-                F.col("split_f") >= 0,
-                F.element_at(F.element_at(edge_cols, F.col("split_f") + 1), F.col("split_bin") + 1),
-            ).alias("threshold"),
-            F.lit(None).cast("double").alias("value"),
-        )
-        for s in split_tables
-    ]
-    parts.append(
-        leaves.select(*by, "node", F.lit(-1).alias("feature"), F.lit(None).cast("double").alias("threshold"), "value")
-    )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.withColumn("tree", F.lit(tree))
-
-
-def _assemble_model(nodes: DataFrame, stats: DataFrame, by: Sequence[str], depth: int) -> DataFrame:
-    """One row per (series, tree) with heap-ordered arrays, plus the series' centring."""
-    n_internal = 2**depth - 1
-    n_leaves = 2**depth
-    per_tree = nodes.groupBy(*by, "tree").agg(
-        F.map_from_entries(F.collect_list(F.struct("node", F.struct("feature", "threshold", "value")))).alias("m")
-    )
-    internal_ids = F.sequence(F.lit(0), F.lit(n_internal - 1))
-    leaf_ids = F.sequence(F.lit(n_internal), F.lit(n_internal + n_leaves - 1))
-    return per_tree.join(stats.select(*by, "_mean", "_scale"), by).select(
-        *by,
-        "tree",
-        F.transform(internal_ids, lambda i: F.coalesce(F.element_at("m", i)["feature"], F.lit(-1))).alias("feature"),
-        F.transform(internal_ids, lambda i: F.element_at("m", i)["threshold"]).alias("threshold"),
-        F.transform(leaf_ids, lambda i: F.coalesce(F.element_at("m", i)["value"], F.lit(0.0))).alias("value"),
-        F.col("_mean").alias("mean"),
-        F.col("_scale").alias("scale"),
-        F.lit(depth).alias("depth"),
-    )
+                whole, n_whole = left[:, -1:], n_left[:, -1:]
+                right, n_right = whole - left, n_whole - n_left
+                halves = (n_left > 0) & (n_right > 0)
+                gain = left**2 / np.maximum(n_left, 1) + right**2 / np.maximum(n_right, 1) - whole**2 / np.maximum(n_whole, 1)
+                gains[:, i] = np.where(halves, gain, -np.inf)
+            flat = gains.reshape(width, -1)
+            best = flat.argmax(axis=1)
+            splits = flat[np.arange(width), best] > 0
+            chosen = slice(width - 1, 2 * width - 1)
+            feature[chosen] = np.where(splits, inputs[best // width_bins], -1)
+            split_bin[chosen] = np.where(splits, best % width_bins, -1)
+            f_cell = feature[chosen][node]
+            node = 2 * node + ((f_cell >= 0) & (bins[np.arange(len(n)), f_cell] > split_bin[chosen][node]))
+        sums, sizes = (np.bincount(node, w, 2**p.depth) for w in (rest, weight))
+        value = p.learning_rate * sums / np.maximum(sizes, 1)
+        fitted = fitted + value[node]
+        error = max(0.0, float(np.sum(squares - 2 * fitted * total + n * fitted**2)))
+        out.append((tree, feature, split_bin, value, error, spread))
+    return pd.DataFrame(out, columns=["tree", "feature", "bin", "value", "error", "spread"])
 
 
 def packed_model(model: DataFrame, by: Sequence[str]) -> DataFrame:
