@@ -186,3 +186,25 @@ def test_a_conflict_removes_the_only_minute_of_a_day(spark, odd, tmp_path):
     assert jobs.stream_history_upsert(spark, base, out).count() == 1
     one.withColumn("high_price", F.col("high_price") + 1).coalesce(1).write.parquet(f"{base}/candles-2.parquet")
     assert jobs.stream_history_upsert(spark, base, out).count() == 0
+
+
+def test_live_forecast_errors_match_batch_however_late_candles_are(spark, landing, odd):
+    import glob
+    import shutil
+
+    base, out = tempfile.mkdtemp(prefix="run-src-"), tempfile.mkdtemp(prefix="run-live-")
+    # All forecasts come first; candles of any minute follow over three runs.
+    shutil.copy(f"{odd}/topic_messages.parquet", f"{base}/topic_messages.parquet")
+    for i in (2, 0, 1):
+        src = glob.glob(f"{landing}/tmp-candles-{i}/*.parquet")[0]
+        shutil.copy(src, f"{base}/candles.parquet" if i == 2 else f"{base}/candles-{i}.parquet")
+        got = jobs.stream_forecast_vs_actual(spark, base, out)
+    want = topic.forecast_vs_actual(spark, odd)
+    assert want.count() > 0
+    _approx_equal(_rows(got.select(*want.columns)), _rows(want))
+    live = {(r.venue, r.symbol): r for r in jobs.stream_forecast_accuracy(spark, base, out).collect()}
+    batch = {(r.venue, r.symbol): r for r in topic.forecast_accuracy(spark, odd).collect()}
+    assert set(live) == set(batch)
+    for key, r in batch.items():
+        assert live[key].matched == r.matched
+        assert (live[key].rmse, live[key].mae, live[key].bias) == pytest.approx((r.rmse, r.mae, r.bias), rel=1e-9, abs=1e-9)

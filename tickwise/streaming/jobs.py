@@ -339,61 +339,98 @@ def stream_latest_row(spark: SparkSession, base_dir: str, out_dir: str | None =
     return _read_series_table(spark, out, "latest", example)
 
 
-def _merge_days(spark: SparkSession, fresh: DataFrame, minutes: DataFrame, path: str, schema) -> None:
-    """Replace the touched minutes' rows in a (venue, symbol, day)-partitioned table.
+def _day_of(time: str = "time"):
+    return (F.floor(F.col(time) / F.lit(DAY)) * F.lit(DAY)).cast("long").alias("day")
+
+
+def _days_in(df: DataFrame) -> list[int]:
+    """The calendar days among the rows' ``day``; as literals they let scans skip all others."""
+    return [r.day for r in df.where("day is not null").select("day").distinct().collect()]
+
+
+def _read_days(spark: SparkSession, path: str, schema, days: list[int]) -> DataFrame:
+    """Rows of the given days in a table partitioned by day, without the marks of emptied days."""
+    return read_or_empty(spark, path, schema).where(F.col("day").isin(days) & F.col("time").isNotNull())
+
+
+def _replace_days(spark: SparkSession, rows: DataFrame, days: list[int], path: str) -> None:
+    """Make ``rows`` the content of the given days.
+
+    Only partitions that get rows are replaced, so each day also gets one row
+    without a time, which readers leave out.
+    """
+    marks = spark.createDataFrame([(d,) for d in days], "day bigint")
+    # A day's rows go to a few tasks, hence a few files, however many series it has.
+    spread = rows.unionByName(marks, allowMissingColumns=True).repartition("day", F.pmod(F.hash(*KEY), F.lit(8)))
+    replace_partitions(spread, path, ["day"])
+
+
+def _merge_days(spark: SparkSession, fresh: DataFrame, minutes: DataFrame, days: list[int], path: str, schema) -> None:
+    """Replace the touched minutes' rows in a table partitioned by day.
 
     Rows of the affected days whose minute was not touched are kept; the
-    touched minutes get ``fresh`` (possibly none, when a minute became a
-    conflict). Only the affected day partitions are rewritten; one left without
-    rows keeps a single row without a time, which readers leave out.
+    touched minutes get ``fresh`` (possibly none, when a minute became a conflict).
     """
-    days = minutes.select(*KEY, "day").distinct()
-    current = read_or_empty(spark, path, schema).join(days, [*KEY, "day"], "left_semi")
-    kept = current.join(minutes.select(*KEY, "time"), [*KEY, "time"], "left_anti")
+    kept = _read_days(spark, path, schema, days).join(minutes.select(*KEY, "time"), [*KEY, "time"], "left_anti")
     merged = kept.select(*schema.fieldNames()).unionByName(fresh.select(*schema.fieldNames()))
     # Materialise before replacing the partitions this plan reads from.
-    merged = merged.checkpoint(eager=True)
-    emptied = days.join(merged.select(*KEY, "day").distinct(), [*KEY, "day"], "left_anti")
-    replace_partitions(merged.unionByName(emptied, allowMissingColumns=True), path, [*KEY, "day"])
+    _replace_days(spark, merged.checkpoint(eager=True), days, path)
 
 
-def stream_history_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validated history merged as candles stream in, by (venue, symbol, time): repeats
-    collapse, a differing version (even hours late) removes its minute and sends every
-    version to quarantine as ``conflict``, and unparseable times go to quarantine as
-    ``bad_time``. A batch re-judges only the minutes it touches."""
-    out = _folder(spark, out_dir, "stream-history")
-    candles = stream_table(spark, base_dir, CANDLES)
-    log_schema = candles.schema
-    day = (F.floor(F.col("time") / F.lit(DAY)) * F.lit(DAY)).cast("long").alias("day")
+def _history_schema(spark: SparkSession, base_dir: str):
     empty = read_table(spark, base_dir, CANDLES).limit(0)
-    hist_schema = _schema_of(hist.history(empty).select(*hist.HISTORY_COLUMNS, day))
+    return _schema_of(hist.history(empty).select(*hist.HISTORY_COLUMNS, _day_of()))
+
+
+def _history_stream(spark: SparkSession, base_dir: str, out: str, after=()) -> None:
+    """Keep the validated history under ``out`` current with arriving candles, then run
+    each ``after(spark, out, days)`` for the days a batch touched. All tables are
+    partitioned by day and a batch reads only the days it touches."""
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    candles = stream_table(spark, base_dir, CANDLES)
+    log_schema = StructType([*candles.schema.fields, StructField("day", LongType())])
+    hist_schema = _history_schema(spark, base_dir)
+
     def with_day(rejected: DataFrame) -> DataFrame:
         timed = rejected.withColumn("time", epoch_seconds(F.col("open_time")))
-        return timed.select(*hist.SOURCE_COLUMNS, "reason", "copies", "time", day)
+        return timed.select(*hist.SOURCE_COLUMNS, "reason", "copies", "time", _day_of())
 
-    conflict_schema = _schema_of(with_day(hist.rejects(empty)))
+    conflict_schema = _schema_of(with_day(hist.rejects(read_table(spark, base_dir, CANDLES).limit(0))))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        write_batch(df, f"{out}/log", batch_id, partition_by=KEY)
-        parsed = hist.with_parsed_time(df)
+        spark = df.sparkSession
+        parsed = hist.with_parsed_time(df).withColumn("day", _day_of()).persist()
+        write_batch(parsed.select(*log_schema.fieldNames()), f"{out}/log", batch_id, partition_by=["day"])
         bad = parsed.where(F.col("time").isNull()).select(*hist.SOURCE_COLUMNS, F.lit("bad_time").alias("reason"))
         write_batch(bad, f"{out}/quarantine_bad_time", batch_id)
-        minutes = parsed.where(F.col("time").isNotNull()).select(*KEY, "time", day).distinct().persist()
-        log = spark.read.schema(log_schema).option("basePath", f"{out}/log").parquet(f"{out}/log")
-        log = log.join(minutes.select(*KEY).distinct(), KEY, "left_semi")
-        rows = hist.with_parsed_time(log).join(minutes.select(*KEY, "time"), [*KEY, "time"], "left_semi")
-        rows = rows.drop("time", "_open_ts")
-        fresh = hist.history(rows).select(*hist.HISTORY_COLUMNS, day)
-        _merge_days(spark, fresh, minutes, f"{out}/history", hist_schema)
-        conflicts = with_day(hist.rejects(rows).where(F.col("reason") == "conflict"))
-        _merge_days(spark, conflicts, minutes, f"{out}/quarantine_conflict", conflict_schema)
-        minutes.unpersist()
-        df.unpersist()
+        days = _days_in(parsed)
+        if days:
+            minutes = parsed.where(F.col("time").isNotNull()).select(*KEY, "time").distinct()
+            log = spark.read.schema(log_schema).option("basePath", f"{out}/log").parquet(f"{out}/log")
+            rows = hist.with_parsed_time(log.where(F.col("day").isin(days))).join(minutes, [*KEY, "time"], "left_semi")
+            rows = rows.select(*candles.columns).persist()
+            fresh = hist.history(rows).select(*hist.HISTORY_COLUMNS, _day_of())
+            _merge_days(spark, fresh, minutes, days, f"{out}/history", hist_schema)
+            conflicts = with_day(hist.rejects(rows).where(F.col("reason") == "conflict"))
+            _merge_days(spark, conflicts, minutes, days, f"{out}/quarantine_conflict", conflict_schema)
+            rows.unpersist()
+            for step in after:
+                step(spark, out, days)
+        parsed.unpersist()
 
     run_available(candles, f"{out}/_checkpoint", batch)
-    return read_or_empty(spark, f"{out}/history", hist_schema).where("time is not null").select(*hist.HISTORY_COLUMNS)
+
+
+def stream_history_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validated history merged as candles stream in, by (venue, symbol, time): repeats
+    collapse, a differing version (however late) removes its minute and sends every
+    version to quarantine as ``conflict``, and unparseable times go to quarantine as
+    ``bad_time``. A batch re-judges only the minutes it touches."""
+    out = _folder(spark, out_dir, "stream-history")
+    _history_stream(spark, base_dir, out)
+    kept = read_or_empty(spark, f"{out}/history", _history_schema(spark, base_dir))
+    return kept.where("time is not null").select(*hist.HISTORY_COLUMNS)
 
 
 def history_quarantine(spark: SparkSession, out_dir: str, candles_schema) -> DataFrame:
@@ -445,27 +482,45 @@ def stream_forecast_publish(
     return msg.decode_records(published)
 
 
-def stream_forecast_vs_actual(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream-stream join of decoded forecasts and arriving candles on series and
-    minute, with event-time watermarks bounding the join state; returns the
-    matched rows with the forecast error."""
-    out = _folder(spark, out_dir, "stream-fva")
-    forecasts = msg.decode_records(stream_table(spark, base_dir, TOPIC_MESSAGES)).where(
-        F.col("venue").isNotNull() & F.col("symbol").isNotNull()
-        & F.col("time").isNotNull() & F.col("price").isNotNull()
-    ).select(
-        *msg.RECORD_ID, *KEY, "time", "price", F.timestamp_seconds("time").alias("f_ts")
-    ).withWatermark("f_ts", "6 hours")
-    actuals = feat.parsed_prices(stream_table(spark, base_dir, CANDLES)).where(F.col("price").isNotNull()).select(
-        F.col("venue").alias("a_venue"), F.col("symbol").alias("a_symbol"),
-        F.col("time").alias("a_time"), F.col("price").alias("actual"),
-        F.timestamp_seconds("time").alias("a_ts"),
-    ).withWatermark("a_ts", "6 hours")
-    joined = forecasts.join(
-        actuals,
-        (F.col("venue") == F.col("a_venue")) & (F.col("symbol") == F.col("a_symbol"))
-        & (F.col("time") == F.col("a_time"))
-        & F.col("a_ts").between(F.col("f_ts"), F.col("f_ts")),
-    ).select(*msg.RECORD_ID, *KEY, "time", "price", "actual", (F.col("price") - F.col("actual")).alias("error"))
-    run_available(joined, f"{out}/_checkpoint", sink_path=f"{out}/matched")
-    return spark.read.schema(_schema_of(joined)).parquet(f"{out}/matched")
+def stream_forecast_vs_actual(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, source: DataFrame | None = None
+) -> DataFrame:
+    """Forecast records matched to the realised mid price of their series minute, kept
+    current while forecasts and candles both arrive.
+
+    Candles go into the validated history, so repeats change nothing and a
+    differing version withdraws its minute's matches. Whichever side arrives, the
+    matches of the days it touches are made anew; there is no limit on how late
+    the other side may follow.
+    """
+    out = _folder(spark, out_dir, "stream-matches")
+    decoded_schema = _schema_of(msg.decode_records(spark.createDataFrame([], tp.RECORD_SCHEMA)).withColumn("day", _day_of()))
+    hist_schema = _history_schema(spark, base_dir)
+    columns = [*msg.RECORD_ID, *msg.DOC_ID, "price", "actual", "error"]
+
+    def match(spark: SparkSession, out: str, days: list[int]) -> None:
+        forecasts = _read_days(spark, f"{out}/forecasts", decoded_schema, days)
+        actual = _read_days(spark, f"{out}/history", hist_schema, days)
+        matched = msg.forecast_vs_actual(forecasts, actual).select(*columns, _day_of())
+        _replace_days(spark, matched, days, f"{out}/matches")
+
+    def forecasts(df: DataFrame, batch_id: int) -> None:
+        decoded = msg.decode_records(df).withColumn("day", _day_of()).where("day is not null").persist()
+        write_batch(decoded, f"{out}/forecasts", batch_id, partition_by=["day"])
+        if days := _days_in(decoded):
+            match(df.sparkSession, out, days)
+        decoded.unpersist()
+
+    run_available(_records(spark, base_dir, source), f"{out}/_forecast_checkpoint", forecasts)
+    _history_stream(spark, base_dir, out, after=[match])
+    no_rows = spark.createDataFrame([], decoded_schema), spark.createDataFrame([], hist_schema)
+    schema = _schema_of(msg.forecast_vs_actual(*no_rows).select(*columns))
+    return read_or_empty(spark, f"{out}/matches", schema).where("time is not null").select(*columns)
+
+
+def stream_forecast_accuracy(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, source: DataFrame | None = None
+) -> DataFrame:
+    """Each series' matched forecasts, RMSE, mean absolute error and bias, kept current
+    while forecasts and candles both arrive (see ``stream_forecast_vs_actual``)."""
+    return msg.forecast_accuracy(stream_forecast_vs_actual(spark, base_dir, out_dir, source))
