@@ -68,3 +68,18 @@ def test_unreadable_payloads_give_nulls(spark):
     got = {r.offset: r for r in msg.json_text(table).collect()}
     assert all(got[0][f] is None for f in PAYLOAD_FIELDS)
     assert got[1].venue is None and got[1].symbol == "AB"
+
+
+def test_repeated_names_and_large_whole_times_decode(spark):
+    # Payloads made up for the test.
+    payloads = [
+        '{"venue":"a","time":1,"notes":{"k":1,"k":2}}',
+        '{"venue":"a","time":9007199254740993}',
+        '{"venue":"a","time":" 9007199254740993 "}',
+        '{"venue":"a","time":1e2}',
+        '{"venue":"a","time":99999999999999999999}',
+    ]
+    rows = [(bytearray(p.encode()), "t", 0, i) for i, p in enumerate(payloads)]
+    records = spark.createDataFrame(rows, "value binary, topic string, partition int, offset long")
+    got = {r.offset: (r.venue, r.time) for r in msg.decode_records(records).collect()}
+    assert got == {0: ("a", 1), 1: ("a", 9007199254740993), 2: ("a", 9007199254740993), 3: ("a", 100), 4: ("a", None)}

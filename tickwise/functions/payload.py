@@ -60,6 +60,8 @@ def stage_fields(df: DataFrame, raw: str = "raw") -> DataFrame:
     the payload is not one JSON object. Staging these once keeps the decoding
     expressions small enough for whole-stage code generation.
     """
+    # A name repeated anywhere, even inside a field that is ignored, must not spoil the payload.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = payload_variant(F.col(raw))
     staged = df.withColumn("_v", v)
     cols = []
@@ -90,10 +92,12 @@ def decoded_number(name: str) -> Column:
 
 
 def decoded_whole(name: str) -> Column:
-    """A number field that must be a whole number, as bigint."""
+    """A number field that must be a whole number, as bigint; plain digits are read exactly."""
+    kind, text = F.col(_k(name)), F.col(_s(name))
+    digits = (_is_number_kind(kind) | (kind == "STRING")) & text.rlike(r"^\s*[+-]?\d+\s*$")
     d = decoded_number(name)
     ok = (F.floor(d) == d) & (F.abs(d) < F.lit(9.2e18))
-    return F.when(ok, d.cast("long"))
+    return F.coalesce(F.when(digits, text.try_cast("long")), F.when(ok, d.cast("long")))
 
 
 def decoded_fields() -> list[Column]:
