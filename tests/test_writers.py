@@ -2,9 +2,12 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from tickwise.plans import history, topic
+from tickwise.operators import messages as msg
+from tickwise.plans import csv_ingest, features, history, models, publish, series, topic
+from tickwise.sources import topic as tp
 
 
 def _rows(df):
@@ -13,9 +16,9 @@ def _rows(df):
 
 def test_history_rerun_leaves_tables_unchanged(spark, odd):
     out = tempfile.mkdtemp(prefix="run-hist-")
-    history.write_candle_history(spark, odd, out)
+    history.candle_history(spark, odd, out)
     first = (_rows(spark.read.parquet(f"{out}/history")), _rows(spark.read.parquet(f"{out}/quarantine")))
-    history.write_candle_history(spark, odd, out)
+    history.candle_history(spark, odd, out)
     second = (_rows(spark.read.parquet(f"{out}/history")), _rows(spark.read.parquet(f"{out}/quarantine")))
     assert first == second
     assert len(first[0]) == history.candle_history(spark, odd).count()
@@ -36,14 +39,44 @@ def test_merge_index_is_idempotent_and_order_free(spark, odd):
     assert _rows(got) == _rows(topic.index_upsert(spark, odd))
 
 
-def test_resume_ingest_commits_new_positions(spark, odd):
+def test_resumed_ingest_commits_what_it_read(spark, odd):
     out = tempfile.mkdtemp(prefix="run-resume-")
-    index = topic.resume_ingest(spark, odd, out)
-    assert index.count() == topic.ingest_resume(spark, odd).count()
-    commits = spark.read.parquet(f"{out}/offset_commits").collect()
-    last = {
-        (r.topic, r.partition): r.m
-        for r in topic.records(spark, odd).groupBy("topic", "partition").agg(F.max("offset").alias("m")).collect()
-    }
-    for c in commits:
-        assert c.group_id == "index-writer" and c.committed_offset == last[(c.topic, c.partition)] + 1
+    first = topic.ingest_resume(spark, odd, out).count()
+    assert first > 0
+    last = topic.records(spark, odd).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("next"))
+    commits = spark.read.parquet(f"{out}/offset_commits")
+    assert {r.group_id for r in commits.collect()} == {"index-writer"}
+    assert set(_rows(commits.select("topic", "partition", "committed_offset"))) <= set(_rows(last))
+    # Everything is committed, so a second run adds nothing.
+    assert topic.ingest_resume(spark, odd, out).count() == first
+
+
+def test_csv_ingest_writes_candles_and_quarantine(spark, odd):
+    out = tempfile.mkdtemp(prefix="run-csv-")
+    typed = csv_ingest.candle_csv_ingest(spark, odd, out)
+    assert _rows(typed) == _rows(spark.read.parquet(f"{out}/candles")) != []
+    assert _rows(spark.read.parquet(f"{out}/quarantine")) == _rows(csv_ingest.csv_rejects(spark, odd)) != []
+
+
+def test_published_features_decode_to_the_feature_rows(spark, odd):
+    location = tempfile.mkdtemp(prefix="run-topic-")
+    sent = publish.publish_features(spark, odd, location)
+    want = features.price_features(spark, odd)
+    assert sent.count() == want.count()
+    decoded = msg.decode_records(tp.read_messages(spark, publish.FORECAST_TOPIC, location))
+    assert _rows(decoded.select(*want.columns)) == _rows(want)
+
+
+def test_forecast_job_sends_one_message_per_step(spark, sf001):
+    location = tempfile.mkdtemp(prefix="run-topic-")
+    steps = models.forecast_and_publish(spark, sf001, location)
+    sent = tp.read_messages(spark, publish.FORECAST_TOPIC, location)
+    assert _rows(sent.select(F.col("value").cast("string"))) == _rows(steps.select("value"))
+    assert {r["count"] for r in steps.groupBy("venue", "symbol").count().collect()} == {20}
+    # Times follow the newest candle, and the first step's means are the series' tail means.
+    tails = {(r.venue, r.symbol): r for r in series.tail_means(spark, sf001).collect()}
+    newest = {(r.venue, r.symbol): r.time for r in series.latest_row(spark, sf001).collect()}
+    for r in steps.collect():
+        assert r.time == newest[r.venue, r.symbol] + 60 * r.step
+        if r.step == 1:
+            assert r.avg_of_last_100_price == pytest.approx(tails[r.venue, r.symbol].tail_100_mean, rel=1e-9)

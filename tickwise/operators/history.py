@@ -30,10 +30,6 @@ SOURCE_COLUMNS = [
     "taker_buy_asset_volume", "taker_buy_quote_volume", "number_of_trades",
     "privious_close_price", "privious_open_price", "price", "price_change",
 ]
-# Columns that are carried unchanged into history (all but times and price).
-PLAIN_COLUMNS = [
-    c for c in SOURCE_COLUMNS if c not in ("symbol", "venue", "open_time", "close_time", "price")
-]
 # Column order of the history table.
 HISTORY_COLUMNS = [
     "venue", "symbol", "time", "open_time", "open_price", "high_price", "low_price",

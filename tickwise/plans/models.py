@@ -12,7 +12,9 @@ from tickwise.operators import forecast
 from tickwise.operators.positions import with_positions
 from tickwise.operators.trailing import mean_column
 from tickwise.plans.features import candles
-from tickwise.session import checkpoint_root
+from tickwise.plans.publish import FORECAST_TOPIC
+from tickwise.session import checkpoint_root, scratch_folder
+from tickwise.sources import topic as tp
 
 KEY = list(feat.SERIES_KEY)
 INPUTS = ["time", mean_column(100), mean_column(1000), mean_column(10000)]
@@ -38,31 +40,18 @@ def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return training_rows(_features(spark, base_dir)).select(*KEY, F.col("x").alias("features"), F.col("y").alias("label"))
 
 
-def _fit_report(
-    spark: SparkSession, base_dir: str, params: boosting.BoostParams, model_dir: str | None = None
-) -> DataFrame:
-    train = training_rows(_features(spark, base_dir))
-    _, fitted = boosting.fit(train, KEY, params, out_dir=model_dir)
-    err = F.col("y") - F.col("fit")
-    return fitted.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("n_train"),
-        F.sqrt(F.avg(err * err)).alias("rmse"),
-        F.stddev_pop("y").alias("baseline_rmse"),
-    )
-
-
 def train_shallow(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit the shallow preset (depth 2, rate 0.1, 100 rounds) per series and report
     training RMSE beside the RMSE of predicting the series' mean label. The models
-    are kept under ``model_dir`` (``model/`` and ``trees/``), by default a new folder
+    are kept under ``model_dir`` (in ``model/``), by default a new folder
     under the checkpoint directory, for ``boosting.score`` and forecasting."""
-    return _fit_report(spark, base_dir, boosting.SHALLOW, model_dir)
+    return boosting.fit(training_rows(_features(spark, base_dir)), KEY, boosting.SHALLOW, model_dir)[1]
 
 
 def train_subsampled(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit the subsampled preset (depth 6, 80% of rows and inputs per tree) per series,
     keeping the models as ``train_shallow`` does."""
-    return _fit_report(spark, base_dir, boosting.SUBSAMPLED, model_dir)
+    return boosting.fit(training_rows(_features(spark, base_dir)), KEY, boosting.SUBSAMPLED, model_dir)[1]
 
 
 def predict_price(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,25 +109,20 @@ def forecast_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     return _model_forecast(spark, base_dir, boosting.SUBSAMPLED, steps=4)
 
 
-def forecast_and_publish(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Shallow model per series, 20 recursive steps of 60 s, each step as a JSON message
-    (null key) beside its values. ``write_forecast_messages`` appends them to the topic."""
-    fc = _model_forecast(spark, base_dir, boosting.SHALLOW, steps=20)
-    return fc.select(
-        "*",
-        F.lit(None).cast("string").alias("key"),
-        pl.encode_payload(*pl.PAYLOAD_FIELDS).alias("value"),
-    )
-
-
-def write_forecast_messages(
+def forecast_and_publish(
     spark: SparkSession, base_dir: str, location: str | None = None, transport: str = "file", options: dict | None = None
 ) -> DataFrame:
-    """The deployed job end to end: fit, forecast 20 steps and append one message
-    per step to the forecast topic. Returns the forecast rows that were sent."""
-    from tickwise.plans.publish import FORECAST_TOPIC
-    from tickwise.sources import topic as tp
-
-    rows = forecast_and_publish(spark, base_dir).checkpoint(eager=True)
-    tp.write_messages(rows.select("key", "value"), FORECAST_TOPIC, location, transport, options=options)
-    return rows
+    """The deployed job: a shallow model per series, 20 recursive steps of 60 s, and
+    one JSON message (null key) per step appended to the forecast topic.
+
+    Returns the steps with their messages. The topic is kept at ``location``, by
+    default a new folder under the checkpoint directory, or goes to Kafka.
+    """
+    steps = _model_forecast(spark, base_dir, boosting.SHALLOW, steps=20)
+    sent = steps.select("*", F.lit(None).cast("string").alias("key"), pl.encode_payload(*pl.PAYLOAD_FIELDS).alias("value"))
+    # Kept, so that the messages sent and the rows returned come from one fit.
+    sent = sent.checkpoint(eager=True)
+    if transport == "file":
+        location = location or scratch_folder(spark, "forecast-topic")
+    tp.write_messages(sent.select("key", "value"), FORECAST_TOPIC, location, transport, options=options)
+    return sent

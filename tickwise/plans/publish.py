@@ -24,14 +24,15 @@ def as_messages(rows: DataFrame) -> DataFrame:
     )
 
 
-def publish_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One JSON message per feature row, in the payload the index consumer decodes."""
-    return as_messages(feat.price_features(candles(spark, base_dir)))
+def publish_features(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
+    """Append one JSON message per feature row to the forecast topic and return the topic's messages.
 
-
-def write_feature_messages(spark: SparkSession, base_dir: str, location: str, transport: str = "file") -> None:
-    """Append the feature messages to the forecast topic."""
-    tp.write_messages(publish_features(spark, base_dir), FORECAST_TOPIC, location, transport)
+    The topic is kept at ``location``, by default a new folder under the checkpoint directory.
+    """
+    location = location or scratch_folder(spark, "feature-topic")
+    tp.write_messages(as_messages(feat.price_features(candles(spark, base_dir))), FORECAST_TOPIC, location)
+    sent = tp.read_messages(spark, FORECAST_TOPIC, location)
+    return sent.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
 def forecast_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import history as hist
 from tickwise.operators import messages as msg
 from tickwise.plans.features import candles
-from tickwise.session import use_utc
+from tickwise.session import scratch_folder, use_utc
 from tickwise.streaming.runner import read_or_empty, replace_partitions
 from tickwise.sources.tables import OFFSET_COMMITS, TOPIC_MESSAGES, read_table
 
@@ -53,12 +55,29 @@ def consumer_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     return msg.consumer_lag(records(spark, base_dir), commits)
 
 
-def ingest_resume(spark: SparkSession, base_dir: str, group: str = INDEX_WRITER) -> DataFrame:
-    """Records at or after the index writer's committed positions, decoded."""
+def ingest_resume(spark: SparkSession, base_dir: str, out_dir: str | None = None, group: str = INDEX_WRITER) -> DataFrame:
+    """Restart the index consumer: append the records at or after the group's committed
+    positions to the index table, then commit the new positions; returns the index.
+
+    Index and commits are kept under ``out_dir``, by default a new folder under the
+    checkpoint directory. Commits made there count in the next run, which then adds
+    only newer records.
+    """
+    out_dir = out_dir or scratch_folder(spark, "resume")
     recs = records(spark, base_dir)
-    commits = read_table(spark, base_dir, OFFSET_COMMITS).where(F.col("group_id") == group)
-    positions = msg.resume_positions(recs, commits)
-    return msg.decode_records(msg.records_from_positions(recs, positions))
+    commits = read_table(spark, base_dir, OFFSET_COMMITS)
+    known = commits.unionByName(read_or_empty(spark, f"{out_dir}/offset_commits", commits.schema))
+    positions = msg.resume_positions(recs, known.where(F.col("group_id") == group))
+    # One row per topic partition; written, so that its size is known and payloads need no shuffle.
+    run = f"{out_dir}/positions/{uuid.uuid4().hex[:12]}"
+    positions.select("topic", "partition", "position").write.parquet(run)
+    fresh = msg.records_from_positions(recs, spark.read.parquet(run))
+    msg.decode_records(fresh).write.mode("append").parquet(f"{out_dir}/index")
+    read_to = fresh.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
+    read_to = read_to.withColumns({"group_id": F.lit(group), "committed_at": F.current_timestamp()})
+    made = [F.col(f.name).cast(f.dataType) if f.name in read_to.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in commits.schema]
+    read_to.select(*made).write.mode("append").parquet(f"{out_dir}/offset_commits")
+    return spark.read.parquet(f"{out_dir}/index")
 
 
 def index_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,24 +97,6 @@ def forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     return msg.forecast_accuracy(forecast_vs_actual(spark, base_dir))
 
 
-def resume_ingest(spark: SparkSession, base_dir: str, out_dir: str, group: str = INDEX_WRITER) -> DataFrame:
-    """Restart the index consumer: read each partition from the group's committed
-    position, append the decoded records to the index table, then commit the new
-    positions (one past the last offset read) to a commit log under ``out_dir``."""
-    recs = records(spark, base_dir)
-    commits = read_table(spark, base_dir, OFFSET_COMMITS).where(F.col("group_id") == group)
-    positions = msg.resume_positions(recs, commits)
-    fresh = msg.records_from_positions(recs, positions).persist()
-    msg.decode_records(fresh).write.mode("append").parquet(f"{out_dir}/index")
-    new_commits = fresh.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
-    new_commits.select(
-        F.lit(group).alias("group_id"), "topic", "partition", "committed_offset",
-        F.current_timestamp().alias("committed_at"), F.lit(None).cast("string").alias("metadata"),
-    ).write.mode("append").parquet(f"{out_dir}/offset_commits")
-    fresh.unpersist()
-    return spark.read.parquet(f"{out_dir}/index")
-
-
 # Partition period of the index table: one week of forecast minutes per series.
 INDEX_PERIOD = 7 * 86_400
 
