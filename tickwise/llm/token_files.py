@@ -207,5 +207,6 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                     ["doc_id", "start", "ids"],
                 )
 
-    spread = files.repartition("name")
+    # Names are few bytes for much work; with a stated number, adaptive execution leaves them apart.
+    spread = files.repartition(max(1, files.count()), "name")
     return spread.mapInArrow(read, "doc_id bigint, start bigint, ids array<bigint>")
