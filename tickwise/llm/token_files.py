@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -139,6 +140,12 @@ class WordTokenizer:
         self.cache.update((w, ids[a:b]) for w, a, b in zip(words, cuts, cuts[1:]))
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(model: str) -> WordTokenizer:
+    """One tokenizer per Python worker, so that its tasks share the words met so far."""
+    return WordTokenizer(model)
+
+
 def write_token_files(documents: DataFrame, model: str, folder: str, end_id: int = 1) -> DataFrame:
     """Tokenise ``documents`` (doc_id, text) in ascending doc_id order into files under ``folder``.
 
@@ -150,7 +157,7 @@ def write_token_files(documents: DataFrame, model: str, folder: str, end_id: int
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = WordTokenizer(model)
+        tokenizer = shared_tokenizer(model)
         context = TaskContext.get()
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
