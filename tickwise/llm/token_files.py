@@ -35,9 +35,13 @@ BLOCK = 1024
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 FILE_IDS = 4_000_000
-CACHED_WORDS = 1_000_000
+# Ids packed side by side, a whole number of blocks.
+PACKED_IDS = 512 * BLOCK
+CACHED_WORDS = 500_000
 # Tokens never span white space, so words between ASCII white space are encoded once each.
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
+# Nor do they span letters, digits and signs, which makes few parts of many plain words.
+PARTS = re.compile(r"[A-Za-z]+|[0-9]|[^A-Za-z0-9]+")
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +95,10 @@ def unpack(words: np.ndarray) -> np.ndarray:
 
 def to_bytes(doc_ids: list[int | None], lengths: list[int], ids: np.ndarray) -> bytes:
     """One file's content."""
-    words, blocks = pack(ids)
+    packed = [pack(ids[i : i + PACKED_IDS]) for i in range(0, max(1, len(ids)), PACKED_IDS)]
+    before = np.cumsum([0, *(len(w) for w, _ in packed)])
+    words = np.concatenate([w for w, _ in packed])
+    blocks = np.concatenate([b + n for (_, b), n in zip(packed, before)])
     header = np.array([MAGIC, len(doc_ids), len(ids), len(blocks)], "<i8")
     names = np.array([d or 0 for d in doc_ids], "<i8")
     nulls = np.array([d is None for d in doc_ids], "<i8")
@@ -112,32 +119,44 @@ def from_bytes(content: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray
 
 
 class WordTokenizer:
-    """A tokenizers-library model that encodes each distinct word once."""
+    """A tokenizers-library model that encodes each distinct word part once; ids are kept as 32-bit integers."""
 
     def __init__(self, model: str):
         self.model = Tokenizer.from_str(model)
         self.model.encode_special_tokens = True
-        self.cache: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> bytes:
         """Ids of a whole text without special tokens; null counts as empty."""
         words = WORDS.findall(text or "")
-        new = [w for w in set(words) if w not in self.cache]
-        if len(self.cache) + len(new) > CACHED_WORDS:
-            self.cache.clear()
-            new = list(set(words))
+        new = set(words).difference(self.words)
+        if len(self.words) + len(new) > CACHED_WORDS:
+            self.words.clear()
+            new = set(words)
         if new:
             self._learn(new)
-        return list(chain.from_iterable(map(self.cache.__getitem__, words)))
+        return b"".join(map(self.words.__getitem__, words))
+
+    def _learn(self, words: set[str]) -> None:
+        # An apostrophe joins what follows it, and other scripts have marks that join letters.
+        cut = [(w, PARTS.findall(w) if w.isascii() and "'" not in w else [w]) for w in words]
+        new = set(chain.from_iterable(p for _, p in cut)).difference(self.parts)
+        if len(self.parts) + len(new) > CACHED_WORDS:
+            self.parts.clear()
+            new = set(chain.from_iterable(p for _, p in cut))
+        if new:
+            self._encode_parts(list(new))
+        self.words.update((w, b"".join(map(self.parts.__getitem__, p))) for w, p in cut)
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode words as one text, and give each the ids that lie in its stretch of it."""
-        found = self.model.encode(" ".join(words), add_special_tokens=False)
-        ends = np.cumsum([len(w) + 1 for w in words])
+    def _encode_parts(self, parts: list[str]) -> None:
+        """Encode parts as one text, and give each the ids that lie in its stretch of it."""
+        found = self.model.encode(" ".join(parts), add_special_tokens=False)
+        ends = np.cumsum([len(p) + 1 for p in parts])
         starts = np.array([a for a, _ in found.offsets], np.int64)
-        cuts = np.concatenate([[0], np.searchsorted(starts, ends)]).tolist()
-        ids = found.ids
-        self.cache.update((w, ids[a:b]) for w, a, b in zip(words, cuts, cuts[1:]))
+        cuts = np.concatenate([[0], np.searchsorted(starts, ends) * 4]).tolist()
+        ids = np.array(found.ids, "<u4").tobytes()
+        self.parts.update((p, ids[a:b]) for p, a, b in zip(parts, cuts, cuts[1:]))
 
 
 @lru_cache(maxsize=1)
@@ -163,12 +182,13 @@ def write_token_files(documents: DataFrame, model: str, folder: str, end_id: int
         store.create_dir(root, recursive=True)
         names: list[int | None] = []
         lengths: list[int] = []
-        held: list[np.ndarray] = []
+        held: list[bytes] = []
+        end = end_id.to_bytes(4, "little")
         files = size = 0
 
         def flush() -> pa.RecordBatch:
             nonlocal files
-            ids = np.concatenate([np.empty(0, np.int64), *held])
+            ids = np.frombuffer(b"".join(held), "<u4")
             name = f"ids-{context.partitionId():06d}-{files:05d}.s8b"
             attempt = f"{root}/_{name}.{context.taskAttemptId()}"
             with store.open_output_stream(attempt) as out:
@@ -179,10 +199,10 @@ def write_token_files(documents: DataFrame, model: str, folder: str, end_id: int
             return pa.RecordBatch.from_pydict({"name": [name], "n_ids": [len(ids)]})
 
         for batch in batches:
-            for name, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text"))):
-                ids = np.array([*tokenizer.encode(text), end_id], np.int64)
-                names.append(name), lengths.append(len(ids)), held.append(ids)
-                size += len(ids)
+            for name, text in zip(*(map(pa.Scalar.as_py, batch.column(c)) for c in ("doc_id", "text"))):
+                ids = tokenizer.encode(text) + end
+                names.append(name), lengths.append(len(ids) // 4), held.append(ids)
+                size += lengths[-1]
                 if size >= FILE_IDS:
                     yield flush()
                     size = 0
