@@ -199,8 +199,9 @@ def write_token_files(documents: DataFrame, model: str, folder: str, end_id: int
             return pa.RecordBatch.from_pydict({"name": [name], "n_ids": [len(ids)]})
 
         for batch in batches:
-            for name, text in zip(*(map(pa.Scalar.as_py, batch.column(c)) for c in ("doc_id", "text"))):
-                ids = tokenizer.encode(text) + end
+            # Texts leave Arrow one at a time, so that long ones are not all held twice.
+            for name, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                ids = tokenizer.encode(text.as_py()) + end
                 names.append(name), lengths.append(len(ids) // 4), held.append(ids)
                 size += lengths[-1]
                 if size >= FILE_IDS:
