@@ -37,7 +37,8 @@ WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 FILE_IDS = 4_000_000
 # Ids packed side by side, a whole number of blocks.
 PACKED_IDS = 512 * BLOCK
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
+READ_DOCUMENTS = 500
 # Tokens never span white space, so words between ASCII white space are encoded once each.
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 # Nor do they span letters, digits and signs, which makes few parts of many plain words.
@@ -227,13 +228,15 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                 with store.open_input_file(f"{root}/{name}") as content:
                     names, lengths, ids = from_bytes(content.read())
                 ends = np.cumsum(lengths)
-                yield pa.RecordBatch.from_arrays(
+                documents = pa.RecordBatch.from_arrays(
                     [
                         pa.array(names, pa.int64()), pa.array(start + ends - lengths),
                         pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(ids)),
                     ],
                     ["doc_id", "start", "ids"],
                 )
+                for i in range(0, len(names), READ_DOCUMENTS):
+                    yield documents.slice(i, READ_DOCUMENTS)
 
     # Names are few bytes for much work; with a stated number, adaptive execution leaves them apart.
     spread = files.repartition(max(1, files.count()), "name")
