@@ -54,10 +54,23 @@ def test_token_files_hold_documents_in_id_order(spark):
     start = 0
     for r in token_files.read_token_files(files, folder).orderBy("doc_id").collect():
         ids = [*known.encode(ODD_TEXTS[r.doc_id] or "", add_special_tokens=False).ids, 1]
-        assert (r.start, r.ids) == (start, ids)
+        assert (r.start, np.frombuffer(r.ids, "<u4").tolist()) == (start, ids)
         start += len(ids)
 
 
+def test_words_are_encoded_in_parts_as_in_whole_texts():
+    from tokenizers import Tokenizer
+
+    path = vocabulary("word_bpe_49k.json")
+    known = Tokenizer.from_file(path)
+    known.encode_special_tokens = True
+    with open(path, encoding="utf-8") as model:
+        parts = token_files.WordTokenizer(model.read())
+    # Made-up words where a cut in the wrong place would change the ids.
+    for text in ("don'time ('s it's 'S", "x1y22 3.14e-10 (a)b) --A--", "a<\u0338b 1\u0301 e\u0301e Stra\u00dfe9", "<|endoftext|>a \x1c\x00b\x7f a\u00a0b"):
+        assert np.frombuffer(parts.encode(text), "<u4").tolist() == known.encode(text, add_special_tokens=False).ids
+
+
 def test_language_model_counts_and_probabilities(spark):
     texts = ["the cat sat", "the cat ran", "The dog", "", None] * 20
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import os
-import zlib
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,22 +67,10 @@ def token_id_files(spark: SparkSession, base_dir: str, model_file: str | None =
     folder = scratch_folder(spark, "token-ids")
     files = token_files.write_token_files(read_table(spark, base_dir, "documents"), text, folder)
     return token_files.read_token_files(files, folder).select(
-        "doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), ids_crc32("ids").alias("ids_crc32")
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
 
 
-def ids_crc32(ids: Column | str) -> Column:
-    """CRC-32 of token ids written as little-endian unsigned 32-bit integers."""
-
-    def batches(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in column:
-            raw = lists.values.to_numpy().astype("<u4")
-            ends = lists.offsets.to_numpy()
-            yield pa.array([zlib.crc32(raw[a:b].tobytes()) for a, b in zip(ends[:-1], ends[1:])], pa.int64())
-
-    return F.arrow_udf(batches, "bigint")(ids)
-
-
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth vector among all others."""
     vectors = read_table(spark, base_dir, "embeddings")

@@ -219,7 +219,11 @@ def write_token_files(documents: DataFrame, model: str, folder: str, end_id: int
 
 
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
-    """Documents of the listed files: ``doc_id``, ``start`` (ids of all documents before) and ``ids``."""
+    """Documents of the listed files: ``doc_id``, ``start`` (ids of all documents before) and ``ids``.
+
+    ``ids`` is binary, little-endian unsigned 32-bit integers, which other
+    Spark functions take as it is and numpy reads with ``frombuffer``.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -228,16 +232,14 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                 with store.open_input_file(f"{root}/{name}") as content:
                     names, lengths, ids = from_bytes(content.read())
                 ends = np.cumsum(lengths)
+                borders = pa.py_buffer(np.concatenate([[0], 4 * ends]).astype(np.int32))
+                held = pa.Array.from_buffers(pa.binary(), len(names), [None, borders, pa.py_buffer(ids.astype("<u4"))])
                 documents = pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(names, pa.int64()), pa.array(start + ends - lengths),
-                        pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), pa.array(ids)),
-                    ],
-                    ["doc_id", "start", "ids"],
+                    [pa.array(names, pa.int64()), pa.array(start + ends - lengths), held], ["doc_id", "start", "ids"]
                 )
                 for i in range(0, len(names), READ_DOCUMENTS):
                     yield documents.slice(i, READ_DOCUMENTS)
 
     # Names are few bytes for much work; with a stated number, adaptive execution leaves them apart.
     spread = files.repartition(max(1, files.count()), "name")
-    return spread.mapInArrow(read, "doc_id bigint, start bigint, ids array<bigint>")
+    return spread.mapInArrow(read, "doc_id bigint, start bigint, ids binary")
