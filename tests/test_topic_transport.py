@@ -36,3 +36,13 @@ def test_topic_stream_reads_what_was_written(spark):
 
     run_available(stream, f"{out}/_checkpoint", sink_path=f"{out}/rows")
     assert sorted(r.value for r in spark.read.parquet(f"{out}/rows").collect()) == ["a", "b"]
+
+
+def test_a_repeated_batch_replaces_its_records(spark):
+    location = tempfile.mkdtemp(prefix="run-topic-")
+    msgs = spark.createDataFrame([("a", "1"), ("b", "2")], "key string, value string")
+    for batch_id in (0, 1, 1):
+        tp.write_messages(msgs, "r", location, batch_id=batch_id)
+    got = tp.read_messages(spark, "r", location)
+    assert got.schema.names == tp.RECORD_SCHEMA.names
+    assert (got.count(), got.select("partition", "offset").distinct().count()) == (4, 4)

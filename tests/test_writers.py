@@ -80,3 +80,13 @@ def test_forecast_job_sends_one_message_per_step(spark, sf001):
         assert r.time == newest[r.venue, r.symbol] + 60 * r.step
         if r.step == 1:
             assert r.avg_of_last_100_price == pytest.approx(tails[r.venue, r.symbol].tail_100_mean, rel=1e-9)
+
+
+def test_the_index_keeps_empty_names(spark):
+    # A made-up forecast of a series whose venue is an empty text.
+    payload = '{"venue":"","symbol":"X","time":60,"price":1.5,"avg_of_last_100_price":1,"avg_of_last_1000_price":1,"avg_of_last_10000_price":1}'
+    record = spark.sql("select cast(null as binary) as key, 't' as topic, 0 as partition, 0L as offset, timestamp'2024-01-01' as timestamp, 0 as timestampType")
+    path = tempfile.mkdtemp(prefix="run-names-") + "/index"
+    for _ in range(2):
+        topic.merge_index(spark, record.withColumn("value", F.lit(payload).cast("binary")), path)
+    assert [(r.venue, r.symbol, r.price) for r in spark.read.parquet(path).collect()] == [("", "X", 1.5)]

@@ -97,27 +97,32 @@ def forecast_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     return msg.forecast_accuracy(forecast_vs_actual(spark, base_dir))
 
 
-# Partition period of the index table: one week of forecast minutes per series.
+# Partition period of the index table: one week of forecast minutes.
 INDEX_PERIOD = 7 * 86_400
+# Series of a week are spread over so many folders by a hash of their names.
+INDEX_BUCKETS = 16
 
 
 def merge_index(spark: SparkSession, records_df: DataFrame, index_path: str) -> None:
     """Merge records into the index table at ``index_path`` by (venue, symbol, time):
     the greatest timestamp wins, then partition, then offset. The table is
-    partitioned by series and week of the forecast time, and only the weeks the
-    records touch are read and rewritten; merging the same records again changes
-    nothing."""
+    partitioned by week of the forecast time and a hash of the series, so names
+    stay as they are, empty ones too. Only the weeks and hashes the records touch
+    are read and rewritten; merging the same records again changes nothing."""
     period = (F.floor(F.col("time") / F.lit(INDEX_PERIOD)) * F.lit(INDEX_PERIOD)).cast("long")
     fresh = msg.winning_documents(msg.decode_records(records_df, keep=["timestamp"]))
-    fresh = fresh.withColumn("period", period).persist()
+    bucket = F.pmod(F.hash("venue", "symbol"), F.lit(INDEX_BUCKETS))
+    fresh = fresh.withColumns({"period": period, "bucket": bucket}).persist()
     schema = fresh.schema
-    key = ["venue", "symbol", "period"]
+    key = ["period", "bucket"]
     touched = fresh.select(*key).distinct()
-    current = read_or_empty(spark, index_path, schema).join(touched, key, "left_semi")
+    # As literals, the weeks let the scan skip all others.
+    weeks = [r.period for r in touched.select("period").distinct().collect()]
+    current = read_or_empty(spark, index_path, schema).where(F.col("period").isin(weeks)).join(touched, key, "left_semi")
     merged = msg.winning_documents(
-        current.select(*schema.fieldNames()).drop("period").unionByName(fresh.drop("period"))
+        current.select(*schema.fieldNames()).drop(*key).unionByName(fresh.drop(*key))
         .withColumn("topic", F.lit(None).cast("string"))
-    ).withColumn("period", period)
+    ).withColumns({"period": period, "bucket": bucket})
     # Materialise before replacing the partitions this plan reads from.
     merged = merged.checkpoint(eager=True)
     replace_partitions(merged.select(*schema.fieldNames()), index_path, key)

@@ -53,12 +53,14 @@ def write_messages(
     transport: str = "file",
     partitions: int = DEFAULT_PARTITIONS,
     options: dict | None = None,
+    batch_id: int | None = None,
 ) -> None:
     """Append (key, value) rows to a topic, both cast to string first.
 
     With the file transport a record goes to partition ``hash(key)`` (the
     value's hash when the key is null) and gets an offset above every offset
-    already in the topic.
+    already in the topic. With ``batch_id`` the records of an earlier try of
+    that batch are replaced; a topic is written either with or without one.
     """
     kv = messages.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
     if transport == "kafka":
@@ -82,7 +84,10 @@ def write_messages(
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
-    records.write.mode("append").parquet(folder)
+    if batch_id is None:
+        records.write.mode("append").parquet(folder)
+    else:
+        records.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
 
 def read_messages(
@@ -98,7 +103,7 @@ def read_messages(
             spark.read.format("kafka").options(**(options or {})).option("subscribe", topic)
             .option("startingOffsets", "earliest").load()
         )
-    return spark.read.schema(RECORD_SCHEMA).parquet(topic_folder(location, topic))
+    return spark.read.schema(RECORD_SCHEMA).parquet(topic_folder(location, topic)).select(*RECORD_SCHEMA.names)
 
 
 def stream_messages(
@@ -114,4 +119,4 @@ def stream_messages(
             spark.readStream.format("kafka").options(**(options or {})).option("subscribe", topic)
             .option("startingOffsets", "earliest").load()
         )
-    return spark.readStream.schema(RECORD_SCHEMA).parquet(topic_folder(location, topic))
+    return spark.readStream.schema(RECORD_SCHEMA).parquet(topic_folder(location, topic)).select(*RECORD_SCHEMA.names)

@@ -215,7 +215,7 @@ def _period_of(time: str = "time"):
 
 def _feature_stream(spark: SparkSession, base_dir: str, out: str, after=()) -> None:
     """Log arriving candles, refresh the feature periods they change, then run each
-    ``after(spark, out, touched)`` for the touched series.
+    ``after(spark, out, touched, batch_id)`` for the touched series.
 
     The log is partitioned by series and week. A batch reads only the log weeks
     from its cut on, and takes the rows before the cut that the widest frame
@@ -260,7 +260,7 @@ def _feature_stream(spark: SparkSession, base_dir: str, out: str, after=()) -> N
         prices.unpersist()
         cut.unpersist()
         for step in after:
-            step(spark, out, touched)
+            step(spark, out, touched, batch_id)
         df.unpersist()
 
     run_available(candles, f"{out}/_checkpoint", batch)
@@ -288,7 +288,7 @@ def _candle_schema():
     )
 
 
-def _write_summaries(spark: SparkSession, out: str, touched: DataFrame) -> None:
+def _write_summaries(spark: SparkSession, out: str, touched: DataFrame, batch_id: int) -> None:
     """Latest row and tail means of the touched series from their newest feature period.
 
     A series' last row always lies in its newest period, and its trailing means
@@ -472,10 +472,10 @@ def stream_forecast_publish(
     out = _folder(spark, out_dir, "stream-publish")
     topic_dir = f"{out}/topics"
 
-    def publish(spark: SparkSession, out: str, touched: DataFrame) -> None:
+    def publish(spark: SparkSession, out: str, touched: DataFrame, batch_id: int) -> None:
         rows = _newest_feature_rows(spark, out, touched, max(feat.FEATURE_WIDTHS))
         ahead = fc.naive_forecast(rows, KEY, steps, interval)
-        tp.write_messages(as_messages(ahead), FORECAST_TOPIC, topic_dir)
+        tp.write_messages(as_messages(ahead), FORECAST_TOPIC, topic_dir, batch_id=batch_id)
 
     _feature_stream(spark, base_dir, out, after=[publish])
     published = read_or_empty(spark, tp.topic_folder(topic_dir, FORECAST_TOPIC), tp.RECORD_SCHEMA)
