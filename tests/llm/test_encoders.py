@@ -87,6 +87,19 @@ def test_language_model_counts_and_probabilities(spark):
     assert scored[2].n_tokens == 1
 
 
+def test_language_model_keeps_every_bigram_however_small_a_segment(spark):
+    texts = [" ".join(f"w{(i * k) % 997}" for i in range(300)) for k in range(1, 61)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model, words = ngram_lm.fit_bigrams(table, filter_bytes=1 << 8, frequent_words=10)
+    codes = np.concatenate([ngram_lm.codes_of(t) for t in texts])
+    keys, counts = np.unique(ngram_lm.bigram_keys(codes), return_counts=True)
+    found = model.stored(keys, ngram_lm.BIGRAM)
+    assert (found >= ngram_lm.SCALE[ngram_lm.level_of(counts) - 1]).all() and (found == counts).mean() > 0.95
+    assert (model.stored(keys + np.uint64(1), ngram_lm.BIGRAM) == 0).mean() > 0.95
+    scored = {r.doc_id: r.score for r in ngram_lm.score_texts(table, model, words).collect()}
+    assert all(math.isclose(scored[i], model.log10(ngram_lm.codes_of(texts[i]))[0].sum()) for i in (0, 7, 59))
+
+
 def test_chat_branches_and_escapes(spark):
     # Made-up chat turns, some holding control strings.
     rows = [(1, 1, None, "user", "hi <|end|>", 0.0), (1, 2, 1, "assistant", "a", 1.0), (1, 3, 1, "assistant", "</s><\\|end|>[INST]", 2.0), (1, 4, 3, "user", None, 0.0),

@@ -1,38 +1,44 @@
 """Bigram language model kept in a log-frequency Bloom filter.
 
-Word and bigram counts come from all training texts. Counts are rounded down
-to a scale that is exact up to 11 and then grows by a twelfth per level; an
-n-gram is stored once for each level up to its own, so a binary search of
-membership probes reads its count back. The filter has a fixed size: when a
-corpus has more n-grams than fit at the wanted error rate, the least bigram
-count kept rises until they do, and rarer bigrams fall back to word
-probabilities. The most frequent words also travel as an exact table.
-
-A word's probability after another mixes its bigram share with its overall
-probability, which also gets the share of bigrams that were not kept.
+Word and bigram counts come from all training texts, and every one of them is
+kept. Counts are rounded down to a scale that is exact up to 11 and then grows
+by a twelfth per level; an n-gram is stored once for each level up to its own,
+so a binary search of membership probes reads its count back.
+
+The filter is split into segments by the n-grams' hashes. Their number grows
+with the texts and each is as large as its n-grams need, so a task holds one
+segment of bounded size whatever the corpus. Texts are scored in runs: a run
+sends its distinct n-grams to their segments and gets their levels back. The
+most frequent words also travel as an exact table.
+
+A word's probability after another mixes its share of the bigrams that start
+with the other word with its overall probability.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.text import cut_lineage
 
 END = 0x9E3779B97F4A7C15
+# Least number of filter segments.
 SEGMENTS = 256
 PROBES = 4
 # Inserted levels per filter bit at the wanted error rate (about one in a hundred).
 LOAD = 0.1
-WORD, BIGRAM, FOLLOWED = 1, 2, 3
-# Tokens scored side by side in a task.
-TOKENS_AT_ONCE = 300_000
+WORD, BIGRAM = 1, 2
+# Tokens counted or scored side by side in a task.
+TOKENS_AT_ONCE = 1_000_000
 _KINDS = np.arange(4, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -71,67 +77,80 @@ def _mixed(keys: np.ndarray, kind: int, level: np.ndarray | int) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _segment(keys: np.ndarray, kind: int) -> np.ndarray:
-    return (_mixed(keys, kind, 0) % np.uint64(SEGMENTS)).astype(np.int64)
+def _placed(keys: np.ndarray, kind: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Segment of each n-gram and the 32 bits that stand for it there."""
+    hashed = _mixed(keys, kind, 0)
+    return ((hashed >> np.uint64(32)) % np.uint64(parts)).astype(np.int32), hashed.astype(np.uint32)
 
 
-def _bits(keys: np.ndarray, kind: int, level: np.ndarray | int, size: int) -> Iterator[np.ndarray]:
+def _bits(grams: np.ndarray, level: np.ndarray, size: int) -> Iterator[np.ndarray]:
     """Bit positions of one membership inside a segment of ``size`` bits, a power of two."""
-    hashed = _mixed(keys, kind, level)
+    hashed = _mixed(grams.astype(np.uint64), 0, level)
     step = hashed >> np.uint64(32) | np.uint64(1)
     for i in range(PROBES):
         yield ((hashed + np.uint64(i) * step) & np.uint64(size - 1)).astype(np.int64)
 
 
+def _filled(grams: np.ndarray, levels: np.ndarray) -> bytes:
+    """A segment that holds each of ``grams`` at all levels up to its own."""
+    size = 1 << max(6, math.ceil(math.log2(max(levels.sum(), 1) / LOAD)))
+    held = np.zeros(size, bool)
+    level = 1
+    while len(grams):
+        for bit in _bits(grams, np.array(level), size):
+            held[bit] = True
+        stay = levels > level
+        grams, levels, level = grams[stay], levels[stay], level + 1
+    return np.packbits(held, bitorder="little").tobytes()
+
+
+def _levels(segment: bytes, grams: np.ndarray) -> np.ndarray:
+    """Levels read back from a segment; 0 for n-grams that are not in it."""
+    bits = np.frombuffer(segment, np.uint8)
+
+    def has(rows: np.ndarray, level: np.ndarray) -> np.ndarray:
+        found = np.ones(len(rows), bool)
+        for bit in _bits(grams[rows], level, len(bits) * 8):
+            found &= bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
+        return found
+
+    low = np.zeros(len(grams), np.int64)
+    high = np.zeros(len(grams), np.int64)
+    rows = np.arange(len(grams))
+    rows = rows[has(rows, np.ones(len(rows), np.int64))]
+    low[rows] = 1
+    # Double the step while the next level is a member, then halve it.
+    rising, jump = rows, 1
+    while len(rising):
+        ahead = np.minimum(low[rising] + jump, len(SCALE))
+        there = has(rising, ahead) & (ahead > low[rising])
+        low[rising[there]] = ahead[there]
+        high[rising[~there]] = np.maximum(ahead[~there], low[rising[~there]] + 1)
+        rising, jump = rising[there], jump * 2
+    open_rows = rows[high[rows] - low[rows] > 1]
+    while len(open_rows):
+        middle = (low[open_rows] + high[open_rows]) // 2
+        there = has(open_rows, middle)
+        low[open_rows[there]] = middle[there]
+        high[open_rows[~there]] = middle[~there]
+        open_rows = open_rows[high[open_rows] - low[open_rows] > 1]
+    return low
+
+
+def _counts(levels: np.ndarray) -> np.ndarray:
+    return np.where(levels > 0, SCALE[np.maximum(levels, 1) - 1], 0)
+
+
 @dataclass(frozen=True)
-class BigramModel:
-    """Filter bytes, the least level kept for bigrams, exact frequent words, and corpus totals."""
+class WordTable:
+    """Exact counts of the most frequent words, and what turns counts into probabilities."""
 
-    bits: np.ndarray
-    least: int
     codes: np.ndarray
     counts: np.ndarray
     tokens: int
     distinct: int
     trust: float
 
-    def stored(self, keys: np.ndarray, kind: int) -> np.ndarray:
-        """Counts read back from the filter, rounded down; 0 for n-grams that are not in it."""
-        # Frequent n-grams need the most probes, so each distinct one is looked up once.
-        keys, places = np.unique(keys, return_inverse=True)
-        size = len(self.bits) * 8 // SEGMENTS
-        base = _segment(keys, kind) * (size // 8)
-        first = self.least if kind == BIGRAM else 1
-
-        def has(rows: np.ndarray, level: np.ndarray) -> np.ndarray:
-            found = np.ones(len(rows), bool)
-            for bit in _bits(keys[rows], kind, level, size):
-                found &= self.bits[base[rows] + (bit >> 3)] >> (bit & 7).astype(np.uint8) & 1 == 1
-            return found
-
-        low = np.zeros(len(keys), np.int64)
-        rows = np.arange(len(keys))
-        rows = rows[has(rows, np.full(len(rows), first))]
-        low[rows] = first
-        jump = 1
-        # Double the step while the next level is a member, then halve it.
-        rising = rows
-        high = np.zeros(len(keys), np.int64)
-        while len(rising):
-            ahead = np.minimum(low[rising] + jump, len(SCALE))
-            there = has(rising, ahead) & (ahead > low[rising])
-            low[rising[there]] = ahead[there]
-            high[rising[~there]] = np.maximum(ahead[~there], low[rising[~there]] + 1)
-            rising, jump = rising[there], jump * 2
-        open_rows = rows[high[rows] - low[rows] > 1]
-        while len(open_rows):
-            middle = (low[open_rows] + high[open_rows]) // 2
-            there = has(open_rows, middle)
-            low[open_rows[there]] = middle[there]
-            high[open_rows[~there]] = middle[~there]
-            open_rows = open_rows[high[open_rows] - low[open_rows] > 1]
-        return np.where(low > 0, SCALE[np.maximum(low, 1) - 1], 0)[places]
-
     def frequent(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which codes are in the exact table, and their counts there."""
         if not len(self.codes):
@@ -140,101 +159,139 @@ class BigramModel:
         known = self.codes[at] == codes
         return known, np.where(known, self.counts[at], 0)
 
+    def alone(self, counts: np.ndarray) -> np.ndarray:
+        """Probability of words with these counts, whatever comes before."""
+        return (counts + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
+
+    def log10(self, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """log10 probability of each token, given its count and that of its bigram; the last one comes before the first."""
+        earlier = np.concatenate([counts[-1:], counts[:-1]])
+        share = np.minimum(pairs, earlier) / np.maximum(earlier, 1)
+        trust = np.where(earlier > 0, self.trust, 0)
+        return np.log10(trust * share + (1 - trust) * self.alone(counts))
+
+
+@dataclass(frozen=True)
+class BigramModel:
+    """Filter segments (``segment``, ``bits``), their number, and the table of frequent words."""
+
+    segments: DataFrame
+    parts: int
+    table: WordTable
+
+    @property
+    def tokens(self) -> int:
+        return self.table.tokens
+
+    @property
+    def distinct(self) -> int:
+        return self.table.distinct
+
+    def stored(self, keys: np.ndarray, kind: int) -> np.ndarray:
+        """Counts of a few n-grams read back from their segments, rounded down; 0 for those not in the filter."""
+        places, grams = _placed(keys, kind, self.parts)
+        levels = np.zeros(len(keys), np.int64)
+        for row in self.segments.where(F.col("segment").isin(np.unique(places).tolist())).toLocalIterator():
+            levels[places == row.segment] = _levels(row.bits, grams[places == row.segment])
+        return _counts(levels)
+
     def log10(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """log10 probability of each token after the one before; which are in the exact table, and their counts."""
-        known, exact = self.frequent(codes)
-        counts = exact.copy()
-        rare = np.flatnonzero(~known)
-        counts[rare] = self.stored(codes[rare], WORD)
-        alone = (counts + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
-        before = np.concatenate([codes[-1:], codes[:-1]])
-        earlier = np.concatenate([counts[-1:], counts[:-1]])
-        followed = self.stored(before >> np.uint64(32), FOLLOWED)
-        earlier = np.maximum(np.maximum(earlier, followed), 1)
-        pairs = np.zeros(len(codes), np.int64)
-        rows = np.flatnonzero(followed > 0)
-        pairs[rows] = np.minimum(self.stored(bigram_keys(codes)[rows], BIGRAM), followed[rows])
-        chance = (self.trust * pairs + (earlier - self.trust * followed) * alone) / earlier
-        return np.log10(chance), known, counts
+        known, counts = self.table.frequent(codes)
+        counts = np.where(known, counts, self.stored(codes, WORD))
+        return self.table.log10(counts, self.stored(bigram_keys(codes), BIGRAM)), known, counts
 
 
-def count_ngrams(texts: DataFrame) -> DataFrame:
-    """Counts of all words (kind 1, key: word code) and bigrams (kind 2) of the column ``text``."""
+def _runs(texts: list[str | None]) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Word codes of texts side by side, about ``TOKENS_AT_ONCE`` at a time, with the first text's position."""
+    codes, held, start = [], 0, 0
+    for i, text in enumerate(texts):
+        codes.append(codes_of(text))
+        held += len(codes[-1])
+        if held >= TOKENS_AT_ONCE:
+            yield start, codes
+            codes, held, start = [], 0, i + 1
+    if codes:
+        yield start, codes
 
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = [codes_of(t) for t in batch.column("text").to_pylist()]
-            if codes:
-                for kind, keys in ((WORD, codes), (BIGRAM, map(bigram_keys, codes))):
-                    key, n = np.unique(np.concatenate(list(keys)), return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), kind, np.int8)), pa.array(key.view(np.int64)), pa.array(n)], ["kind", "key", "n"])
 
-    return texts.select("text").mapInArrow(partial, "kind tinyint, key bigint, n bigint").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """One binary value for the part of ``values`` between each two neighbouring ``ends``."""
+    offsets = (ends * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
-def fit_bigrams(texts: DataFrame, filter_bytes: int = 1 << 26, frequent_words: int = 200_000, trust: float = 0.6) -> tuple[BigramModel, DataFrame]:
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and the sums of their counts."""
+    if not len(keys):
+        return keys, np.zeros(0, np.int64)
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[starts], np.add.reduceat(counts[order].astype(np.int64), starts)
+
+
+def count_ngrams(texts: DataFrame, parts: int) -> DataFrame:
+    """Filter segments of the column ``text``, each with the exact counts of its words (``codes``, ``counts``)."""
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, codes in _runs(batch.column("text").to_pylist()):
+                joined = np.concatenate(codes)
+                columns = [pa.array(np.arange(parts, dtype=np.int32))]
+                for kind, keys in ((WORD, joined), (BIGRAM, bigram_keys(joined))):
+                    keys, n = np.unique(keys, return_counts=True)
+                    places, grams = _placed(keys, kind, parts)
+                    order = np.argsort(places, kind="stable")
+                    ends = np.searchsorted(places[order], np.arange(parts + 1))
+                    columns += [_packed((keys if kind == WORD else grams)[order], ends), _packed(n[order].astype(np.uint32), ends)]
+                yield pa.RecordBatch.from_arrays(columns, ["segment", "words", "word_n", "pairs", "pair_n"])
+
+    def build(group: pa.Table) -> pa.Table:
+        words, counts = _summed(_joined(group["words"], np.uint64), _joined(group["word_n"], np.uint32))
+        pairs, pair_counts = _summed(_joined(group["pairs"], np.uint32), _joined(group["pair_n"], np.uint32))
+        grams = np.concatenate([_placed(words, WORD, parts)[1], pairs])
+        bits = _filled(grams, level_of(np.concatenate([counts, pair_counts])))
+        return pa.table({
+            "segment": group["segment"][:1], "bits": pa.array([bits], pa.binary()),
+            "codes": pa.array([words.view(np.int64)], pa.list_(pa.int64())), "counts": pa.array([counts], pa.list_(pa.int64())),
+        })
+
+    counted = texts.select("text").mapInArrow(partial, "segment int, words binary, word_n binary, pairs binary, pair_n binary")
+    return counted.groupBy("segment").applyInArrow(build, "segment int, bits binary, codes array<bigint>, counts array<bigint>")
+
+
+def fit_bigrams(texts: DataFrame, filter_bytes: int = 1 << 22, frequent_words: int = 200_000, trust: float = 0.6) -> tuple[BigramModel, DataFrame]:
     """The model of all ``texts`` (column ``text``) and the exact word counts (``code``, ``n``).
 
-    ``filter_bytes`` (a power of two) and ``frequent_words`` bound what is sent
-    to the driver and the workers. ``trust`` is the weight of kept bigrams.
+    ``filter_bytes`` is about the most that one segment of the filter takes; more
+    texts get more segments. ``frequent_words`` bounds what is sent to the driver
+    and all workers. ``trust`` is the weight of bigrams.
     """
-    least_count = 2
-    ngrams = cut_lineage(count_ngrams(texts).where((F.col("kind") == WORD) | (F.col("n") >= least_count)))
-    words = ngrams.where(F.col("kind") == WORD).select(F.col("key").alias("code"), "n")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # A bigram takes about four bytes of text or more.
+    parts = max(SEGMENTS, math.ceil(size / 4 / (filter_bytes * 8 * LOAD)))
+    segments = cut_lineage(count_ngrams(texts, parts))
+    words = segments.select(F.explode(F.arrays_zip("codes", "counts")).alias("word")).select(F.col("word.codes").alias("code"), F.col("word.counts").alias("n"))
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = words.orderBy(F.desc("n"), "code").limit(frequent_words).toArrow()
     codes, counts = top["code"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(codes)
-    pairs = ngrams.where(F.col("kind") == BIGRAM)
-    followed = pairs.groupBy(F.shiftrightunsigned("key", 32).alias("key")).agg(F.sum("n").alias("n"))
-
-    # How many bigrams have each count decides the least count that fits; few distinct counts reach the driver.
-    octaves = pairs.groupBy(F.least("n", F.lit(4096)).alias("n")).count().toArrow()
-    spread = np.array([octaves["n"].to_numpy(), octaves["count"].to_numpy()])
-    room = filter_bytes * 8 * LOAD - 2 * distinct
-    least = int(level_of(np.array([least_count]))[0])
-    while least < len(SCALE) and (np.maximum(level_of(spread[0]) - least + 1, 0) * spread[1]).sum() > max(room, 0):
-        least += 1
-    entries = ngrams.select("kind", "key", "n").unionAll(followed.select(F.lit(FOLLOWED).cast("tinyint").alias("kind"), "key", "n"))
-    bits = np.zeros(filter_bytes, np.uint8)
-    for row in _segments(entries, filter_bytes, least).toLocalIterator():
-        size = filter_bytes // SEGMENTS
-        bits[row.segment * size : (row.segment + 1) * size] |= np.frombuffer(row.bits, np.uint8)
-    return BigramModel(bits, least, codes[order], counts[order], tokens, distinct, trust), words
-
-
-def _segments(entries: DataFrame, filter_bytes: int, least: int) -> DataFrame:
-    """The filter in segments, each built by the one task that gets its n-grams."""
-    size = filter_bytes * 8 // SEGMENTS
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kinds, keys, counts = (batch.column(c).to_numpy() for c in ("kind", "key", "n"))
-            segment = np.zeros(len(keys), np.int64)
-            for kind in (WORD, BIGRAM, FOLLOWED):
-                rows = kinds == kind
-                segment[rows] = _segment(keys[rows].view(np.uint64), kind)
-            yield pa.RecordBatch.from_arrays([pa.array(segment), batch.column("kind"), batch.column("key"), pa.array(level_of(counts))], ["segment", "kind", "key", "level"])
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Zeroed memory is only taken up where it is written, in this task's segments.
-        built, seen = np.zeros(filter_bytes, np.uint8), np.zeros(SEGMENTS, bool)
-        for batch in batches:
-            segments, kinds, keys, levels = (batch.column(c).to_numpy() for c in ("segment", "kind", "key", "level"))
-            seen[segments] = True
-            for kind in (WORD, BIGRAM, FOLLOWED):
-                first = least if kind == BIGRAM else 1
-                rows = np.flatnonzero((kinds == kind) & (levels >= first))
-                times = levels[rows] - first + 1
-                each = np.repeat(rows, times)
-                level = first + np.arange(len(each)) - np.repeat(np.cumsum(times) - times, times)
-                for bit in _bits(keys[each].view(np.uint64), kind, level, size):
-                    np.bitwise_or.at(built, segments[each] * (size // 8) + (bit >> 3), np.uint8(1) << (bit & 7).astype(np.uint8))
-        for segment in np.flatnonzero(seen):
-            yield pa.RecordBatch.from_pydict({"segment": [int(segment)], "bits": [built[segment * size // 8 : (segment + 1) * size // 8].tobytes()]})
-
-    placed = entries.mapInArrow(place, "segment bigint, kind tinyint, key bigint, level bigint")
-    return placed.repartition("segment").mapInArrow(build, "segment bigint, bits binary")
+    return BigramModel(segments.select("segment", "bits"), parts, WordTable(codes[order], counts[order], tokens, distinct, trust)), words
+
+
+def _asked(words: np.ndarray, at: np.ndarray, known: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What a run of tokens ``words[at]`` asks the filter: segments, n-grams, their order by segment, and each token's bigram.
+
+    The distinct bigrams come first, then the words that are not ``known``.
+    """
+    pairs, places = np.unique(bigram_keys(words[at]), return_inverse=True)
+    segments, grams = map(np.concatenate, zip(_placed(pairs, BIGRAM, parts), _placed(words[~known], WORD, parts)))
+    return segments, grams, np.argsort(segments, kind="stable"), places
 
 
 def score_texts(documents: DataFrame, model: BigramModel, words: DataFrame) -> DataFrame:
@@ -244,35 +301,69 @@ def score_texts(documents: DataFrame, model: BigramModel, words: DataFrame) -> D
     join; frequent words never take part in it, so no key is hot. Null and
     empty texts hold one token, the end.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    total = model.tokens + 0.5 * (model.distinct + 1)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lm = shared.value
+    shared = documents.sparkSession.sparkContext.broadcast(model.table)
+    parts, total = model.parts, model.tokens + 0.5 * (model.distinct + 1)
+    # A run is one row with its tokens, and one for each segment it asks; a segment's own row has run -1.
+    kinds = "segment int, run bigint, grams binary, doc_ids array<bigint>, sizes array<bigint>, words binary, places binary"
+    names = [k.split()[0] for k in kinds.split(", ")]
+    types = [pa.int32(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run = TaskContext.get().partitionId() << 32
         for batch in batches:
-            texts, names = batch.column("text").to_pylist(), batch.column("doc_id")
-            at = 0
-            while at < len(texts):
-                # Many documents are scored as one sequence: each ends with the end code, where the next one starts.
-                codes, held, start = [], 0, at
-                while at < len(texts) and held < TOKENS_AT_ONCE:
-                    codes.append(codes_of(texts[at]))
-                    held += len(codes[-1])
-                    at += 1
-                ends = np.cumsum([0, *map(len, codes)])
-                joined = np.concatenate(codes)
-                logs, known, counts = lm.log10(joined)
-                base = np.where(known, np.log10((counts + 0.5) / total), 0)
-                rest = np.concatenate([[0], np.cumsum(~known)])[ends].astype(np.int32)
-                sums = [np.add.reduceat(x, ends[:-1]) for x in (known.astype(np.int64), base, logs)]
-                yield pa.RecordBatch.from_arrays(
-                    [names[start:at], pa.array(np.diff(ends)), *map(pa.array, sums), pa.ListArray.from_arrays(rest, pa.array(joined[~known].view(np.int64)))],
-                    ["doc_id", "n_tokens", "n_known", "base_score", "score", "rest"],
-                )
-
+            doc_ids = batch.column("doc_id")
+            for start, codes in _runs(batch.column("text").to_pylist()):
+                words, at = np.unique(np.concatenate(codes), return_inverse=True)
+                segments, grams, order, _ = _asked(words, at, shared.value.frequent(words)[0], parts)
+                asked, starts = np.unique(segments[order], return_index=True)
+                own = [[(run + (run >> 32)) % parts], [run], [None], [doc_ids[start : start + len(codes)].to_pylist()], [list(map(len, codes))], [words.tobytes()], [at.astype(np.uint32).tobytes()]]
+                yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(own, types)], names)
+                sent = [pa.array(asked), pa.array(np.full(len(asked), run)), _packed(grams[order], np.append(starts, len(grams)))]
+                yield pa.RecordBatch.from_arrays(sent + [pa.nulls(len(asked), t) for t in types[3:]], names)
+                run += 1
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, bits = -1, b""
+        for batch in batches:
+            levels = []
+            for segment, run, grams, tokens in zip(*(batch.column(c).to_pylist() for c in ("segment", "run", "grams")), batch.column("words").is_valid().to_pylist()):
+                if run < 0:
+                    held, bits = segment, grams
+                asks = run >= 0 and not tokens
+                # A segment without any n-gram has no row.
+                found = _levels(bits, np.frombuffer(grams, np.uint32)) if asks and held == segment else np.zeros(len(grams) // 4 if asks else 0)
+                levels.append(found.astype(np.uint16).tobytes())
+            answered = batch.set_column(2, "grams", pa.array(levels, pa.binary()))
+            yield answered.filter(pa.array(batch.column("run").to_numpy() >= 0))
+
+    def score(group: pa.Table) -> pa.Table:
+        lm = shared.value
+        own = group.filter(group["words"].is_valid()).to_pylist()[0]
+        answers = group.filter(group["words"].is_null()).sort_by("segment")
+        words, at = np.frombuffer(own["words"], np.uint64), np.frombuffer(own["places"], np.uint32)
+        known, exact = lm.frequent(words)
+        _, grams, order, places = _asked(words, at, known, parts)
+        stored = np.zeros(len(grams), np.int64)
+        stored[order] = _counts(_joined(answers["grams"], np.uint16).astype(np.int64))
+        counts = exact.copy()
+        counts[~known] = stored[len(grams) - (~known).sum() :]
+        logs = lm.log10(counts[at], stored[places])
+        ends = np.cumsum([0, *own["sizes"]])
+        base = np.where(known, np.log10(lm.alone(exact)), 0)[at]
+        rare = ~known[at]
+        rest = np.concatenate([[0], np.cumsum(rare)])[ends].astype(np.int32)
+        sums = [np.add.reduceat(x, ends[:-1]) for x in ((~rare).astype(np.int64), base, logs)]
+        return pa.Table.from_arrays(
+            [pa.array(own["doc_ids"], pa.int64()), pa.array(np.diff(ends)), *map(pa.array, sums), pa.ListArray.from_arrays(rest, pa.array(words[at][rare].view(np.int64)))],
+            ["doc_id", "n_tokens", "n_known", "base_score", "score", "rest"],
+        )
+
+    empty = [F.lit(None).cast(k.split()[1]).alias(k.split()[0]) for k in kinds.split(", ")[3:]]
+    filters = model.segments.select("segment", F.lit(-1).cast("bigint").alias("run"), F.col("bits").alias("grams"), *empty)
+    asked = documents.select("doc_id", "text").mapInArrow(ask, kinds).unionAll(filters)
+    answered = asked.repartition("segment").sortWithinPartitions("segment", "run").mapInArrow(answer, kinds)
     scored = cut_lineage(
-        documents.select("doc_id", "text")
-        .mapInArrow(score, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, rest array<bigint>")
+        answered.groupBy("run").applyInArrow(score, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, rest array<bigint>")
         .withColumn("row", F.monotonically_increasing_id())
     )
     rest = (
