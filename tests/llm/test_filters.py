@@ -163,3 +163,15 @@ def test_line_dedup_equals_brute_force(spark):
     assert all(r.n_chars == len(r.text or "") for r in rows)
     assert line_dedup.drop_repeated_lines(table.limit(0)).count() == 0
     assert re.search("Python|Arrow|Pandas", got._jdf.queryExecution().toString()) is None
+
+
+def test_line_dedup_of_few_spaces(spark):
+    chinese = "春天的早晨河边的柳树刚刚发芽孩子们在草地上放风筝"
+    japanese = "昨日は友達と一緒に海まで歩いて行きました。"
+    link = "https://example.org/some/long/path/to/page/"
+    texts = [
+        f"{chinese}\n{japanese}\nTable of contents\n{link}1\n1.", f"{chinese}\nfirst", f"{chinese.replace('河', '湖')}\nsecond",
+        f"{japanese[:9]}{japanese[10:]}\nthird", f"table of contents\n{link}2\n1.", f"{chinese[:12]}\nfourth",
+    ]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(docs(spark, texts)).collect()}
+    assert got == {0: texts[0], 1: "first", 2: "second", 3: "third", 4: f"{link}2\n1.", 5: texts[5]}

@@ -5,7 +5,8 @@ to it or one word edit away (a word changed, added or left out). Near lines
 are found by their deletion neighbourhoods: a line is hashed once without each
 of its words, and lines one edit apart share such a hash at the same gap, or
 the hash of the shorter line itself. Only lines that share their first or last
-half with another one can be that close, so only they are expanded.
+half with another one can be that close, so only they are expanded. In scripts
+written without spaces a character takes the place of a word.
 
 Nothing pairs up lines within a group: each group of equal hashes is reduced
 to its earliest line. Texts are not shuffled while the lists of near and
@@ -47,6 +48,17 @@ def _line_texts(documents: DataFrame) -> DataFrame:
     )
 
 
+def _unspaced() -> Column:
+    """Whether ``content`` is in a script without spaces: mostly characters of three bytes, in long runs."""
+    size = F.char_length("content")
+    return (F.octet_length("content") > 2 * size) & (size > 12 * F.size(F.split("content", " ")))
+
+
+def _words() -> Column:
+    """What an edit changes in ``content``: its words, or its characters where they are not spaced."""
+    return F.when(_unspaced(), F.split("content", "")).otherwise(F.split("content", " "))
+
+
 def _ends(words: Column) -> Column:
     """Hashes of the first and last halves by which a line meets others one edit away.
 
@@ -60,10 +72,11 @@ def _ends(words: Column) -> Column:
     )))
 
 
-def repeated_lines(documents: DataFrame, least_words: int, near_words: int) -> DataFrame:
+def repeated_lines(documents: DataFrame, least_chars: int, near_words: int) -> DataFrame:
     """Columns ``row`` and ``line`` of each line with an earlier equal or near one."""
-    words = _line_texts(documents).withColumn("words", F.split("content", " ")).where(F.size("words") >= least_words)
-    lines = cut_lineage(words.select("row", "line", "place", *KEY, F.when(F.size("words") >= near_words, _ends(F.col("words"))).alias("ends")))
+    words = _line_texts(documents).where(F.char_length("content") >= least_chars).withColumn("words", _words())
+    long = F.size("words") >= F.when(_unspaced(), 2 * near_words).otherwise(near_words)
+    lines = cut_lineage(words.select("row", "line", "place", *KEY, F.when(long, _ends(F.col("words"))).alias("ends")))
     first = cut_lineage(lines.groupBy(KEY).agg(F.min("place").alias("first"), F.count("*").alias("times")))
     halves = lines.select(*KEY, F.explode("ends").alias("end"))
     common = halves.groupBy("end").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low != high").select("end")
@@ -75,13 +88,12 @@ def repeated_lines(documents: DataFrame, least_words: int, near_words: int) -> D
 
 def _near_lines(lines: DataFrame) -> DataFrame:
     """Keys of distinct lines (``content``, ``place``) that have an earlier one a word edit away; ``near`` is true."""
-    words = F.split("content", " ")
     # Gap 0 is the whole line, gap i the line without its i-th word.
     variant = F.transform(F.sequence(F.lit(0), F.size("words")), lambda i: F.xxhash64(F.when(i == 0, F.col("words")).otherwise(
         F.concat(F.slice("words", 1, F.greatest(i - 1, F.lit(0))), F.slice("words", i + 1, F.size("words")))
     )))
     variants = cut_lineage(
-        lines.withColumn("words", words).select(*KEY, "place", F.posexplode(variant).alias("gap", "variant"))
+        lines.withColumn("words", _words()).select(*KEY, "place", F.posexplode(variant).alias("gap", "variant"))
     )
     groups = cut_lineage(variants.groupBy("variant", "gap").agg(F.min("place").alias("earliest")))
     whole = groups.where("gap = 0").select("variant", "earliest")
@@ -97,17 +109,18 @@ def _near_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def drop_repeated_lines(documents: DataFrame, least_words: int = 5, near_words: int = 10) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, least_chars: int = 9, near_words: int = 10) -> DataFrame:
     """``documents`` without lines that an earlier document or line already has, all columns kept.
 
-    Lines under ``least_words`` words (headings, list items) stay; lines of
-    ``near_words`` or more also count as repeated when one word differs. Case
-    and outer spaces do not matter. A document left without any text is
+    Lines under ``least_chars`` characters (numbers, brackets, list marks) stay;
+    lines of ``near_words`` or more also count as repeated when one word differs,
+    and lines without spaces, of twice as many characters, when one character
+    does. Case and outer spaces do not matter. A document left without any text is
     dropped; null and empty texts stay as they are. ``n_chars``, where it is a
     column, follows the text. Documents without a doc_id count as the
     earliest; repeated rows are one document and stay alike.
     """
-    found = _sent(repeated_lines(documents, least_words, near_words).groupBy("row").agg(F.collect_set("line").alias("gone")))
+    found = _sent(repeated_lines(documents, least_chars, near_words).groupBy("row").agg(F.collect_set("line").alias("gone")))
     # The whole row travels as one column, so no name can clash.
     whole = documents.select(F.struct("*").alias("document"), _row(documents).alias("row")).join(found, "row", "left")
     lines = F.split("document.text", "\n")
