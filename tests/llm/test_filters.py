@@ -118,6 +118,13 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == table.columns and sorted(r.doc_id for r in kept.collect()) == [0, 3, 4]
 
 
+def test_texts_that_share_an_id_are_judged_each_for_itself(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(80)) for x in "abcd")
+    rows = [(0, a), (1, a), (1, b), (2, c), (2, d), (2, d), (3, b)]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted([(0, a), (1, b), (2, c), (2, d)])
+
+
 def test_fingerprint_of_few_words():
     import xxhash
 

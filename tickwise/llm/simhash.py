@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.components import connected_components
-from tickwise.llm.text import cut_lineage, per_text
+from tickwise.llm.text import cut_lineage, free_name, per_text
 
 _SHIFTS = np.arange(64, dtype=np.uint64)
 
@@ -112,6 +112,18 @@ def near_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     )
 
 
+def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """Each distinct ``fp`` with its ``component_id``, and whether it is the ``first``: the one its group is kept by."""
+    least = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
+    joined = connected_components(near_fingerprints(least.select("fp"), max_bits))
+    named = least.join(joined, least["fp"] == joined["node"], "left").select(
+        "fp", "first_id", F.coalesce("root", "fp").alias("root")
+    )
+    known = F.when(F.col("first_id").isNotNull(), F.struct("first_id", "fp"))
+    roots = named.groupBy("root").agg(F.min(known).alias("least"))
+    return named.join(roots, "root").select("fp", F.col("least.first_id").alias("component_id"), (F.col("fp") == F.col("least.fp")).alias("first"))
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Columns ``doc_id``, ``fp`` and ``component_id`` for every document.
 
@@ -121,21 +133,21 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
     without a doc_id keep a row but give no component its name.
     """
     prints = cut_lineage(documents.select("doc_id", fingerprints(shingle_words)(documents["text"]).alias("fp")))
-    least = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    joined = connected_components(near_fingerprints(least.select("fp"), max_bits))
-    named = least.join(joined, least["fp"] == joined["node"], "left").select(
-        "fp", "first_id", F.coalesce("root", "fp").alias("root")
-    )
-    roots = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(named.join(roots, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    return prints.join(_groups(prints, max_bits), "fp").select("doc_id", "fp", "component_id")
 
 
 def keep_one_per_group(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """Each near-duplicate group's document with the least doc_id, with all its columns.
 
-    Repeated rows of that id are reduced to one; documents without a doc_id stay.
+    Different texts under one doc_id are judged each for itself; repeated rows
+    are reduced to one. Documents without a doc_id stay.
     """
-    groups = near_duplicates(documents, shingle_words, max_bits)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    known = documents.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    key = free_name(documents, "text_key")
+    prints = cut_lineage(documents.select(
+        "doc_id", fingerprints(shingle_words)(documents["text"]).alias("fp"), F.xxhash64(documents["text"]).alias(key)
+    ))
+    first = _groups(prints, max_bits).where("first").select("fp", F.col("component_id").alias("doc_id"))
+    kept = prints.join(first, ["doc_id", "fp"]).groupBy("doc_id", "fp").agg(F.min(key).alias(key)).select("doc_id", key)
+    known = documents.where("doc_id is not null").withColumn(key, F.xxhash64("text"))
+    known = known.join(kept, ["doc_id", key], "left_semi").dropDuplicates(["doc_id", key])
     return known.select(documents.columns).unionAll(documents.where("doc_id is null"))
