@@ -7,9 +7,10 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tickwise.llm import byte_bpe, chat, ngram_lm, page_text, token_files, vector_search
+from tickwise.llm import byte_bpe, chat, ngram_lm, page_text, piece_ids, token_files, vector_search
 from tickwise.session import scratch_folder
 
 ODD_TEXTS = ["", None, "Hello  there, I'll  go\n\n", "a" * 3000, " " * 50 + "x", "ünï\x1c \x85 日本語 🙂", "ab" * 999, "<|endoftext|> </s>"]
@@ -58,17 +59,32 @@ def test_token_files_hold_documents_in_id_order(spark):
         start += len(ids)
 
 
-def test_words_are_encoded_in_parts_as_in_whole_texts():
+# Made-up texts where a cut in the wrong place would change the ids.
+TRICKY_TEXTS = [
+    "don'time ('s it's 'S", "x1y22 3.14e-10 (a)b) --A--", "a<\u0338b 1\u0301 e\u0301e Stra\u00dfe9", "<|endoftext|>a \x1c\x00b\x7f a\u00a0b",
+    "ends in blanks  ", " next", "a\n\nb \n c\t d\n", "\u3000 x \u00c9t\u00e9\u00d7 \u00a0y",
+]
+
+
+@pytest.mark.parametrize("name, words", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_texts_encoded_in_pieces_equal_whole_texts(name, words, monkeypatch):
     from tokenizers import Tokenizer
 
-    path = vocabulary("word_bpe_49k.json")
-    known = Tokenizer.from_file(path)
+    known = Tokenizer.from_file(vocabulary(name))
     known.encode_special_tokens = True
-    with open(path, encoding="utf-8") as model:
-        parts = token_files.WordTokenizer(model.read())
-    # Made-up words where a cut in the wrong place would change the ids.
-    for text in ("don'time ('s it's 'S", "x1y22 3.14e-10 (a)b) --A--", "a<\u0338b 1\u0301 e\u0301e Stra\u00dfe9", "<|endoftext|>a \x1c\x00b\x7f a\u00a0b"):
-        assert np.frombuffer(parts.encode(text), "<u4").tolist() == known.encode(text, add_special_tokens=False).ids
+    with open(vocabulary(name), encoding="utf-8") as model:
+        encoder = piece_ids.PieceEncoder(piece_ids.library_encoder(model.read(), words), piece_ids.cuts_words if words else piece_ids.cuts_byte_level, words)
+    rng = random.Random(4)
+    texts = [*ODD_TEXTS, *TRICKY_TEXTS, *("".join(rng.choices("".join(TRICKY_TEXTS), k=40)) for _ in range(2000))]
+    want = [known.encode(t or "", add_special_tokens=False).ids for t in texts]
+    # A small memory is emptied again and again, and texts are taken a few at a time.
+    monkeypatch.setattr(piece_ids, "KNOWN_PIECES", 500)
+    monkeypatch.setattr(piece_ids, "TEXT_BYTES", 1000)
+    for _ in range(2):
+        got = []
+        for ids, sizes in encoder.encode(pa.array(texts)):
+            got += [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])]
+        assert got == want
 
 
 def test_language_model_counts_and_probabilities(spark):
@@ -87,6 +103,13 @@ def test_language_model_counts_and_probabilities(spark):
     assert scored[2].n_tokens == 1
 
 
+def test_counting_sends_nothing_to_segments_without_ngrams():
+    counted = ngram_lm.counted_run(ngram_lm.codes_of("one two"), parts=1000)
+    # Three words and three bigrams, counting the end of the text.
+    assert 1 < counted.num_rows <= 6
+    assert all(w or p for w, p in zip(counted["words"].to_pylist(), counted["pairs"].to_pylist()))
+
+
 def test_language_model_keeps_every_bigram_however_small_a_segment(spark):
     texts = [" ".join(f"w{(i * k) % 997}" for i in range(300)) for k in range(1, 61)]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

@@ -38,7 +38,7 @@ PROBES = 4
 LOAD = 0.1
 WORD, BIGRAM = 1, 2
 # Tokens counted or scored side by side in a task.
-TOKENS_AT_ONCE = 1_000_000
+TOKENS_AT_ONCE = 4_000_000
 _KINDS = np.arange(4, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -221,6 +221,26 @@ def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
 
+def _squeezed(places: np.ndarray) -> bytes:
+    """Small whole numbers, compressed byte by byte: the first bytes of all, then the second ones, and so on."""
+    planes = places.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unsqueezed(content: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(content, 4 * size, "zstd", asbytes=True), np.uint8).reshape(4, size)
+    return np.ascontiguousarray(planes.T).view("<u4").reshape(-1)
+
+
+def _by_frequency(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes, the most frequent first, and the place of each token's code among them."""
+    words, at, counts = np.unique(codes, return_inverse=True, return_counts=True)
+    order = np.argsort(-counts, kind="stable")
+    rank = np.empty(len(order), np.uint32)
+    rank[order] = np.arange(len(order))
+    return words[order], rank[at]
+
+
 def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind)
 
@@ -235,21 +255,29 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[starts], np.add.reduceat(counts[order].astype(np.int64), starts)
 
 
+def counted_run(codes: np.ndarray, parts: int) -> pa.RecordBatch:
+    """N-grams of a run of tokens with their counts, one row for each segment that gets any."""
+    found = []
+    for kind, keys in ((WORD, codes), (BIGRAM, bigram_keys(codes))):
+        keys, n = np.unique(keys, return_counts=True)
+        places, grams = _placed(keys, kind, parts)
+        order = np.argsort(places, kind="stable")
+        found.append((places[order], (keys if kind == WORD else grams)[order], n[order].astype(np.uint32)))
+    hit = np.union1d(found[0][0], found[1][0])
+    columns = [pa.array(hit)]
+    for places, grams, n in found:
+        ends = np.append(np.searchsorted(places, hit), len(places))
+        columns += [_packed(grams, ends), _packed(n, ends)]
+    return pa.RecordBatch.from_arrays(columns, ["segment", "words", "word_n", "pairs", "pair_n"])
+
+
 def count_ngrams(texts: DataFrame, parts: int) -> DataFrame:
     """Filter segments of the column ``text``, each with the exact counts of its words (``codes``, ``counts``)."""
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, codes in _runs(batch.column("text").to_pylist()):
-                joined = np.concatenate(codes)
-                columns = [pa.array(np.arange(parts, dtype=np.int32))]
-                for kind, keys in ((WORD, joined), (BIGRAM, bigram_keys(joined))):
-                    keys, n = np.unique(keys, return_counts=True)
-                    places, grams = _placed(keys, kind, parts)
-                    order = np.argsort(places, kind="stable")
-                    ends = np.searchsorted(places[order], np.arange(parts + 1))
-                    columns += [_packed((keys if kind == WORD else grams)[order], ends), _packed(n[order].astype(np.uint32), ends)]
-                yield pa.RecordBatch.from_arrays(columns, ["segment", "words", "word_n", "pairs", "pair_n"])
+                yield counted_run(np.concatenate(codes), parts)
 
     def build(group: pa.Table) -> pa.Table:
         words, counts = _summed(_joined(group["words"], np.uint64), _joined(group["word_n"], np.uint32))
@@ -301,7 +329,7 @@ def score_texts(documents: DataFrame, model: BigramModel, words: DataFrame) -> D
     join; frequent words never take part in it, so no key is hot. Null and
     empty texts hold one token, the end.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model.table)
+    shared = documents.sparkSession.sparkContext.broadcast(vars(model.table))
     parts, total = model.parts, model.tokens + 0.5 * (model.distinct + 1)
     # A run is one row with its tokens, and one for each segment it asks; a segment's own row has run -1.
     kinds = "segment int, run bigint, grams binary, doc_ids array<bigint>, sizes array<bigint>, words binary, places binary"
@@ -310,13 +338,14 @@ def score_texts(documents: DataFrame, model: BigramModel, words: DataFrame) -> D
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run = TaskContext.get().partitionId() << 32
+        lm = WordTable(**shared.value)
         for batch in batches:
             doc_ids = batch.column("doc_id")
             for start, codes in _runs(batch.column("text").to_pylist()):
-                words, at = np.unique(np.concatenate(codes), return_inverse=True)
-                segments, grams, order, _ = _asked(words, at, shared.value.frequent(words)[0], parts)
+                words, at = _by_frequency(np.concatenate(codes))
+                segments, grams, order, _ = _asked(words, at, lm.frequent(words)[0], parts)
                 asked, starts = np.unique(segments[order], return_index=True)
-                own = [[(run + (run >> 32)) % parts], [run], [None], [doc_ids[start : start + len(codes)].to_pylist()], [list(map(len, codes))], [words.tobytes()], [at.astype(np.uint32).tobytes()]]
+                own = [[(run + (run >> 32)) % parts], [run], [None], [doc_ids[start : start + len(codes)].to_pylist()], [list(map(len, codes))], [words.tobytes()], [_squeezed(at)]]
                 yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(own, types)], names)
                 sent = [pa.array(asked), pa.array(np.full(len(asked), run)), _packed(grams[order], np.append(starts, len(grams)))]
                 yield pa.RecordBatch.from_arrays(sent + [pa.nulls(len(asked), t) for t in types[3:]], names)
@@ -337,10 +366,10 @@ def score_texts(documents: DataFrame, model: BigramModel, words: DataFrame) -> D
             yield answered.filter(pa.array(batch.column("run").to_numpy() >= 0))
 
     def score(group: pa.Table) -> pa.Table:
-        lm = shared.value
+        lm = WordTable(**shared.value)
         own = group.filter(group["words"].is_valid()).to_pylist()[0]
         answers = group.filter(group["words"].is_null()).sort_by("segment")
-        words, at = np.frombuffer(own["words"], np.uint64), np.frombuffer(own["places"], np.uint32)
+        words, at = np.frombuffer(own["words"], np.uint64), _unsqueezed(own["places"], sum(own["sizes"]))
         known, exact = lm.frequent(words)
         _, grams, order, places = _asked(words, at, known, parts)
         stored = np.zeros(len(grams), np.int64)

@@ -4,10 +4,25 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm import byte_bpe, contamination, line_dedup, ngram_lm, page_text, simhash, token_files, toxicity, vector_search
+from tickwise.llm import (
+    byte_bpe,
+    chat,
+    contamination,
+    infill,
+    line_dedup,
+    ngram_lm,
+    packing,
+    page_text,
+    simhash,
+    token_files,
+    toxicity,
+    vector_search,
+    whitening,
+)
+from tickwise.llm.text import cut_lineage
 from tickwise.session import scratch_folder
 from tickwise.sources.tables import read_table
 
@@ -71,6 +86,30 @@ def token_id_files(spark: SparkSession, base_dir: str, model_file: str | None =
     )
 
 
+def reply_chains(conversations: DataFrame) -> DataFrame:
+    """Each conversation (conv_id, turn, role, text) as a tree without forks: a turn answers the turn before it."""
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    node = F.row_number().over(order).cast("long")
+    return conversations.select(
+        F.struct("conv_id").alias("tree"), node.alias("node"), (node - 1).alias("parent"), "role", "text", F.lit(0.0).alias("score")
+    )
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Format every conversation, read the texts back and return digests of their turns and loss masks."""
+    formatted = cut_lineage(chat.format_branches(cut_lineage(reply_chains(conversations))))
+    read = formatted.select(
+        "tree.conv_id", "formatted", chat.parse_turns("formatted").alias("turns"),
+        chat.masked_text("formatted", chat.loss_spans("formatted")).alias("learned"),
+    )
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+        F.char_length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth vector among all others."""
     vectors = read_table(spark, base_dir, "embeddings")
@@ -97,3 +136,35 @@ def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = read_table(spark, base_dir, "pages")
     extract = page_text.fit_labeller(pages).extractor()
     return pages.select("page_id", "url", extract("html").alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def infilled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle training, rebuild its text and return digests of both."""
+    made = infill.fill_in_middle(read_table(spark, base_dir, "documents"))
+    return made.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(infill.restored("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector on the eight strongest principal components of all vectors, scaled to unit variance."""
+    rows = whitening.fixed_point(read_table(spark, base_dir, "embeddings"), scale=1024, offset=100_000)
+    columns = "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double"
+    model = whitening.fit_whitening(rows, components=8)
+    if model is None:
+        return spark.createDataFrame([], columns)
+    shares = F.array(*map(F.lit, model.explained.tolist()))
+    error = whitening.identity_error(rows, model)
+    return whitening.whitened(rows, model).select("vec_id", "deviation", F.posexplode("whitened").alias("i", "whitened")).select(
+        "vec_id", (F.col("i") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        shares[F.col("i")].alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def packed_documents(spark: SparkSession, base_dir: str, model_file: str | None = None) -> DataFrame:
+    """Tokenise every document and pack the pieces into as few sequences of 2,048 ids as best-fit finds."""
+    with open(model_file or tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as model:
+        pieces = packing.cut_documents(read_table(spark, base_dir, "documents"), model.read(), capacity=2048, end_id=0)
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(digests, capacity=2048)

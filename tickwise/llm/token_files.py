@@ -13,11 +13,7 @@ block; the words.
 
 from __future__ import annotations
 
-import os
-import re
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,24 +21,20 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from tickwise.llm.text import cut_lineage
+from tickwise.llm.piece_ids import PieceEncoder, cuts_words, library_encoder
+from tickwise.llm.text import cut_lineage, once_per_worker
 
 MAGIC = 0x3130423853  # "S8B01"
 BLOCK = 1024
 # Ids per word and bits per id for selectors 0 to 13.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
-FILE_IDS = 4_000_000
+# A file is closed once it holds so many ids; the last texts encoded together may take it to about three times that.
+FILE_IDS = 2_000_000
 # Ids packed side by side, a whole number of blocks.
 PACKED_IDS = 512 * BLOCK
-CACHED_WORDS = 250_000
 READ_DOCUMENTS = 500
-# Tokens never span white space, so words between ASCII white space are encoded once each.
-WORDS = re.compile(r"[^\x20\x09-\x0D]+")
-# Nor do they span letters, digits and signs, which makes few parts of many plain words.
-PARTS = re.compile(r"[A-Za-z]+|[0-9]|[^A-Za-z0-9]+")
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,77 +111,28 @@ def from_bytes(content: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray
     return [None if gone else d for d, gone in zip(names.tolist(), nulls.tolist())], lengths, ids
 
 
-class WordTokenizer:
-    """A tokenizers-library model that encodes each distinct word part once; ids are kept as 32-bit integers."""
-
-    def __init__(self, model: str):
-        self.model = Tokenizer.from_str(model)
-        self.model.encode_special_tokens = True
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids of a whole text without special tokens; null counts as empty."""
-        words = WORDS.findall(text or "")
-        new = set(words).difference(self.words)
-        if len(self.words) + len(new) > CACHED_WORDS:
-            self.words.clear()
-            new = set(words)
-        if new:
-            self._learn(new)
-        return b"".join(map(self.words.__getitem__, words))
-
-    def _learn(self, words: set[str]) -> None:
-        # An apostrophe joins what follows it, and other scripts have marks that join letters.
-        cut = [(w, PARTS.findall(w) if w.isascii() and "'" not in w else [w]) for w in words]
-        new = set(chain.from_iterable(p for _, p in cut)).difference(self.parts)
-        if len(self.parts) + len(new) > CACHED_WORDS:
-            self.parts.clear()
-            new = set(chain.from_iterable(p for _, p in cut))
-        if new:
-            self._encode_parts(list(new))
-        self.words.update((w, b"".join(map(self.parts.__getitem__, p))) for w, p in cut)
-
-    def _encode_parts(self, parts: list[str]) -> None:
-        """Encode parts as one text, and give each the ids that lie in its stretch of it."""
-        found = self.model.encode(" ".join(parts), add_special_tokens=False)
-        ends = np.cumsum([len(p) + 1 for p in parts])
-        starts = np.array([a for a, _ in found.offsets], np.int64)
-        cuts = np.concatenate([[0], np.searchsorted(starts, ends) * 4]).tolist()
-        ids = np.array(found.ids, "<u4").tobytes()
-        self.parts.update((p, ids[a:b]) for p, a, b in zip(parts, cuts, cuts[1:]))
-
-
-@lru_cache(maxsize=1)
-def shared_tokenizer(model: str) -> WordTokenizer:
-    """One tokenizer per Python worker, so that its tasks share the words met so far."""
-    return WordTokenizer(model)
-
-
 def write_token_files(documents: DataFrame, model: str, folder: str, end_id: int = 1) -> DataFrame:
     """Tokenise ``documents`` (doc_id, text) in ascending doc_id order into files under ``folder``.
 
-    ``folder`` is a URI every executor can write to, ``model`` the tokenizer's
-    JSON text. Each document ends with ``end_id``. Returns one row per file:
+    ``folder`` is a URI every executor can write to, ``model`` the JSON text of a
+    tokenizer that drops white space and takes lower case. Each document ends with ``end_id``. Returns one row per file:
     ``name``, ``start`` (ids in earlier files) and ``n_ids``. A task that runs
     again writes the same files under the same names.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = shared_tokenizer(model)
+        encoder = once_per_worker("words", model, lambda: PieceEncoder(library_encoder(model, words_only=True), cuts_words, lower_ascii=True))
         context = TaskContext.get()
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         names: list[int | None] = []
         lengths: list[int] = []
-        held: list[bytes] = []
-        end = end_id.to_bytes(4, "little")
-        files = size = 0
+        held: list[np.ndarray] = []
+        files = 0
 
         def flush() -> pa.RecordBatch:
             nonlocal files
-            ids = np.frombuffer(b"".join(held), "<u4")
+            ids = np.concatenate(held)
             name = f"ids-{context.partitionId():06d}-{files:05d}.s8b"
             attempt = f"{root}/_{name}.{context.taskAttemptId()}"
             with store.open_output_stream(attempt) as out:
@@ -200,14 +143,15 @@ def write_token_files(documents: DataFrame, model: str, folder: str, end_id: int
             return pa.RecordBatch.from_pydict({"name": [name], "n_ids": [len(ids)]})
 
         for batch in batches:
-            # Texts leave Arrow one at a time, so that long ones are not all held twice.
-            for name, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = tokenizer.encode(text.as_py()) + end
-                names.append(name), lengths.append(len(ids) // 4), held.append(ids)
-                size += lengths[-1]
-                if size >= FILE_IDS:
+            doc_ids = batch.column("doc_id").to_pylist()
+            at = 0
+            for ids, sizes in encoder.encode(batch.column("text")):
+                names += doc_ids[at : at + len(sizes)]
+                at += len(sizes)
+                lengths += (sizes + 1).tolist()
+                held.append(np.insert(ids, np.cumsum(sizes), end_id))
+                if sum(map(len, held)) >= FILE_IDS:
                     yield flush()
-                    size = 0
         if names:
             yield flush()
 
