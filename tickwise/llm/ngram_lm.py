@@ -24,11 +24,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.text import cut_lineage
+from tickwise.session import scratch_folder
 
 END = 0x9E3779B97F4A7C15
 # Least number of filter segments.
@@ -38,7 +40,9 @@ PROBES = 4
 LOAD = 0.1
 WORD, BIGRAM = 1, 2
 # Tokens counted or scored side by side in a task.
-TOKENS_AT_ONCE = 4_000_000
+TOKENS_AT_ONCE = 2_000_000
+# What is kept of a run: its documents and their numbers of tokens, its distinct words, and each token's place among them.
+RUN_TOKENS = pa.schema([("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("words", pa.binary()), ("places", pa.binary())])
 _KINDS = np.arange(4, dtype=np.uint64) * np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -331,49 +335,56 @@ def score_texts(documents: DataFrame, model: BigramModel, words: DataFrame) -> D
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(model.table))
     parts, total = model.parts, model.tokens + 0.5 * (model.distinct + 1)
-    # A run is one row with its tokens, and one for each segment it asks; a segment's own row has run -1.
-    kinds = "segment int, run bigint, grams binary, doc_ids array<bigint>, sizes array<bigint>, words binary, places binary"
-    names = [k.split()[0] for k in kinds.split(", ")]
-    types = [pa.int32(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary()]
+    # A run's tokens wait in the shared folder, one file per task; only n-grams and their levels are shuffled.
+    folder = scratch_folder(documents.sparkSession, "tokens")
+    asks = "segment int, run bigint, grams binary"
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        run = TaskContext.get().partitionId() << 32
         lm = WordTable(**shared.value)
-        for batch in batches:
-            doc_ids = batch.column("doc_id")
-            for start, codes in _runs(batch.column("text").to_pylist()):
-                words, at = _by_frequency(np.concatenate(codes))
-                segments, grams, order, _ = _asked(words, at, lm.frequent(words)[0], parts)
-                asked, starts = np.unique(segments[order], return_index=True)
-                own = [[(run + (run >> 32)) % parts], [run], [None], [doc_ids[start : start + len(codes)].to_pylist()], [list(map(len, codes))], [words.tobytes()], [_squeezed(at)]]
-                yield pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(own, types)], names)
-                sent = [pa.array(asked), pa.array(np.full(len(asked), run)), _packed(grams[order], np.append(starts, len(grams)))]
-                yield pa.RecordBatch.from_arrays(sent + [pa.nulls(len(asked), t) for t in types[3:]], names)
-                run += 1
+        task = TaskContext.get()
+        store, root = fs.FileSystem.from_uri(folder)
+        store.create_dir(root, recursive=True)
+        attempt, run = f"{root}/_{task.taskAttemptId()}", task.partitionId() << 32
+        with store.open_output_stream(attempt) as out, pa.ipc.new_file(out, RUN_TOKENS) as tokens:
+            for batch in batches:
+                doc_ids = batch.column("doc_id")
+                for start, codes in _runs(batch.column("text").to_pylist()):
+                    words, at = _by_frequency(np.concatenate(codes))
+                    own = [[doc_ids[start : start + len(codes)].to_pylist()], [list(map(len, codes))], [words.tobytes()], [_squeezed(at)]]
+                    tokens.write_batch(pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(own, RUN_TOKENS)], schema=RUN_TOKENS))
+                    segments, grams, order, _ = _asked(words, at, lm.frequent(words)[0], parts)
+                    asked, starts = np.unique(segments[order], return_index=True)
+                    sent = [pa.array(asked), pa.array(np.full(len(asked), run)), _packed(grams[order], np.append(starts, len(grams)))]
+                    yield pa.RecordBatch.from_arrays(sent, ["segment", "run", "grams"])
+                    run += 1
+        store.move(attempt, f"{root}/{task.partitionId()}")
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, bits = -1, b""
         for batch in batches:
             levels = []
-            for segment, run, grams, tokens in zip(*(batch.column(c).to_pylist() for c in ("segment", "run", "grams")), batch.column("words").is_valid().to_pylist()):
+            for segment, run, grams in zip(*(batch.column(c).to_pylist() for c in ("segment", "run", "grams"))):
                 if run < 0:
                     held, bits = segment, grams
-                asks = run >= 0 and not tokens
+                    levels.append(b"")
+                    continue
                 # A segment without any n-gram has no row.
-                found = _levels(bits, np.frombuffer(grams, np.uint32)) if asks and held == segment else np.zeros(len(grams) // 4 if asks else 0)
+                found = _levels(bits, np.frombuffer(grams, np.uint32)) if held == segment else np.zeros(len(grams) // 4)
                 levels.append(found.astype(np.uint16).tobytes())
             answered = batch.set_column(2, "grams", pa.array(levels, pa.binary()))
             yield answered.filter(pa.array(batch.column("run").to_numpy() >= 0))
 
     def score(group: pa.Table) -> pa.Table:
         lm = WordTable(**shared.value)
-        own = group.filter(group["words"].is_valid()).to_pylist()[0]
-        answers = group.filter(group["words"].is_null()).sort_by("segment")
+        run = group["run"][0].as_py()
+        store, root = fs.FileSystem.from_uri(folder)
+        with store.open_input_file(f"{root}/{run >> 32}") as content:
+            own = pa.ipc.open_file(content).get_batch(run & 0xFFFFFFFF).to_pylist()[0]
         words, at = np.frombuffer(own["words"], np.uint64), _unsqueezed(own["places"], sum(own["sizes"]))
         known, exact = lm.frequent(words)
         _, grams, order, places = _asked(words, at, known, parts)
         stored = np.zeros(len(grams), np.int64)
-        stored[order] = _counts(_joined(answers["grams"], np.uint16).astype(np.int64))
+        stored[order] = _counts(_joined(group.sort_by("segment")["grams"], np.uint16).astype(np.int64))
         counts = exact.copy()
         counts[~known] = stored[len(grams) - (~known).sum() :]
         logs = lm.log10(counts[at], stored[places])
@@ -387,10 +398,10 @@ def score_texts(documents: DataFrame, model: BigramModel, words: DataFrame) -> D
             ["doc_id", "n_tokens", "n_known", "base_score", "score", "rest"],
         )
 
-    empty = [F.lit(None).cast(k.split()[1]).alias(k.split()[0]) for k in kinds.split(", ")[3:]]
-    filters = model.segments.select("segment", F.lit(-1).cast("bigint").alias("run"), F.col("bits").alias("grams"), *empty)
-    asked = documents.select("doc_id", "text").mapInArrow(ask, kinds).unionAll(filters)
-    answered = asked.repartition("segment").sortWithinPartitions("segment", "run").mapInArrow(answer, kinds)
+    # A segment's own row has run -1, so it comes before those that ask it.
+    filters = model.segments.select("segment", F.lit(-1).cast("bigint").alias("run"), F.col("bits").alias("grams"))
+    asked = documents.select("doc_id", "text").mapInArrow(ask, asks).unionAll(filters)
+    answered = asked.repartition("segment").sortWithinPartitions("segment", "run").mapInArrow(answer, asks)
     scored = cut_lineage(
         answered.groupBy("run").applyInArrow(score, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, rest array<bigint>")
         .withColumn("row", F.monotonically_increasing_id())
