@@ -93,3 +93,20 @@ def test_a_long_series_fits_and_a_constant_one_has_no_error(spark):
     report = _by_key(boosting.fit(long.unionByName(flat), ["k"], boosting.SUBSAMPLED)[1])
     assert report["long"].n_train == 300_000 and report["long"].rmse < 0.2 * report["long"].baseline_rmse
     assert report["flat"].rmse == report["flat"].baseline_rmse == 0
+
+
+def test_splits_learn_where_missing_inputs_go(spark):
+    # Made-up rows: the second input is missing exactly where the label is high.
+    rows = [("a", i, [float(i % 7), None if i % 3 == 0 else float(i % 5)], 9.0 if i % 3 == 0 else 1.0) for i in range(90)]
+    df = spark.createDataFrame(rows, "k string, rid long, x array<double>, y double")
+    model, report = boosting.fit(df, ["k"], boosting.SHALLOW, n_features=2)
+    assert report.first().rmse < 1e-3
+    new = spark.createDataFrame([("a", [3.0, None], 9.0), ("a", [3.0, 2.0], 1.0), ("a", [None, 2.0], 1.0)], "k string, x array<double>, y double")
+    for r in boosting.score(new, model, ["k"]).collect():
+        assert r.prediction == pytest.approx(r.y, abs=1e-2)
+
+
+def test_an_oversized_label_does_not_end_a_fit(spark):
+    df = spark.createDataFrame([("a", i, [float(i)], 1e19 if i == 5 else float(i)) for i in range(40)], "k string, rid long, x array<double>, y double")
+    report = boosting.fit(df, ["k"], boosting.SHALLOW, n_features=1)[1].first()
+    assert report.n_train == 40 and report.rmse <= report.baseline_rmse

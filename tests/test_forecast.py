@@ -5,18 +5,14 @@ from decimal import Decimal
 
 import pytest
 
-from tickwise.operators.forecast import naive_forecast, roll_forward
+from tickwise.operators.forecast import Frame, naive_forecast, roll_forward
 from tickwise.operators.tails import tail_means
 
 
-def _units(p):
-    return None if p is None else int(Decimal(repr(p)).scaleb(9))
-
-
 def test_worked_recursion():
     # History 10..50 at times 0..240, widths 2, 4, 8, a made-up model "mean 2 + 10".
-    units = [_units(p) for p in (10.0, 20.0, 30.0, 40.0, 50.0)]
-    out = roll_forward(units, 240, 3, 60, (2, 4, 8), lambda t, m: m[0] + 10)
+    frames = [Frame.of(n, [10.0, 20.0, 30.0, 40.0, 50.0]) for n in (2, 4, 8)]
+    out = roll_forward(frames, 240, 3, 60, lambda t, m: m[0] + 10)
     assert [r[1] for r in out] == [300, 360, 420]
     assert out[0][2:] == pytest.approx((55, 45, 35, 30))
     assert out[1][2:] == pytest.approx((62.5, 52.5, 43.75, 205 / 6))
@@ -48,8 +44,7 @@ def _brute(rows, widths, steps):
                 means.append(sum(Decimal(repr(v)) for v in vals) / len(vals) if vals else None)
             price = means[0]
             out[(key, k)] = (last + 60 * k, None if price is None else float(price), *[None if m is None else float(m) for m in means])
-            # Prices enter later sums at nine decimals, like every price in the feature table.
-            prices.append(None if price is None else float(round(Decimal(repr(float(price))), 9)))
+            prices.append(None if price is None else float(price))
     return out
 
 
@@ -76,3 +71,12 @@ def test_first_step_equals_tail_means(spark):
     for k, t in tails.items():
         assert first[k].avg_of_last_3_price == t.tail_3_mean
         assert first[k].avg_of_last_50_price == t.tail_50_mean
+
+
+def test_frames_of_predictions_only_and_huge_prices(spark):
+    rows = [("a", 0, 1e19), ("a", 60, 3.0), ("a", 120, 1e300), ("a", 180, 5.0), ("a", 240, 7.0), ("a", 300, float("nan"))]
+    df = spark.createDataFrame(rows, "k string, time long, price double")
+    got = naive_forecast(df, ["k"], 6, 60, (2, 3, 5)).orderBy("step").collect()
+    assert [r.price for r in got] == [7.0] * 6
+    assert [r.avg_of_last_3_price for r in got] == [6.0, 7.0, 7.0, 7.0, 7.0, 7.0]
+    assert got[0].avg_of_last_5_price == pytest.approx(1e300 / 4) and got[5].avg_of_last_5_price == 7.0

@@ -16,6 +16,12 @@ PAYLOADS = [
     '{"venue":"v1"} trailing',
     "junk",
     None,
+    '{"venue":"a"} {"venue":"b"}',
+    '{"venue":"a"} junk}',
+    '{"venue":"a"},{"venue":"b"}',
+    '{"venue":"a"}] [{}',
+    '{"venue":"a"}} {"b":{}',
+    '{"venue":"[a]","symbol":"]"}',
 ]
 
 
@@ -37,6 +43,7 @@ def test_decode_rules(spark):
     assert got[4].venue is None and got[4].symbol is None and got[4].time == 100
     assert got[5].venue is None and got[6].venue is None
     assert got[7].raw is None
+    assert all(got[i].venue is None for i in range(8, 13)) and (got[13].venue, got[13].symbol) == ("[a]", "]")
 
 
 def test_literal_text(spark):
@@ -52,6 +59,7 @@ def test_quarantine_reasons(spark):
     assert got == {
         0: "missing_field", 1: "missing_field", 2: "missing_field", 3: "missing_field",
         4: "missing_field", 5: "not_object", 6: "not_object", 7: "null_value",
+        **{i: "not_object" for i in range(8, 13)}, 13: "missing_field",
     }
 
 

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import math
+import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickwise.plans import features, models
@@ -28,6 +30,83 @@ def test_holdout_split_sizes(spark, sf001):
         assert math.isfinite(r.rmse)
 
 
+def _series_prices(spark, base):
+    """Each series' prices in order, from the job that gives means over prior rows."""
+    rows = features.trailing_mean_exclusive(spark, base).select("venue", "symbol", "time", "price", "avg_of_prior_100_price").collect()
+    found = {}
+    for r in sorted(rows, key=lambda r: (r.time, r.price is not None, r.price or 0)):
+        found.setdefault((r.venue, r.symbol), []).append(r)
+    return found
+
+
+def test_holdout_baseline_uses_prior_means(spark, sf001):
+    report = {(r.venue, r.symbol): r for r in models.holdout_rmse(spark, sf001).collect()}
+    for key, rows in _series_prices(spark, sf001).items():
+        rows = [r for r in rows if r.price is not None]
+        if key in report:
+            errors = [(r.price - r.avg_of_prior_100_price) ** 2 for r in rows[-report[key].n_test :] if r.avg_of_prior_100_price is not None]
+            assert report[key].baseline_rmse == pytest.approx(math.sqrt(sum(errors) / len(errors)), rel=1e-9)
+
+
+def test_training_on_prior_means(spark, sf001):
+    report = {(r.venue, r.symbol): r for r in models.train_on_exclusive_features(spark, sf001).collect()}
+    for key, rows in _series_prices(spark, sf001).items():
+        usable = [r for r in rows if r.price is not None and r.avg_of_prior_100_price is not None]
+        if not usable:
+            assert key not in report
+            continue
+        n_test = math.ceil(len(usable) / 10) if len(usable) >= 20 else 0
+        r = report[key]
+        assert (r.n_test, r.n_train) == (n_test, len(usable) - n_test) and r.train_rmse <= r.train_baseline_rmse
+        assert (r.rmse is None) == (n_test == 0)
+
+
+def _candles(spark, folder, rows):
+    """Write a made-up candle table of (venue, symbol, minute, price)."""
+    columns = "venue string, symbol string, minute long, high_price double"
+    made = spark.createDataFrame(rows, columns)
+    typed = {f.name: f.dataType for f in spark.read.parquet(f"{folder}/candles.parquet").schema}
+    out = tempfile.mkdtemp(prefix="run-candles-")
+    start = F.date_format(F.timestamp_seconds(F.lit(1_741_000_000 // 60 * 60) + F.col("minute") * 60), "yyyy-MM-dd HH:mm:ss")
+    known = {"venue": F.col("venue"), "symbol": F.col("symbol"), "open_time": start, "high_price": F.col("high_price"), "low_price": F.col("high_price")}
+    made.select(*[known.get(c, F.lit(None)).cast(t).alias(c) for c, t in typed.items()]).write.parquet(f"{out}/candles.parquet")
+    return out
+
+
+def test_forecasts_are_finite_when_the_newest_prices_are_missing(spark, sf001):
+    rows = [("v", "gone", i, 5.0 + i % 3 if i < 100 else None) for i in range(210)] + [("v", "huge", i, 1e19 if i == 30 else 7.0) for i in range(60)]
+    out = _candles(spark, sf001, rows)
+    for job, steps in ((models.forecast_and_publish, 20), (models.forecast_prices, 4)):
+        got = job(spark, out).collect()
+        assert len(got) == 2 * steps and all(r.price is not None and math.isfinite(r.price) for r in got)
+    assert {r.symbol: r.avg_of_last_100_price for r in got if r.step == 1} == {"gone": None, "huge": pytest.approx((1e19 + 59 * 7) / 60)}
+
+
+def test_backtest_equals_replaying_each_fold(spark, sf001):
+    # Made-up series with gaps and missing prices; the last one has too few rows for most folds.
+    rows = [("v", "a", i + i // 40, None if i % 11 == 0 else 10.0 + (i * 7) % 13) for i in range(230)]
+    rows += [("v", "b", i, None if 100 < i < 290 else 3.0) for i in range(300)] + [("v", "c", i, float(i)) for i in range(4)]
+    got = {(r.symbol, r.step): r for r in models.backtest_forecast(spark, _candles(spark, sf001, rows)).collect()}
+    want = {}
+    for symbol in "abc":
+        series = [(r[2], r[3]) for r in rows if r[1] == symbol]
+        actual = dict(series)
+        for fold in range(1, 10):
+            known = series[: fold * len(series) // 10]
+            prices = [p for _, p in known]
+            if not any(p is not None for p in prices[-100:]):
+                continue
+            for step in range(1, 21):
+                window = [p for p in prices[-100:] if p is not None]
+                prices.append(sum(window) / len(window))
+                if (seen := actual.get(known[-1][0] + step)) is not None:
+                    want.setdefault((symbol, step), []).append((prices[-1] - seen) ** 2)
+    assert set(got) == set(want)
+    for key, errors in want.items():
+        assert got[key].folds == len(errors) and math.isfinite(got[key].rmse)
+        assert got[key].baseline_rmse == pytest.approx(math.sqrt(sum(errors) / len(errors)), abs=1e-9)
+
+
 def test_predictions_cover_complete_rows(spark, sf001):
     pred = models.predict_price(spark, sf001)
     feats = features.price_features(spark, sf001).where(

@@ -114,3 +114,10 @@ def test_partitioning_changes_no_exact_result(spark, odd):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+def test_huge_prices_enter_only_the_means_of_their_frames(spark):
+    prices = [5.0, 1e19, 5.0, 5.0, 1e30, 4.0, 6.0, 1e-12, float("inf")]
+    df = spark.createDataFrame([("a", 60 * i, p) for i, p in enumerate(prices)], "k string, time long, price double")
+    got = [r.avg_of_last_2_price for r in trailing_means(df, ["k"], (2, 3)).orderBy("time").collect()]
+    assert got == pytest.approx([5.0, 5e18, 5e18, 5.0, 5e29, 5e29, 5.0, 3.0, 1e-12])

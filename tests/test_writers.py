@@ -90,3 +90,21 @@ def test_the_index_keeps_empty_names(spark):
     for _ in range(2):
         topic.merge_index(spark, record.withColumn("value", F.lit(payload).cast("binary")), path)
     assert [(r.venue, r.symbol, r.price) for r in spark.read.parquet(path).collect()] == [("", "X", 1.5)]
+
+
+def test_groups_start_at_the_earliest_offset_of_every_partition(spark, odd):
+    # Made-up records on a second topic, and a group that never committed.
+    more = spark.createDataFrame([("new", 0, 5), ("new", 0, 6)], "topic string, partition int, offset long")
+    recs = topic.records(spark, odd).select("topic", "partition", "offset").unionByName(more)
+    commits = spark.read.parquet(f"{odd}/offset_commits.parquet")
+    for positions, groups in ((msg.resume_positions(recs, commits), {r.group_id for r in commits.collect()}), (msg.resume_positions(recs, commits.limit(0), "fresh"), {"fresh"})):
+        found = {r.group_id: (r.position, r.reset, r.pending) for r in positions.where("topic = 'new'").collect()}
+        assert found == {g: (5, True, 2) for g in groups}
+    assert topic.ingest_resume(spark, odd, group="fresh").count() == topic.records(spark, odd).count()
+
+
+def test_quarantine_and_index_are_written(spark, odd):
+    out = tempfile.mkdtemp(prefix="run-index-")
+    bad, docs = topic.message_quarantine(spark, odd, out), topic.index_upsert(spark, odd, out)
+    assert spark.read.parquet(f"{out}/quarantine").count() == bad.count() > 0
+    assert spark.read.parquet(f"{out}/index").count() == docs.count() > 0

@@ -39,8 +39,14 @@ def raw_text(value: Column) -> Column:
 def payload_variant(raw: Column) -> Column:
     """The payload as a variant when the trimmed text is one JSON object, else null."""
     t = trim_space(raw)
-    v = F.try_parse_json(t)
-    whole = t.startswith("{") & t.endswith("}")
+    # The parser stops after the first value, so the text is parsed as the one item of a list, which
+    # must end where the text does. Only a text with a bracket of its own could end that list early;
+    # it must then also parse as a field followed by another one, which no such text can.
+    item = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    v = F.try_variant_get(item, "$[0]", "variant")
+    alone = F.try_variant_get(item, "$[1]", "variant").isNull()
+    followed = F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit(',"end":0}'))), "$.end", "int").isNotNull()
+    whole = t.startswith("{") & t.endswith("}") & alone & (~t.contains("]") | followed)
     return F.when(whole & F.schema_of_variant(v).startswith("OBJECT"), v)
 
 

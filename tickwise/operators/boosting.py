@@ -9,7 +9,8 @@ cells, one series per task, and equal those grown over the rows.
 
 Per tree, the residuals of the sampled cells are summed by node and bin, and
 running sums over the bins give the gain ``GL^2/NL + GR^2/NR - G^2/N`` of every
-split. Leaves hold ``rate * mean residual``. For row sampling, cells are also
+split. Rows without the input go to the side where they fit better, or to the
+larger one if the node had none. Leaves hold ``rate * mean residual``. For row sampling, cells are also
 split into ``ROW_GROUPS`` hash groups of rows, of which each tree sees a share.
 
 Labels are centred and scaled per series and summed as decimals, so results do
@@ -38,6 +39,9 @@ from tickwise.session import checkpoint_root
 # Labels lie between -1 and 1 once scaled; their sums stay exact.
 SCALED_LABEL_TYPE = "decimal(20,18)"
 EXACT_LABEL_TYPE = "decimal(27,9)"
+LARGEST_EXACT_LABEL = 1e17
+# Bin of rows that lack an input.
+NO_VALUE = -1
 # Hash groups of rows that a tree's row sample is drawn from.
 ROW_GROUPS = 20
 
@@ -81,7 +85,8 @@ def label_stats(rows: DataFrame, by: Sequence[str], p: BoostParams, n_features:
     return rows.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_train"),
         # A constant series is centred on its very label, so that its errors are exactly zero.
-        F.when(span > 0, F.avg(F.col("y").cast(EXACT_LABEL_TYPE)).cast("double")).otherwise(F.min("y")).alias("mean"),
+        F.when(span <= 0, F.min("y")).when(F.max(F.abs("y")) < LARGEST_EXACT_LABEL, F.avg(F.col("y").try_cast(EXACT_LABEL_TYPE)).cast("double"))
+        .otherwise(F.avg("y")).alias("mean"),
         F.when(span > 0, span).otherwise(F.lit(1.0)).alias("scale"),
         F.array(*edges).alias("edges"),
     )
@@ -89,7 +94,7 @@ def label_stats(rows: DataFrame, by: Sequence[str], p: BoostParams, n_features:
 
 def cells(rows: DataFrame, stats: DataFrame, by: Sequence[str], p: BoostParams, n_features: int) -> DataFrame:
     """Rows grouped by series, input bins and sample group: ``n`` rows, sums of scaled labels and their squares."""
-    binned = [_bin_of(F.col("x")[i], F.col("edges")[i], p.bins).alias(f"b{i}") for i in range(n_features)]
+    binned = [F.when(F.col("x")[i].isNull(), NO_VALUE).otherwise(_bin_of(F.col("x")[i], F.col("edges")[i], p.bins)).alias(f"b{i}") for i in range(n_features)]
     group = F.pmod(F.xxhash64(F.lit(p.seed), *by, "rid"), F.lit(ROW_GROUPS)) if p.row_fraction < 1 else F.lit(0)
     label = ((F.col("y") - F.col("mean")) / F.col("scale")).cast(SCALED_LABEL_TYPE)
     placed = rows.join(stats, list(by)).select(*by, *binned, group.cast("int").alias("part"), label.alias("t"))
@@ -125,7 +130,7 @@ def fit(
     stats = spark.read.parquet(f"{out_dir}/series")
     grouped = cells(rows, stats, by, params, n_features)
     keys = StructType([f for f in rows.schema.fields if f.name in by])
-    trees = StructType.fromDDL("tree int, feature array<int>, bin array<int>, value array<double>, error double, spread double")
+    trees = StructType.fromDDL("tree int, feature array<int>, bin array<int>, nulls_left array<boolean>, value array<double>, error double, spread double")
 
     def per_series(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values([*(f"b{i}" for i in range(n_features)), "part"])
@@ -142,10 +147,10 @@ def fit(
     fitted = spark.read.parquet(f"{out_dir}/trees").join(stats, by)
     threshold = F.transform(
         F.arrays_zip("feature", "bin"),
-        lambda s: F.when(s["feature"] >= 0, F.col("edges")[s["feature"]][s["bin"]]),
+        lambda s: F.when(s["feature"] >= 0, F.get(F.get("edges", s["feature"]), s["bin"])),
     )
     fitted.select(
-        *by, "tree", "feature", threshold.alias("threshold"), "value", "mean", "scale", F.lit(params.depth).alias("depth")
+        *by, "tree", "feature", threshold.alias("threshold"), "nulls_left", "value", "mean", "scale", F.lit(params.depth).alias("depth")
     ).write.mode("overwrite").parquet(f"{out_dir}/model")
     rmse, baseline = ((F.sqrt(F.col(c) / F.col("n_train")) * F.col("scale")) for c in ("error", "spread"))
     report = fitted.where(F.col("tree") == params.rounds - 1).select(*by, "n_train", rmse.alias("rmse"), baseline.alias("baseline_rmse"))
@@ -159,7 +164,10 @@ def grow_trees(bins: np.ndarray, part: np.ndarray, n: np.ndarray, total: np.ndar
     node without a useful split sends everything left. ``error`` is the sum of
     squared errors over all rows after the tree, ``spread`` that around the mean label.
     """
-    n_features, width_bins = bins.shape[1], int(bins.max()) + 1
+    # The last bin of each input, which no split is made at, takes the rows that lack it.
+    n_features, none = bins.shape[1], int(bins.max()) + 1
+    width_bins = none + 1
+    bins = np.where(bins == NO_VALUE, none, bins)
     kept_inputs = max(1, round(n_features * p.feature_fraction))
     kept_groups = round(ROW_GROUPS * p.row_fraction)
     fitted = np.zeros(len(n))
@@ -171,40 +179,50 @@ def grow_trees(bins: np.ndarray, part: np.ndarray, n: np.ndarray, total: np.ndar
         seen = np.isin(part, draw.permutation(ROW_GROUPS)[:kept_groups]) if p.row_fraction < 1 else np.ones(len(n), bool)
         rest, weight = np.where(seen, total - n * fitted, 0), np.where(seen, n, 0)
         feature, split_bin = np.full(2**p.depth - 1, -1), np.full(2**p.depth - 1, -1)
+        nulls_left = np.zeros(2**p.depth - 1, bool)
         node = np.zeros(len(n), np.int64)
         for depth in range(p.depth):
             width = 2**depth
-            gains = np.full((width, len(inputs), width_bins), -np.inf)
+            gains = np.full((width, len(inputs), 2, none), -np.inf)
+            larger_left = np.zeros((width, len(inputs), none), bool)
             for i, f in enumerate(inputs):
                 at = node * width_bins + bins[:, f]
                 left, n_left = (
                     np.cumsum(np.bincount(at, w, width * width_bins).reshape(width, width_bins), axis=1) for w in (rest, weight)
                 )
                 whole, n_whole = left[:, -1:], n_left[:, -1:]
-                right, n_right = whole - left, n_whole - n_left
-                halves = (n_left > 0) & (n_right > 0)
-                gain = left**2 / np.maximum(n_left, 1) + right**2 / np.maximum(n_right, 1) - whole**2 / np.maximum(n_whole, 1)
-                gains[:, i] = np.where(halves, gain, -np.inf)
+                missing, n_missing = whole - left[:, -2:-1], n_whole - n_left[:, -2:-1]
+                left, n_left = left[:, :-1], n_left[:, :-1]
+                for side in (0, 1):  # rows without the input go right, then left
+                    a, n_a = left + side * missing, n_left + side * n_missing
+                    b, n_b = whole - a, n_whole - n_a
+                    gain = a**2 / np.maximum(n_a, 1) + b**2 / np.maximum(n_b, 1) - whole**2 / np.maximum(n_whole, 1)
+                    gains[:, i, side] = np.where((n_a > 0) & (n_b > 0), gain, -np.inf)
+                larger_left[:, i] = (n_missing == 0) & (2 * n_left >= n_whole)
             flat = gains.reshape(width, -1)
             best = flat.argmax(axis=1)
             splits = flat[np.arange(width), best] > 0
+            at_input, side, at_bin = np.unravel_index(best, gains.shape[1:])
             chosen = slice(width - 1, 2 * width - 1)
-            feature[chosen] = np.where(splits, inputs[best // width_bins], -1)
-            split_bin[chosen] = np.where(splits, best % width_bins, -1)
+            feature[chosen] = np.where(splits, inputs[at_input], -1)
+            split_bin[chosen] = np.where(splits, at_bin, -1)
+            nulls_left[chosen] = (side == 1) | larger_left[np.arange(width), at_input, at_bin]
             f_cell = feature[chosen][node]
-            node = 2 * node + ((f_cell >= 0) & (bins[np.arange(len(n)), f_cell] > split_bin[chosen][node]))
+            in_bin = bins[np.arange(len(n)), f_cell]
+            right = np.where(in_bin == none, ~nulls_left[chosen][node], in_bin > split_bin[chosen][node])
+            node = 2 * node + ((f_cell >= 0) & right)
         sums, sizes = (np.bincount(node, w, 2**p.depth) for w in (rest, weight))
         value = p.learning_rate * sums / np.maximum(sizes, 1)
         fitted = fitted + value[node]
         error = max(0.0, float(np.sum(squares - 2 * fitted * total + n * fitted**2)))
-        out.append((tree, feature, split_bin, value, error, spread))
-    return pd.DataFrame(out, columns=["tree", "feature", "bin", "value", "error", "spread"])
+        out.append((tree, feature, split_bin, nulls_left, value, error, spread))
+    return pd.DataFrame(out, columns=["tree", "feature", "bin", "nulls_left", "value", "error", "spread"])
 
 
 def packed_model(model: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per series: its trees as an array of structs, in tree order."""
     return model.groupBy(*by).agg(
-        F.array_sort(F.collect_list(F.struct("tree", "feature", "threshold", "value"))).alias("trees"),
+        F.array_sort(F.collect_list(F.struct("tree", "feature", "threshold", "nulls_left", "value"))).alias("trees"),
         F.first("mean").alias("mean"),
         F.first("scale").alias("scale"),
         F.first("depth").alias("depth"),
@@ -217,7 +235,9 @@ def tree_sum(x: Column, trees: Column, depth: Column) -> Column:
     def leaf_of(t: Column) -> Column:
         def step(node, _):
             f = F.element_at(t["feature"], node + 1)
-            right = (f >= 0) & (F.element_at(x, f + 1) > F.element_at(t["threshold"], node + 1))
+            seen = F.get(x, f)
+            beyond = F.when(seen.isNull(), ~F.element_at(t["nulls_left"], node + 1)).otherwise(seen > F.element_at(t["threshold"], node + 1))
+            right = (f >= 0) & beyond
             return node * 2 + 1 + F.when(right, 1).otherwise(0)
 
         return F.aggregate(F.sequence(F.lit(1), depth), F.lit(0), step)

@@ -92,9 +92,12 @@ def latest_commits(commits: DataFrame) -> DataFrame:
     )
 
 
-def resume_positions(records: DataFrame, commits: DataFrame) -> DataFrame:
+def resume_positions(records: DataFrame, commits: DataFrame, group: str | None = None) -> DataFrame:
     """Where each group restarts on each partition, and how many records are pending.
 
+    Groups are those that ever committed, or just ``group``, with or without
+    commits. Each gets every partition of the records.
+
     A commit below the partition's earliest kept offset, or no commit, resets to
     the earliest offset. Pending records are counted from per-range counts plus
     one range of records per position, so no partition is sorted as a whole.
@@ -104,8 +107,8 @@ def resume_positions(records: DataFrame, commits: DataFrame) -> DataFrame:
     )
     ranges = rec.groupBy("topic", "partition", "_range").agg(F.count(F.lit(1)).alias("_n"))
     earliest = rec.groupBy("topic", "partition").agg(F.min("offset").alias("earliest"))
-    groups = commits.select("group_id", "topic").distinct()
-    grid = groups.join(earliest, "topic").join(
+    groups = F.array(F.lit(group)) if group is not None else commits.agg(F.collect_set("group_id")).scalar()
+    grid = earliest.select("*", F.explode(groups).alias("group_id")).join(
         latest_commits(commits), ["group_id", "topic", "partition"], "left"
     )
     reset = F.col("committed").isNull() | (F.col("committed") < F.col("earliest"))

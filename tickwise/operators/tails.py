@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.operators.positions import SERIES_BUCKET_SECONDS
-from tickwise.operators.trailing import EXACT_SUM_TYPE, FEATURE_WIDTHS
+from tickwise.operators.trailing import FEATURE_WIDTHS, exact_part, huge_part
 
 
 def newest_rows(
@@ -56,10 +56,11 @@ def newest_rows(
 
 def exact_mean(price: str, keep) -> F.Column:
     """Mean of the non-null prices where ``keep`` holds, summed exactly in decimal."""
-    exact = F.col(price).try_cast(EXACT_SUM_TYPE)
-    s = F.sum(F.when(keep, exact))
-    c = F.count(F.when(keep, exact))
-    return F.when(c > 0, s.cast("double") / c.cast("double"))
+    value = F.col(price).cast("double")
+    exact = F.when(keep, exact_part(value))
+    huge = F.coalesce(F.sum(F.when(keep, huge_part(value))), F.lit(0.0))
+    c = F.count(exact)
+    return F.when(c > 0, (F.sum(exact).cast("double") + huge) / c.cast("double"))
 
 
 def tail_means(

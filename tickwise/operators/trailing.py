@@ -14,17 +14,17 @@ key, in one task. This operator gives the same values:
 4. a frame's mean is the difference of two running sums over the difference
    of two running counts, taken with ``lag``.
 
-Sums run in ``decimal(27, 9)``: the mid price of two eight-decimal prices
-needs nine places, and exact sums make the result independent of block
-boundaries and partitioning. Prices that do not fit (NaN, infinities, above
-1e18) count as missing.
+Sums run in decimals with 14 places, so they do not depend on block boundaries
+and partitioning. Prices of 2e19 and more do not fit; they are summed apart, as
+doubles, and only enter the frames that hold one. NaN and infinities count as
+missing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -33,7 +33,24 @@ from tickwise.operators.positions import SERIES_BUCKET_SECONDS, with_positions
 # Frame widths, in rows, of the three price features.
 FEATURE_WIDTHS = (100, 1000, 10000)
 
-EXACT_SUM_TYPE = DecimalType(27, 9)
+EXACT_SUM_TYPE = DecimalType(34, 14)
+# Prices from here on are summed as doubles: 50,000 smaller ones, more than a block holds, fit an exact sum.
+HUGE_PRICE = 2e19
+
+
+def is_price(price: Column) -> Column:
+    """Whether a price is a finite number."""
+    return price.isNotNull() & ~F.isnan(price) & (F.abs(price) < float("inf"))
+
+
+def exact_part(price: Column) -> Column:
+    """The price as a decimal for exact sums; zero for a huge one, null for none."""
+    return F.when(is_price(price), F.when(F.abs(price) < HUGE_PRICE, price.try_cast(EXACT_SUM_TYPE)).otherwise(F.lit(0).cast(EXACT_SUM_TYPE)))
+
+
+def huge_part(price: Column) -> Column:
+    """The price if it is too large for exact sums, else null."""
+    return F.when(is_price(price) & (F.abs(price) >= HUGE_PRICE), price)
 
 
 def mean_column(n: int, exclusive: bool = False) -> str:
@@ -89,13 +106,15 @@ def trailing_means(
     ordered = Window.partitionBy(*by, "_block").orderBy("pos")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     sum_type = EXACT_SUM_TYPE if exact else "double"
-    value = F.col(price_col).try_cast(sum_type)
-    if not exact:
-        value = F.when(~F.isnan(value), value)
+    price = F.col(price_col).cast("double")
+    value = exact_part(price) if exact else F.when(is_price(price), price)
+    huge = huge_part(price) if exact else F.lit(None).cast("double")
     summed = blocked.select(
         "*",
         F.sum(F.coalesce(value, F.lit(0).cast(sum_type))).over(running).alias("_s"),
         F.count(value).over(running).alias("_c"),
+        F.coalesce(F.sum(huge).over(running), F.lit(0.0)).alias("_h"),
+        F.count(huge).over(running).alias("_hc"),
     )
 
     def at(col: str, lag: int):
@@ -105,9 +124,11 @@ def trailing_means(
     for n, a, b in frames:
         s = at("_s", b) - at("_s", a + 1)
         c = at("_c", b) - at("_c", a + 1)
+        # Rounding left by huge prices before the frame must not reach it.
+        huge_sum = F.when(at("_hc", b) > at("_hc", a + 1), at("_h", b) - at("_h", a + 1)).otherwise(0.0)
         means.append(
-            F.when(c > 0, s.cast("double") / c.cast("double")).alias(mean_column(n, exclusive))
+            F.when(c > 0, (s.cast("double") + huge_sum) / c.cast("double")).alias(mean_column(n, exclusive))
         )
     out = summed.select("*", *means).where(F.col("_block") == F.col("_own"))
-    drop = ["_own", "_block", "_s", "_c"] + ([] if keep_position else ["pos"])
+    drop = ["_own", "_block", "_s", "_c", "_h", "_hc"] + ([] if keep_position else ["pos"])
     return out.drop(*drop)

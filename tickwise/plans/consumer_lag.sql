@@ -6,8 +6,8 @@ WITH latest AS (
   SELECT topic, partition, min("offset") AS earliest FROM topic_messages GROUP BY topic, partition
 ), grid AS (
   SELECT g.group_id, p.topic, p.partition, p.earliest, l.committed
-  FROM (SELECT DISTINCT group_id, topic FROM offset_commits) g
-  JOIN parts p ON p.topic = g.topic
+  FROM (SELECT DISTINCT group_id FROM offset_commits) g
+  CROSS JOIN parts p
   LEFT JOIN latest l ON l.group_id = g.group_id AND l.topic = p.topic AND l.partition = p.partition
 ), positions AS (
   SELECT group_id, topic, partition,

@@ -9,8 +9,9 @@ from tickwise.functions import payload as pl
 from tickwise.operators import boosting
 from tickwise.operators import features as feat
 from tickwise.operators import forecast
+from tickwise.operators import history as hist
 from tickwise.operators.positions import with_positions
-from tickwise.operators.trailing import mean_column
+from tickwise.operators.trailing import is_price, mean_column, trailing_means
 from tickwise.plans.features import candles
 from tickwise.plans.publish import FORECAST_TOPIC
 from tickwise.session import checkpoint_root, scratch_folder
@@ -25,12 +26,12 @@ def _features(spark: SparkSession, base_dir: str) -> DataFrame:
     return feat.price_features(candles(spark, base_dir), with_position=True)
 
 
-def training_rows(features: DataFrame) -> DataFrame:
-    """Complete feature rows as (series, rid, x, y): inputs in fixed order, label price."""
-    return features.where(F.col("price").isNotNull()).select(
-        *KEY,
+def training_rows(features: DataFrame, inputs: list[str] = INPUTS, by: list[str] = KEY) -> DataFrame:
+    """Feature rows with a finite price as (series, rid, x, y): inputs in fixed order, label price."""
+    return features.where(is_price(F.col("price"))).select(
+        *by,
         F.col("pos").alias("rid"),
-        F.array(*[F.col(c).cast("double") for c in INPUTS]).alias("x"),
+        F.array(*[F.col(c).cast("double") for c in inputs]).alias("x"),
         F.col("price").alias("y"),
     )
 
@@ -64,31 +65,59 @@ def predict_price(spark: SparkSession, base_dir: str) -> DataFrame:
     return boosting.score(rows, model, KEY).select(*KEY, "time", "price", "prediction")
 
 
-def _holdout(spark: SparkSession, base_dir: str, params: boosting.BoostParams) -> DataFrame:
-    train_all = training_rows(_features(spark, base_dir)).withColumn("time", F.col("x")[0].cast("long"))
-    # Order complete rows within their series (time, then label) and count them.
-    ordered = with_positions(
-        train_all.withColumn("price", F.col("y")), KEY, pos_col="k"
-    ).drop("price")
+def _newest_tenth(rows: DataFrame) -> DataFrame:
+    """Training rows with ``n``, their series' number, and ``test``: whether they are among its newest tenth.
+
+    Rows are taken by time, then label. Series of under 20 rows have no test rows.
+    """
+    ordered = with_positions(rows.select("*", F.col("x")[0].cast("long").alias("time"), F.col("y").alias("price")), KEY, pos_col="k").drop("time", "price")
     sizes = ordered.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
-    split = ordered.join(sizes.where(F.col("n") >= 20), KEY).withColumn(
-        "test", F.col("k") >= F.col("n") - F.ceil(F.col("n") / F.lit(10))
-    ).checkpoint(eager=True)
+    newest = (F.col("n") >= 20) & (F.col("k") >= F.col("n") - F.ceil(F.col("n") / F.lit(10)))
+    return ordered.join(sizes, KEY).withColumn("test", newest).checkpoint(eager=True)
+
+
+def _errors(scored: DataFrame) -> DataFrame:
+    """Per series, ``rmse`` of the predictions and ``baseline_rmse`` of the shortest mean, over the rows that have that mean."""
+    known = F.col("x")[1].isNotNull()
+    e, b = (F.when(known, F.col("y") - c) for c in (F.col("prediction"), F.col("x")[1]))
+    return scored.groupBy(*KEY).agg(F.sqrt(F.avg(e * e)).alias("rmse"), F.sqrt(F.avg(b * b)).alias("baseline_rmse"))
+
+
+def _holdout(spark: SparkSession, base_dir: str, params: boosting.BoostParams) -> DataFrame:
+    features = _features(spark, base_dir).checkpoint(eager=True)
+    split = _newest_tenth(training_rows(features)).where("n >= 20")
     model, _ = boosting.fit(split.where(~F.col("test")).select(*KEY, "rid", "x", "y"), KEY, params)
-    scored = boosting.score(split.where("test"), model, KEY)
-    e = F.col("y") - F.col("prediction")
-    b = F.col("y") - F.col("x")[1]
-    return scored.groupBy(*KEY).agg(
-        F.first("n").alias("_n"),
-        F.count(F.lit(1)).alias("n_test"),
-        F.sqrt(F.avg(e * e)).alias("rmse"),
-        F.sqrt(F.avg(b * b)).alias("baseline_rmse"),
-    ).select(*KEY, (F.col("_n") - F.col("n_test")).alias("n_train"), "n_test", "rmse", "baseline_rmse")
+    # A row's means over the rows before it are the trailing means of the row before it.
+    means = F.array(*[F.col(c) for c in INPUTS[1:]])
+    prior = features.select(*KEY, (F.col("pos") + 1).alias("rid"), means.alias("means"))
+    tested = split.where("test").join(prior, [*KEY, "rid"], "left")
+    inputs = F.array(F.col("x")[0], *[F.get("means", F.lit(i)) for i in range(3)])
+    sizes = split.groupBy(*KEY).agg(F.count_if(~F.col("test")).alias("n_train"), F.count_if("test").alias("n_test"))
+    return sizes.join(_errors(boosting.score(tested.withColumn("x", inputs), model, KEY)), KEY).select(*KEY, "n_train", "n_test", "rmse", "baseline_rmse")
+
+
+def train_on_exclusive_features(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Fit the shallow preset on means over prior rows only, so that inputs never hold their own
+    label, and score it on each series' newest tenth; reports errors on both parts beside those
+    of the mean price and of the 100-row mean. Models are kept as ``train_shallow`` does."""
+    checkpoint_root(spark)
+    prices = feat.parsed_prices(candles(spark, base_dir))
+    means = [mean_column(n, exclusive=True) for n in feat.FEATURE_WIDTHS]
+    rows = trailing_means(prices, KEY, exclusive=True, keep_position=True).dropna(subset=means)
+    split = _newest_tenth(training_rows(rows, ["time", *means]))
+    model, report = boosting.fit(split.where(~F.col("test")).select(*KEY, "rid", "x", "y"), KEY, boosting.SHALLOW, model_dir)
+    tested = split.where("test")
+    sizes = tested.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n_test"))
+    fitted = report.withColumnsRenamed({"rmse": "train_rmse", "baseline_rmse": "train_baseline_rmse"})
+    return fitted.join(sizes, KEY, "left").join(_errors(boosting.score(tested, model, KEY)), KEY, "left").select(
+        *KEY, "n_train", F.coalesce("n_test", F.lit(0)).cast("long").alias("n_test"), "train_rmse", "train_baseline_rmse", "rmse", "baseline_rmse"
+    )
 
 
 def holdout_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Shallow model per series trained on older rows, RMSE on the newest tenth,
-    beside the RMSE of the 100-row moving average on the same rows."""
+    """Shallow model per series trained on older rows, RMSE on the newest tenth, beside
+    that of the moving average. Test rows are predicted as forecast steps are, from the
+    means over the rows before them, which leave out their own price."""
     return _holdout(spark, base_dir, boosting.SHALLOW)
 
 
@@ -97,11 +126,40 @@ def holdout_rmse_subsampled(spark: SparkSession, base_dir: str) -> DataFrame:
     return _holdout(spark, base_dir, boosting.SUBSAMPLED)
 
 
+def fitted_forecast(features: DataFrame, params: boosting.BoostParams, steps: int, by: list[str] = KEY) -> DataFrame:
+    """Fit one model per series on its feature rows and roll it forward ``steps`` steps of 60 s."""
+    model, _ = boosting.fit(training_rows(features, by=by), by, params)
+    return forecast.model_forecast(features.select(*by, "time", "price"), boosting.packed_model(model, by), by, steps)
+
+
 def _model_forecast(spark: SparkSession, base_dir: str, params: boosting.BoostParams, steps: int) -> DataFrame:
-    f = _features(spark, base_dir).checkpoint(eager=True)
-    model, _ = boosting.fit(training_rows(f), KEY, params)
-    packed = boosting.packed_model(model, KEY)
-    return forecast.model_forecast(f.select(*KEY, "time", "price"), packed, KEY, steps)
+    return fitted_forecast(_features(spark, base_dir).checkpoint(eager=True), params, steps)
+
+
+def backtest_forecast(spark: SparkSession, base_dir: str, folds: int = 9, steps: int = 20) -> DataFrame:
+    """Replay the deployed forecast from ``folds`` past points of every series and measure its
+    error at each step ahead, beside that of the moving-average forecast.
+
+    Fold i knows the first i tenths of a series' validated rows. Every fold is a series of its
+    own to the fit and the forecasts, so none sees a later row, not even through bin edges.
+    """
+    checkpoint_root(spark)
+    history = hist.history(candles(spark, base_dir)).select(*KEY, "time", "price").checkpoint(eager=True)
+    features = trailing_means(history, KEY, keep_position=True)
+    sizes = history.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
+    fold = F.explode(F.sequence(F.lit(1), F.lit(folds))).alias("fold")
+    known = features.join(sizes, KEY).select("*", fold).where(F.col("pos") < F.floor(F.col("fold") * F.col("n") / F.lit(folds + 1)))
+    known = known.drop("n").checkpoint(eager=True)
+    by = [*KEY, "fold"]
+    # The moving average has no price exactly when the newest 100 known rows have none.
+    naive = forecast.naive_forecast(known, by, steps).where(F.col("price").isNotNull())
+    modelled = fitted_forecast(known, boosting.SHALLOW, steps, by).select(*by, "step", F.col("price").alias("modelled"))
+    actual = history.where(is_price(F.col("price"))).select(*KEY, "time", F.col("price").alias("actual"))
+    scored = naive.join(modelled, [*by, "step"]).join(actual, [*KEY, "time"])
+    e, b = (F.col(c) - F.col("actual") for c in ("modelled", "price"))
+    return scored.groupBy(*KEY, "step").agg(
+        F.count(F.lit(1)).alias("folds"), F.sqrt(F.avg(e * e)).alias("rmse"), F.sqrt(F.avg(b * b)).alias("baseline_rmse")
+    )
 
 
 def forecast_prices(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -109,6 +167,15 @@ def forecast_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     return _model_forecast(spark, base_dir, boosting.SUBSAMPLED, steps=4)
 
 
+def publish_forecast(steps: DataFrame, location: str | None, transport: str = "file", options: dict | None = None) -> DataFrame:
+    """Append one JSON message (null key) per forecast step to the forecast topic; returns the steps with their messages."""
+    sent = steps.select("*", F.lit(None).cast("string").alias("key"), pl.encode_payload(*pl.PAYLOAD_FIELDS).alias("value"))
+    # Kept, so that the messages sent and the rows returned come from one fit.
+    sent = sent.checkpoint(eager=True)
+    tp.write_messages(sent.select("key", "value"), FORECAST_TOPIC, location, transport, options=options)
+    return sent
+
+
 def forecast_and_publish(
     spark: SparkSession, base_dir: str, location: str | None = None, transport: str = "file", options: dict | None = None
 ) -> DataFrame:
@@ -118,11 +185,6 @@ def forecast_and_publish(
     Returns the steps with their messages. The topic is kept at ``location``, by
     default a new folder under the checkpoint directory, or goes to Kafka.
     """
-    steps = _model_forecast(spark, base_dir, boosting.SHALLOW, steps=20)
-    sent = steps.select("*", F.lit(None).cast("string").alias("key"), pl.encode_payload(*pl.PAYLOAD_FIELDS).alias("value"))
-    # Kept, so that the messages sent and the rows returned come from one fit.
-    sent = sent.checkpoint(eager=True)
     if transport == "file":
         location = location or scratch_folder(spark, "forecast-topic")
-    tp.write_messages(sent.select("key", "value"), FORECAST_TOPIC, location, transport, options=options)
-    return sent
+    return publish_forecast(_model_forecast(spark, base_dir, boosting.SHALLOW, steps=20), location, transport, options)

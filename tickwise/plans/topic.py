@@ -11,6 +11,7 @@ from tickwise.operators import history as hist
 from tickwise.operators import messages as msg
 from tickwise.plans.features import candles
 from tickwise.session import scratch_folder, use_utc
+from tickwise.sources import topic as tp
 from tickwise.streaming.runner import read_or_empty, replace_partitions
 from tickwise.sources.tables import OFFSET_COMMITS, TOPIC_MESSAGES, read_table
 
@@ -32,9 +33,13 @@ def json_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     return msg.json_text(records(spark, base_dir))
 
 
-def message_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records that cannot become a complete forecast document, with the reason."""
-    return msg.quarantine_reasons(records(spark, base_dir))
+def message_quarantine(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the records that cannot become a complete forecast document, with the reason,
+    to ``quarantine`` beside the index table under ``out_dir``, by default a new folder
+    under the checkpoint directory; returns them."""
+    out_dir = out_dir or scratch_folder(spark, "index")
+    msg.quarantine_reasons(records(spark, base_dir)).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/quarantine")
 
 
 def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,7 +72,7 @@ def ingest_resume(spark: SparkSession, base_dir: str, out_dir: str | None = None
     recs = records(spark, base_dir)
     commits = read_table(spark, base_dir, OFFSET_COMMITS)
     known = commits.unionByName(read_or_empty(spark, f"{out_dir}/offset_commits", commits.schema))
-    positions = msg.resume_positions(recs, known.where(F.col("group_id") == group))
+    positions = msg.resume_positions(recs, known.where(F.col("group_id") == group), group)
     # One row per topic partition; written, so that its size is known and payloads need no shuffle.
     run = f"{out_dir}/positions/{uuid.uuid4().hex[:12]}"
     positions.select("topic", "partition", "position").write.parquet(run)
@@ -80,10 +85,19 @@ def ingest_resume(spark: SparkSession, base_dir: str, out_dir: str | None = None
     return spark.read.parquet(f"{out_dir}/index")
 
 
-def index_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One document per (venue, symbol, time), the most recently produced forecast winning."""
-    decoded = msg.decode_records(records(spark, base_dir), keep=["timestamp"])
-    return msg.winning_documents(decoded).drop("timestamp")
+def index_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the topic into the index table, one document per (venue, symbol, time), the most
+    recently produced forecast winning; returns the index. It is kept in ``index`` under
+    ``out_dir``, by default a new folder under the checkpoint directory."""
+    out_dir = out_dir or scratch_folder(spark, "index")
+    merge_index(spark, records(spark, base_dir), f"{out_dir}/index")
+    return read_index(spark, f"{out_dir}/index")
+
+
+def read_index(spark: SparkSession, index_path: str) -> DataFrame:
+    """The documents of an index table that ``merge_index`` keeps; none if it does not exist yet."""
+    empty = msg.winning_documents(msg.decode_records(spark.createDataFrame([], tp.RECORD_SCHEMA), keep=["timestamp"]))
+    return read_or_empty(spark, index_path, empty.schema).select(*msg.DOC_ID, "price", *msg.MEANS, "partition", "offset")
 
 
 def forecast_vs_actual(spark: SparkSession, base_dir: str) -> DataFrame:
