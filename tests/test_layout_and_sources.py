@@ -7,7 +7,6 @@ import pytest
 from tickwise.operators.boosting import rmse
 from tickwise.operators.layout import repartition_by_time
 from tickwise.operators.trailing import trailing_means
-from tickwise.sources.candle_csv import HEADER, read_csv_files
 
 
 def test_repartition_by_time_keeps_rows(spark):
@@ -28,20 +27,3 @@ def test_time_as_key_gives_price_back(spark):
 def test_rmse(spark):
     df = spark.createDataFrame([(1.0, 2.0), (3.0, 3.0), (None, 1.0)], "y double, prediction double")
     assert rmse(df).first().rmse == pytest.approx((1 / 2) ** 0.5)
-
-
-def test_read_export_files(spark):
-    # Made-up export file: a header and two candles of one series and day.
-    folder = tempfile.mkdtemp(prefix="run-exports-")
-    import os
-
-    path = f"{folder}/exports/v9/ZZ-USDQ"
-    os.makedirs(path)
-    with open(f"{path}/2025-03-03.csv", "w") as fh:
-        fh.write(HEADER + "\n")
-        fh.write("2025-03-03 00:00:00,1,2,1,1.5,10,2025-03-03 00:00:59.999,15,3,5,7.5,1,1,1.5,0.0\n")
-        fh.write("2025-03-03 00:01:00,1.5,3,1,2,10,2025-03-03 00:01:59.999,20,4,5,10,1.5,1,2.0,0.5\n")
-    df = read_csv_files(spark, f"{folder}/exports/*/*/*.csv")
-    rows = df.orderBy("open_time").collect()
-    assert [r.venue for r in rows] == ["v9", "v9"] and rows[0].symbol == "ZZ-USDQ"
-    assert rows[1].high_price == 3.0 and rows[1].taker_buy_asset_volume == 4

@@ -32,7 +32,7 @@ from tickwise.session import scratch_folder, use_utc
 from tickwise.sources import candle_csv
 from tickwise.sources import topic as tp
 from tickwise.sources.tables import CANDLE_LINES, CANDLES, TOPIC_MESSAGES, read_table, stream_table
-from tickwise.streaming.runner import read_or_empty, replace_partitions, run_available, write_batch
+from tickwise.streaming.runner import day_of, days_in, read_days, read_or_empty, replace_days, replace_partitions, run_available, write_batch
 
 KEY = list(feat.SERIES_KEY)
 
@@ -167,9 +167,8 @@ def _read_series_table(spark: SparkSession, out: str, name: str, example: DataFr
     return read_or_empty(spark, f"{out}/{name}", schema).select(*schema.fieldNames())
 
 
-DAY = 86_400
 # Partition period of the streamed feature table: a week of minutes per series.
-FEATURE_PERIOD = 7 * DAY
+FEATURE_PERIOD = 7 * 86_400
 
 
 def refresh_features(
@@ -339,47 +338,21 @@ def stream_latest_row(spark: SparkSession, base_dir: str, out_dir: str | None =
     return _read_series_table(spark, out, "latest", example)
 
 
-def _day_of(time: str = "time"):
-    return (F.floor(F.col(time) / F.lit(DAY)) * F.lit(DAY)).cast("long").alias("day")
-
-
-def _days_in(df: DataFrame) -> list[int]:
-    """The calendar days among the rows' ``day``; as literals they let scans skip all others."""
-    return [r.day for r in df.where("day is not null").select("day").distinct().collect()]
-
-
-def _read_days(spark: SparkSession, path: str, schema, days: list[int]) -> DataFrame:
-    """Rows of the given days in a table partitioned by day, without the marks of emptied days."""
-    return read_or_empty(spark, path, schema).where(F.col("day").isin(days) & F.col("time").isNotNull())
-
-
-def _replace_days(spark: SparkSession, rows: DataFrame, days: list[int], path: str) -> None:
-    """Make ``rows`` the content of the given days.
-
-    Only partitions that get rows are replaced, so each day also gets one row
-    without a time, which readers leave out.
-    """
-    marks = spark.createDataFrame([(d,) for d in days], "day bigint")
-    # A day's rows go to a few tasks, hence a few files, however many series it has.
-    spread = rows.unionByName(marks, allowMissingColumns=True).repartition("day", F.pmod(F.hash(*KEY), F.lit(8)))
-    replace_partitions(spread, path, ["day"])
-
-
 def _merge_days(spark: SparkSession, fresh: DataFrame, minutes: DataFrame, days: list[int], path: str, schema) -> None:
     """Replace the touched minutes' rows in a table partitioned by day.
 
     Rows of the affected days whose minute was not touched are kept; the
     touched minutes get ``fresh`` (possibly none, when a minute became a conflict).
     """
-    kept = _read_days(spark, path, schema, days).join(minutes.select(*KEY, "time"), [*KEY, "time"], "left_anti")
+    kept = read_days(spark, path, schema, days).join(minutes.select(*KEY, "time"), [*KEY, "time"], "left_anti")
     merged = kept.select(*schema.fieldNames()).unionByName(fresh.select(*schema.fieldNames()))
     # Materialise before replacing the partitions this plan reads from.
-    _replace_days(spark, merged.checkpoint(eager=True), days, path)
+    replace_days(spark, merged.checkpoint(eager=True), days, path)
 
 
 def _history_schema(spark: SparkSession, base_dir: str):
     empty = read_table(spark, base_dir, CANDLES).limit(0)
-    return _schema_of(hist.history(empty).select(*hist.HISTORY_COLUMNS, _day_of()))
+    return _schema_of(hist.history(empty).select(*hist.HISTORY_COLUMNS, day_of()))
 
 
 def _history_stream(spark: SparkSession, base_dir: str, out: str, after=()) -> None:
@@ -394,23 +367,23 @@ def _history_stream(spark: SparkSession, base_dir: str, out: str, after=()) -> N
 
     def with_day(rejected: DataFrame) -> DataFrame:
         timed = rejected.withColumn("time", epoch_seconds(F.col("open_time")))
-        return timed.select(*hist.SOURCE_COLUMNS, "reason", "copies", "time", _day_of())
+        return timed.select(*hist.SOURCE_COLUMNS, "reason", "copies", "time", day_of())
 
     conflict_schema = _schema_of(with_day(hist.rejects(read_table(spark, base_dir, CANDLES).limit(0))))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        parsed = hist.with_parsed_time(df).withColumn("day", _day_of()).persist()
+        parsed = hist.with_parsed_time(df).withColumn("day", day_of()).persist()
         write_batch(parsed.select(*log_schema.fieldNames()), f"{out}/log", batch_id, partition_by=["day"])
         bad = parsed.where(F.col("time").isNull()).select(*hist.SOURCE_COLUMNS, F.lit("bad_time").alias("reason"))
         write_batch(bad, f"{out}/quarantine_bad_time", batch_id)
-        days = _days_in(parsed)
+        days = days_in(parsed)
         if days:
             minutes = parsed.where(F.col("time").isNotNull()).select(*KEY, "time").distinct()
             log = spark.read.schema(log_schema).option("basePath", f"{out}/log").parquet(f"{out}/log")
             rows = hist.with_parsed_time(log.where(F.col("day").isin(days))).join(minutes, [*KEY, "time"], "left_semi")
             rows = rows.select(*candles.columns).persist()
-            fresh = hist.history(rows).select(*hist.HISTORY_COLUMNS, _day_of())
+            fresh = hist.history(rows).select(*hist.HISTORY_COLUMNS, day_of())
             _merge_days(spark, fresh, minutes, days, f"{out}/history", hist_schema)
             conflicts = with_day(hist.rejects(rows).where(F.col("reason") == "conflict"))
             _merge_days(spark, conflicts, minutes, days, f"{out}/quarantine_conflict", conflict_schema)
@@ -494,20 +467,20 @@ def stream_forecast_vs_actual(
     the other side may follow.
     """
     out = _folder(spark, out_dir, "stream-matches")
-    decoded_schema = _schema_of(msg.decode_records(spark.createDataFrame([], tp.RECORD_SCHEMA)).withColumn("day", _day_of()))
+    decoded_schema = _schema_of(msg.decode_records(spark.createDataFrame([], tp.RECORD_SCHEMA)).withColumn("day", day_of()))
     hist_schema = _history_schema(spark, base_dir)
     columns = [*msg.RECORD_ID, *msg.DOC_ID, "price", "actual", "error"]
 
     def match(spark: SparkSession, out: str, days: list[int]) -> None:
-        forecasts = _read_days(spark, f"{out}/forecasts", decoded_schema, days)
-        actual = _read_days(spark, f"{out}/history", hist_schema, days)
-        matched = msg.forecast_vs_actual(forecasts, actual).select(*columns, _day_of())
-        _replace_days(spark, matched, days, f"{out}/matches")
+        forecasts = read_days(spark, f"{out}/forecasts", decoded_schema, days)
+        actual = read_days(spark, f"{out}/history", hist_schema, days)
+        matched = msg.forecast_vs_actual(forecasts, actual).select(*columns, day_of())
+        replace_days(spark, matched, days, f"{out}/matches")
 
     def forecasts(df: DataFrame, batch_id: int) -> None:
-        decoded = msg.decode_records(df).withColumn("day", _day_of()).where("day is not null").persist()
+        decoded = msg.decode_records(df).withColumn("day", day_of()).where("day is not null").persist()
         write_batch(decoded, f"{out}/forecasts", batch_id, partition_by=["day"])
-        if days := _days_in(decoded):
+        if days := days_in(decoded):
             match(df.sparkSession, out, days)
         decoded.unpersist()
 
