@@ -208,3 +208,47 @@ def test_live_forecast_errors_match_batch_however_late_candles_are(spark, landin
     for key, r in batch.items():
         assert live[key].matched == r.matched
         assert (live[key].rmse, live[key].mae, live[key].bias) == pytest.approx((r.rmse, r.mae, r.bias), rel=1e-9, abs=1e-9)
+
+
+def test_streamed_model_forecasts_match_the_batch_and_are_sent_once(spark, landing, odd, monkeypatch):
+    import glob
+    import shutil
+
+    from tickwise.operators import boosting, forecast
+    from tickwise.operators import features as feat
+    from tickwise.plans import models
+    from tickwise.sources import topic as tp
+
+    base, out, store = (tempfile.mkdtemp(prefix=f"run-{n}-") for n in ("src", "models", "store"))
+    models.save_models(spark, odd, store)
+    replace = jobs._replace_series
+
+    def stopped(*args):
+        monkeypatch.setattr(jobs, "_replace_series", replace)
+        raise RuntimeError("stopped after sending")
+
+    monkeypatch.setattr(jobs, "_replace_series", stopped)
+    for i in range(3):
+        src = glob.glob(f"{landing}/tmp-candles-{i}/*.parquet")[0]
+        shutil.copy(src, f"{base}/candles.parquet" if i == 0 else f"{base}/candles-{i}.parquet")
+        if i == 0:
+            with pytest.raises(Exception, match="stopped after sending"):
+                jobs.stream_model_forecast(spark, base, out, store)
+        got = jobs.stream_model_forecast(spark, base, out, store)
+    packed = boosting.packed_model(models.newest_models(spark, store), models.KEY)
+    want = forecast.model_forecast(feat.parsed_prices(spark.read.parquet(f"{odd}/candles.parquet")), packed, models.KEY, 20)
+    _approx_equal(_rows(got), _rows(want))
+    sent = spark.read.parquet(f"{out}/topics/price_forecasts")
+    assert sent.groupBy("batch", "value").count().where("count > 1").count() == 0
+    jobs.stream_model_forecast(spark, base, out, store)
+    assert tp.read_messages(spark, "price_forecasts", f"{out}/topics").count() == sent.count()
+
+
+def test_streams_keep_series_with_odd_names(spark, odd, tmp_path):
+    candles = spark.read.parquet(f"{odd}/candles.parquet")
+    named = candles.withColumn("venue", F.when(F.col("venue") > "u", "").otherwise("a/b=c %41"))
+    named.write.parquet(f"{tmp_path}/in/candles.parquet")
+    base = f"{tmp_path}/in"
+    got = jobs.stream_price_features(spark, base, f"{tmp_path}/out")
+    _approx_equal(_rows(got), _rows(features.price_features(spark, base)))
+    assert got.where("venue = ''").count() > 0

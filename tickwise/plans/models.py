@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickwise.functions import payload as pl
 from tickwise.operators import boosting
@@ -16,6 +19,7 @@ from tickwise.plans.features import candles
 from tickwise.plans.publish import FORECAST_TOPIC
 from tickwise.session import checkpoint_root, scratch_folder
 from tickwise.sources import topic as tp
+from tickwise.streaming.runner import read_or_empty
 
 KEY = list(feat.SERIES_KEY)
 INPUTS = ["time", mean_column(100), mean_column(1000), mean_column(10000)]
@@ -49,6 +53,24 @@ def train_shallow(spark: SparkSession, base_dir: str, model_dir: str | None = No
     return boosting.fit(training_rows(_features(spark, base_dir)), KEY, boosting.SHALLOW, model_dir)[1]
 
 
+def save_models(spark: SparkSession, base_dir: str, store: str) -> None:
+    """Fit the shallow preset per series and add the models to ``store`` as its newest version.
+
+    A version counts once it is listed in ``versions``, after all its models are written.
+    """
+    folder = f"{store}/{uuid.uuid4().hex[:12]}"
+    train_shallow(spark, base_dir, folder)
+    listed = spark.createDataFrame([(folder,)], "folder string").withColumn("saved_at", F.current_timestamp())
+    listed.write.mode("append").parquet(f"{store}/versions")
+
+
+def newest_models(spark: SparkSession, store: str) -> DataFrame | None:
+    """The model table of a store's newest version; None if it has none yet."""
+    listed = read_or_empty(spark, f"{store}/versions", StructType.fromDDL("folder string, saved_at timestamp"))
+    newest = listed.agg(F.max_by("folder", F.struct("saved_at", "folder"))).first()[0]
+    return spark.read.parquet(f"{newest}/model") if newest else None
+
+
 def train_subsampled(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit the subsampled preset (depth 6, 80% of rows and inputs per tree) per series,
     keeping the models as ``train_shallow`` does."""

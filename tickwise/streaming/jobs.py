@@ -7,7 +7,7 @@ duplicates. Writes are keyed by batch id or by series, so a replayed batch
 rewrites the same files.
 
 Jobs whose result depends on earlier rows keep an append-only log of
-arrived candles partitioned by series and, per batch, rewrite only the
+arrived candles partitioned by time and, per batch, rewrite only the
 partitions the batch can change: feature weeks from the earliest new row on
 (recomputed with the rows before them as context), the touched minutes of
 the validated history, the touched weeks of the upserted index. Tails,
@@ -21,11 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.timeparse import epoch_seconds
+from tickwise.operators import boosting
 from tickwise.operators import features as feat
 from tickwise.operators import forecast as fc
 from tickwise.operators import history as hist
 from tickwise.operators import messages as msg
 from tickwise.operators import tails
+from tickwise.plans import models
 from tickwise.plans.publish import FORECAST_TOPIC, as_messages
 from tickwise.plans.topic import merge_index
 from tickwise.session import scratch_folder, use_utc
@@ -169,6 +171,8 @@ def _read_series_table(spark: SparkSession, out: str, name: str, example: DataFr
 
 # Partition period of the streamed feature table: a week of minutes per series.
 FEATURE_PERIOD = 7 * 86_400
+# Buckets that the series of a streamed table are spread over.
+SERIES_BUCKETS = 16
 
 
 def refresh_features(
@@ -212,26 +216,36 @@ def _period_of(time: str = "time"):
     return (F.floor(F.col(time) / F.lit(FEATURE_PERIOD)) * F.lit(FEATURE_PERIOD)).cast("long")
 
 
+def _bucket():
+    """Folder of a series in streamed tables: a hash of its names, so that names stay as they are and few files are written."""
+    return F.pmod(F.hash(*KEY), F.lit(SERIES_BUCKETS)).cast("int").alias("bucket")
+
+
+def _with_places(schema, *places: str):
+    from pyspark.sql.types import StructType
+
+    return StructType(schema.fields + [f for f in StructType.fromDDL("bucket int, period bigint").fields if f.name in places])
+
+
 def _feature_stream(spark: SparkSession, base_dir: str, out: str, after=()) -> None:
     """Log arriving candles, refresh the feature periods they change, then run each
     ``after(spark, out, touched, batch_id)`` for the touched series.
 
-    The log is partitioned by series and week. A batch reads only the log weeks
-    from its cut on, and takes the rows before the cut that the widest frame
+    Log and features are partitioned by series bucket and week. A batch reads only the
+    log weeks from its cut on, and takes the rows before the cut that the widest frame
     reaches from the feature table's newest earlier weeks, so its reads are
     bounded like its compute.
     """
     from pyspark.sql import Window
-    from pyspark.sql.types import LongType, StructField, StructType
 
     candles = stream_table(spark, base_dir, CANDLES)
-    log_schema = StructType(candles.schema.fields + [StructField("period", LongType())])
+    log_schema = _with_places(candles.schema, "bucket", "period")
     reach = max(feat.FEATURE_WIDTHS)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        logged = df.withColumn("period", _period_of_text())
-        write_batch(logged, f"{out}/log", batch_id, partition_by=[*KEY, "period"])
+        logged = df.withColumn("period", _period_of_text()).select("*", _bucket()).repartition("bucket", "period")
+        write_batch(logged, f"{out}/log", batch_id, partition_by=["bucket", "period"])
         touched = df.select(*KEY).distinct()
         new_prices = feat.parsed_prices(df)
         cut = new_prices.groupBy(*KEY).agg(F.min(_period_of()).alias("_cut")).persist()
@@ -241,11 +255,13 @@ def _feature_stream(spark: SparkSession, base_dir: str, out: str, after=()) -> N
             cut.unpersist()
             df.unpersist()
             return
+        places = cut.select(_bucket()).distinct()
         log = spark.read.schema(log_schema).option("basePath", f"{out}/log").parquet(f"{out}/log")
-        log = log.where(F.col("period") >= F.lit(earliest))
+        log = log.where(F.col("period") >= F.lit(earliest)).join(places, "bucket", "left_semi")
         recent = log.join(cut, KEY).where(F.col("period") >= F.col("_cut"))
         recent = feat.parsed_prices(recent.drop("_cut"))
-        earlier = _feature_table(spark, out).join(cut, KEY).where(F.col("period") < F.col("_cut"))
+        stored = _feature_table(spark, out).join(places, "bucket", "left_semi")
+        earlier = stored.join(cut, KEY).where(F.col("period") < F.col("_cut"))
         sizes = earlier.groupBy(*KEY, "period").agg(F.count(F.lit(1)).alias("_n"))
         newer = Window.partitionBy(*KEY).orderBy(F.col("period").desc()).rowsBetween(
             Window.unboundedPreceding, -1
@@ -255,9 +271,14 @@ def _feature_stream(spark: SparkSession, base_dir: str, out: str, after=()) -> N
         ).where(F.col("_later") < F.lit(reach))
         context = earlier.join(needed.select(*KEY, "period"), [*KEY, "period"], "left_semi")
         prices = recent.unionByName(context.select(*KEY, "time", "price")).persist()
-        replace_partitions(refresh_features(prices, new_prices), f"{out}/features", [*KEY, "period"])
-        prices.unpersist()
-        cut.unpersist()
+        fresh = refresh_features(prices, new_prices).select("*", _bucket()).persist()
+        # Other series of the same buckets and weeks keep their rows.
+        weeks = fresh.select("bucket", "period").distinct()
+        others = stored.join(weeks, ["bucket", "period"], "left_semi").join(cut, KEY, "left")
+        kept = others.where(F.col("_cut").isNull() | (F.col("period") < F.col("_cut"))).drop("_cut")
+        _replace(kept.unionByName(fresh), f"{out}/features", ["bucket", "period"])
+        for held in (fresh, prices, cut):
+            held.unpersist()
         for step in after:
             step(spark, out, touched, batch_id)
         df.unpersist()
@@ -265,17 +286,19 @@ def _feature_stream(spark: SparkSession, base_dir: str, out: str, after=()) -> N
     run_available(candles, f"{out}/_checkpoint", batch)
 
 
+def _replace(rows: DataFrame, path: str, places: list[str]) -> None:
+    """Replace the partitions that ``rows`` lie in, one file each; the rows may come from the same table."""
+    replace_partitions(rows.checkpoint(eager=True).repartition(*places), path, places)
+
+
 def _period_of_text():
     """Feature week of a raw candle (null when its time does not parse)."""
     return (F.floor(epoch_seconds(F.col("open_time")) / F.lit(FEATURE_PERIOD)) * F.lit(FEATURE_PERIOD)).cast("long")
 
 
 def _feature_table(spark: SparkSession, out: str) -> DataFrame:
-    from pyspark.sql.types import LongType, StructField, StructType
-
     example = feat.price_features(spark.createDataFrame([], _candle_schema()))
-    schema = StructType(example.schema.fields + [StructField("period", LongType())])
-    return read_or_empty(spark, f"{out}/features", schema)
+    return read_or_empty(spark, f"{out}/features", _with_places(example.schema, "bucket", "period"))
 
 
 def _candle_schema():
@@ -287,14 +310,22 @@ def _candle_schema():
     )
 
 
+def _replace_series(spark: SparkSession, fresh: DataFrame, touched: DataFrame, path: str) -> None:
+    """Make ``fresh`` the rows of the touched series in a table that holds a few rows per series."""
+    stored = read_or_empty(spark, path, _with_places(fresh.schema, "bucket"))
+    places = touched.select(_bucket()).distinct()
+    kept = stored.join(places, "bucket", "left_semi").join(touched, KEY, "left_anti")
+    _replace(kept.unionByName(fresh.select("*", _bucket())), path, ["bucket"])
+
+
 def _write_summaries(spark: SparkSession, out: str, touched: DataFrame, batch_id: int) -> None:
     """Latest row and tail means of the touched series from their newest feature period.
 
     A series' last row always lies in its newest period, and its trailing means
-    are the series' tail means; row counts come from file metadata. Neither
-    reads the series' history.
+    are the series' tail means. Only the counts look at earlier periods, and
+    read no values there.
     """
-    feats = _feature_table(spark, out).join(touched, KEY, "left_semi")
+    feats = _feature_table(spark, out).join(touched.select(_bucket()).distinct(), "bucket", "left_semi").join(touched, KEY, "left_semi")
     newest = feats.groupBy(*KEY).agg(F.max("period").alias("period"), F.count(F.lit(1)).alias("n_rows"))
     last = feats.join(newest.select(*KEY, "period"), [*KEY, "period"], "left_semi")
     order = F.struct("time", F.col("price").isNotNull(), "price")
@@ -302,18 +333,18 @@ def _write_summaries(spark: SparkSession, out: str, touched: DataFrame, batch_id
     latest = last.groupBy(*KEY).agg(
         F.max_by(F.struct(*feat.feature_columns()), order).alias("_row")
     ).select(*KEY, *[F.col(f"_row.{c}").alias(c) for c in feat.feature_columns()]).persist()
-    replace_partitions(latest, f"{out}/latest", KEY)
+    _replace_series(spark, latest, touched, f"{out}/latest")
     widths = [c.split("_")[3] for c in means]
     tails_now = latest.join(newest.select(*KEY, "n_rows"), KEY).select(
         *KEY, "n_rows", *[F.col(m).alias(f"tail_{w}_mean") for m, w in zip(means, widths)]
     )
-    replace_partitions(tails_now, f"{out}/tails", KEY)
+    _replace_series(spark, tails_now, touched, f"{out}/tails")
     latest.unpersist()
 
 
 def stream_price_features(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Feature table kept current as candles arrive, late candles taking their place by
-    time. The table is partitioned by series and week; a batch rewrites only the weeks
+    time. The table is partitioned by series bucket and week; a batch rewrites only the weeks
     its rows can change (see ``refresh_features``)."""
     out = _folder(spark, out_dir, "stream-features")
     _feature_stream(spark, base_dir, out)
@@ -455,6 +486,33 @@ def stream_forecast_publish(
     return msg.decode_records(published)
 
 
+def stream_model_forecast(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, store: str | None = None, steps: int = 20, interval: int = 60
+) -> DataFrame:
+    """Republish the model forecast of every series that a batch touches, and return each series' current one.
+
+    Models come from ``store`` (see ``models.save_models``) and are never refitted here;
+    a newer version saved there is picked up by the next batch. Without a store, models are
+    fitted on the whole table first and kept under ``out_dir``. A repeated batch replaces the
+    messages of its first try, so a restart publishes none twice.
+    """
+    out = _folder(spark, out_dir, "stream-models")
+    if store is None:
+        store = f"{out}/models"
+        if models.newest_models(spark, store) is None:
+            models.save_models(spark, base_dir, store)
+
+    def publish(spark: SparkSession, out: str, touched: DataFrame, batch_id: int) -> None:
+        rows = _newest_feature_rows(spark, out, touched, max(feat.FEATURE_WIDTHS))
+        packed = boosting.packed_model(models.newest_models(spark, store), KEY)
+        ahead = fc.model_forecast(rows, packed, KEY, steps, interval).checkpoint(eager=True)
+        tp.write_messages(as_messages(ahead), FORECAST_TOPIC, f"{out}/topics", batch_id=batch_id)
+        _replace_series(spark, ahead, touched, f"{out}/forecasts")
+
+    _feature_stream(spark, base_dir, out, after=[publish])
+    return _read_series_table(spark, out, "forecasts", spark.createDataFrame([], fc.output_schema(KEY, feat.FEATURE_WIDTHS)))
+
+
 def stream_forecast_vs_actual(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, source: DataFrame | None = None
 ) -> DataFrame:
