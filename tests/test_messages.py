@@ -5,6 +5,7 @@ import pytest
 from tickwise.functions.payload import PAYLOAD_FIELDS
 from tickwise.operators import messages as msg
 from tickwise.plans import publish, series
+from tickwise.sources import topic as tp
 
 # Made-up payloads for the test, covering each decoding rule.
 PAYLOADS = [
@@ -91,3 +92,17 @@ def test_repeated_names_and_large_whole_times_decode(spark):
     records = spark.createDataFrame(rows, "value binary, topic string, partition int, offset long")
     got = {r.offset: (r.venue, r.time) for r in msg.decode_records(records).collect()}
     assert got == {0: ("a", 1), 1: ("a", 9007199254740993), 2: ("a", 9007199254740993), 3: ("a", 100), 4: ("a", None)}
+
+
+def test_old_forecasts_are_recovered_and_sent_again(spark, tmp_path):
+    # Keys and payloads made up for the test.
+    old = '{"time":60,"prediction":"2.5"}'
+    rows = [("v:A:B", old), (None, old), (":A", old), ("v:", old), ("v", old), ("v:C", '{"time":60,"prediction":1,"price":null,"x":[1]}'),
+            ("v:D", '{"time":60,"prediction":1,"venue":"v"}'), ("v:E", '{"time":1.5,"prediction":1}'), ("v:F", '{"time":60}'), ("v:G", old + " x}"), ("v:H", None)]
+    records = [(None if k is None else bytearray(k.encode()), None if v is None else bytearray(v.encode()), "t", 0, i) for i, (k, v) in enumerate(rows)]
+    spark.createDataFrame(records, "key binary, value binary, topic string, partition int, offset long").write.parquet(f"{tmp_path}/topic_messages.parquet")
+    got = {r.offset: (r.venue, r.symbol, r.time, r.price) for r in publish.recover_old_forecasts(spark, str(tmp_path), f"{tmp_path}/topics").collect()}
+    nameless = (None, None, 60, 2.5)
+    assert got == {0: ("v", "A:B", 60, 2.5), 1: nameless, 2: nameless, 3: nameless, 4: nameless, 5: ("v", "C", 60, 1.0)}
+    again = msg.decode_records(tp.read_messages(spark, "price_forecasts", f"{tmp_path}/topics")).collect()
+    assert {(r.venue, r.symbol, r.time, r.price, r.avg_of_last_100_price) for r in again} == {("v", "A:B", 60, 2.5, None), ("v", "C", 60, 1.0, None)}

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tickwise.plans import features, models
+from tickwise.plans import features, models, series
 
 
 def test_training_reports_respect_bounds(spark, sf001):
@@ -116,3 +116,21 @@ def test_predictions_cover_complete_rows(spark, sf001):
     )
     assert pred.count() == feats.count()
     assert pred.where(F.isnan("prediction") | F.col("prediction").isNull()).count() == 0
+
+
+def test_each_series_is_forecast_by_its_best_method(spark, sf001):
+    # Made-up series: a flat one, a daily pattern that trees learn, and one too short for scores.
+    rows = [("v", "flat", i, 5.0) for i in range(60)] + [("v", "short", i, float(i)) for i in range(5)]
+    rows += [("v", "steps", i, 10.0 if i < 300 else 90.0) for i in range(420)]
+    out = _candles(spark, sf001, rows)
+    got = {(r.symbol, r.step): r for r in models.best_model_forecast(spark, out).collect()}
+    naive = {(r.symbol, r.step): r for r in series.naive_recursive_forecast(spark, out).collect()}
+    assert set(got) == set(naive)
+    assert {s: got[s, 1].method for s in ("flat", "short")} == {"flat": "moving_average", "short": "moving_average"}
+    for key, r in got.items():
+        scores = {"moving_average": r.baseline_rmse, "shallow": r.shallow_rmse, "subsampled": r.subsampled_rmse}
+        assert (None in scores.values()) == (key[0] == "short")
+        if key[0] != "short":
+            assert r.method == min(scores, key=scores.get)
+        assert (r.method != "moving_average") or r.price == naive[key].price
+        assert math.isfinite(r.price)

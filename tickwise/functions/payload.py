@@ -13,6 +13,7 @@ as written, uses Python's ``json`` module in an Arrow-batched pandas UDF.
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -58,7 +59,7 @@ def _s(name: str) -> str:
     return f"_text_{name}"
 
 
-def stage_fields(df: DataFrame, raw: str = "raw") -> DataFrame:
+def stage_fields(df: DataFrame, raw: str = "raw", fields: Sequence[str] = PAYLOAD_FIELDS) -> DataFrame:
     """Add, per payload field, its JSON kind and its text, from one parse of ``raw``.
 
     Kinds are Spark's variant type names: STRING, BOOLEAN, VOID (JSON null),
@@ -71,7 +72,7 @@ def stage_fields(df: DataFrame, raw: str = "raw") -> DataFrame:
     v = payload_variant(F.col(raw))
     staged = df.withColumn("_v", v)
     cols = []
-    for name in PAYLOAD_FIELDS:
+    for name in fields:
         sub = F.try_variant_get(F.col("_v"), f"$.{name}", "variant")
         cols.append(F.schema_of_variant(sub).alias(_k(name)))
         cols.append(F.try_variant_get(F.col("_v"), f"$.{name}", "string").alias(_s(name)))

@@ -34,6 +34,23 @@ def decode_records(records: DataFrame, keep: list[str] | None = None) -> DataFra
     return computed_once(staged, [*RECORD_ID, *keep, *pl.decoded_fields(), "raw"])
 
 
+def old_forecasts(records: DataFrame) -> DataFrame:
+    """Records of the older shape, ``{time, prediction}``, as current forecast rows with their record id.
+
+    Old payloads have no venue, symbol or price. The series is named by a key
+    ``VENUE:SYMBOL`` with text on both sides of its first colon; other keys name none.
+    """
+    fields = (*pl.PAYLOAD_FIELDS[:2], "time", "price", "prediction")
+    text = records.select(*RECORD_ID, pl.raw_text(F.col("key")).alias("_key"), pl.raw_text(F.col("value")).alias("raw"))
+    old = ~(pl.field_present("venue") | pl.field_present("symbol") | pl.field_present("price"))
+    venue, symbol = (F.regexp_extract("_key", r"(?s)^([^:]+):(.+)$", i) for i in (1, 2))
+    staged = computed_once(pl.stage_fields(text, fields=fields), [
+        *RECORD_ID, F.nullif(venue, F.lit("")).alias("venue"), F.nullif(symbol, F.lit("")).alias("symbol"),
+        F.when(old, pl.decoded_whole("time")).alias("time"), pl.decoded_number("prediction").alias("price"),
+    ])
+    return staged.where(F.col("time").isNotNull() & F.col("price").isNotNull())
+
+
 def json_text(records: DataFrame) -> DataFrame:
     """Each record's payload fields as text, before any type conversion."""
     fields = pl.json_text_fields(pl.raw_text(F.col("value")))

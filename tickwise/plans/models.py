@@ -105,8 +105,7 @@ def _errors(scored: DataFrame) -> DataFrame:
     return scored.groupBy(*KEY).agg(F.sqrt(F.avg(e * e)).alias("rmse"), F.sqrt(F.avg(b * b)).alias("baseline_rmse"))
 
 
-def _holdout(spark: SparkSession, base_dir: str, params: boosting.BoostParams) -> DataFrame:
-    features = _features(spark, base_dir).checkpoint(eager=True)
+def _holdout(features: DataFrame, params: boosting.BoostParams) -> DataFrame:
     split = _newest_tenth(training_rows(features)).where("n >= 20")
     model, _ = boosting.fit(split.where(~F.col("test")).select(*KEY, "rid", "x", "y"), KEY, params)
     # A row's means over the rows before it are the trailing means of the row before it.
@@ -140,12 +139,12 @@ def holdout_rmse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shallow model per series trained on older rows, RMSE on the newest tenth, beside
     that of the moving average. Test rows are predicted as forecast steps are, from the
     means over the rows before them, which leave out their own price."""
-    return _holdout(spark, base_dir, boosting.SHALLOW)
+    return _holdout(_features(spark, base_dir).checkpoint(eager=True), boosting.SHALLOW)
 
 
 def holdout_rmse_subsampled(spark: SparkSession, base_dir: str) -> DataFrame:
     """As ``holdout_rmse`` with the deeper subsampled preset."""
-    return _holdout(spark, base_dir, boosting.SUBSAMPLED)
+    return _holdout(_features(spark, base_dir).checkpoint(eager=True), boosting.SUBSAMPLED)
 
 
 def fitted_forecast(features: DataFrame, params: boosting.BoostParams, steps: int, by: list[str] = KEY) -> DataFrame:
@@ -184,6 +183,33 @@ def backtest_forecast(spark: SparkSession, base_dir: str, folds: int = 9, steps:
     )
 
 
+def best_model_forecast(spark: SparkSession, base_dir: str, steps: int = 20) -> DataFrame:
+    """Forecast each series with whichever method did best on its newest tenth: the shallow model,
+    the subsampled model or the moving average, which also wins ties and takes series without scores.
+
+    Only the chosen method is fitted on all rows of a series.
+    """
+    features = _features(spark, base_dir).checkpoint(eager=True)
+    shallow = _holdout(features, boosting.SHALLOW).select(*KEY, F.col("rmse").alias("shallow_rmse"), "baseline_rmse")
+    subsampled = _holdout(features, boosting.SUBSAMPLED).select(*KEY, F.col("rmse").alias("subsampled_rmse"))
+    least = F.least("baseline_rmse", "shallow_rmse", "subsampled_rmse")
+    method = (
+        F.when(least.isNull() | (F.col("baseline_rmse") == least), "moving_average")
+        .when(F.col("shallow_rmse") == least, "shallow").otherwise("subsampled")
+    )
+    scores = features.select(*KEY).distinct().join(shallow, KEY, "left").join(subsampled, KEY, "left")
+    scores = scores.select(*KEY, method.alias("method"), "shallow_rmse", "subsampled_rmse", "baseline_rmse").checkpoint(eager=True)
+
+    def rows_of(name: str) -> DataFrame:
+        return features.join(scores.where(F.col("method") == name).select(*KEY), KEY, "left_semi")
+
+    made = forecast.naive_forecast(rows_of("moving_average"), KEY, steps)
+    for name, params in (("shallow", boosting.SHALLOW), ("subsampled", boosting.SUBSAMPLED)):
+        made = made.unionByName(fitted_forecast(rows_of(name), params, steps))
+    columns = ["step", "method", "shallow_rmse", "subsampled_rmse", "baseline_rmse", "time", "price", *INPUTS[1:]]
+    return made.join(scores, KEY).select(*KEY, *columns)
+
+
 def forecast_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Depth-6 subsampled model per series, rolled forward 4 steps of 60 s."""
     return _model_forecast(spark, base_dir, boosting.SUBSAMPLED, steps=4)

@@ -12,6 +12,7 @@ from tickwise.plans import series
 from tickwise.plans.features import candles
 from tickwise.session import scratch_folder
 from tickwise.sources import topic as tp
+from tickwise.sources.tables import TOPIC_MESSAGES, read_table
 
 FORECAST_TOPIC = "price_forecasts"
 
@@ -35,6 +36,20 @@ def publish_features(spark: SparkSession, base_dir: str, location: str | None =
     return sent.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
+def recover_old_forecasts(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
+    """Forecasts published in the older shape, which the index consumer cannot use, one row per record.
+
+    Those whose key names a series are sent again as current messages, without means, to the
+    forecast topic at ``location``, by default a new folder under the checkpoint directory.
+    """
+    location = location or scratch_folder(spark, "recovered-topic")
+    found = msg.old_forecasts(read_table(spark, base_dir, TOPIC_MESSAGES))
+    named = found.where(F.col("venue").isNotNull())
+    missing = {c: F.lit(None).cast("double") for c in msg.MEANS}
+    tp.write_messages(as_messages(named.withColumns(missing)), FORECAST_TOPIC, location)
+    return found
+
+
 def forecast_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the moving-average forecast to a fresh topic folder and decode it back.
 
