@@ -142,7 +142,9 @@ def fit(
             grown.insert(0, b, part[b].iloc[0])
         return grown
 
-    grouped.groupBy(*by).applyInPandas(per_series, StructType(keys.fields + trees.fields)).write.mode("overwrite").parquet(f"{out_dir}/trees")
+    # Cells are few bytes for much work; with a stated number, adaptive execution leaves the tasks apart.
+    spread = grouped.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *by)
+    spread.groupBy(*by).applyInPandas(per_series, StructType(keys.fields + trees.fields)).write.mode("overwrite").parquet(f"{out_dir}/trees")
     rows.unpersist()
     fitted = spark.read.parquet(f"{out_dir}/trees").join(stats, by)
     threshold = F.transform(
