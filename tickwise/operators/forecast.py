@@ -32,9 +32,9 @@ from pyspark.sql.types import (
 )
 
 from tickwise.operators.tails import newest_rows
-from tickwise.operators.trailing import EXACT_SUM_TYPE, FEATURE_WIDTHS, HUGE_PRICE, exact_part, huge_part, mean_column
+from tickwise.operators.trailing import EXACT_SUM_TYPE, FEATURE_WIDTHS, HUGE_PRICE, PRICE_PLACES, exact_part, huge_part, mean_column
 
-_PLACES = Decimal(1).scaleb(-EXACT_SUM_TYPE.scale)
+_PLACES, _SMALL_PLACES = (Decimal(1).scaleb(-n) for n in (PRICE_PLACES, EXACT_SUM_TYPE.scale))
 
 Predictor = Callable[[int, list], "float | None"]
 
@@ -63,7 +63,7 @@ class Frame:
             return
         self.count += sign
         if abs(price) < HUGE_PRICE:
-            self.exact += sign * Decimal(repr(float(price))).quantize(_PLACES, rounding=ROUND_HALF_UP)
+            self.exact += sign * Decimal(repr(float(price))).quantize(_SMALL_PLACES if abs(price) < 1 else _PLACES, rounding=ROUND_HALF_UP)
         else:
             self.huge += sign * price
 

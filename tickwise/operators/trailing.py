@@ -14,8 +14,10 @@ key, in one task. This operator gives the same values:
 4. a frame's mean is the difference of two running sums over the difference
    of two running counts, taken with ``lag``.
 
-Sums run in decimals with 14 places, so they do not depend on block boundaries
-and partitioning. Prices of 2e19 and more do not fit; they are summed apart, as
+Sums run in decimals, so they do not depend on block boundaries and
+partitioning. Prices enter them with nine places, which the mean of two
+eight-decimal prices needs, or 14 if they are below 1; that also drops the
+noise of binary fractions. Prices of 2e19 and more do not fit; they are summed apart, as
 doubles, and only enter the frames that hold one. NaN and infinities count as
 missing.
 """
@@ -34,6 +36,8 @@ from tickwise.operators.positions import SERIES_BUCKET_SECONDS, with_positions
 FEATURE_WIDTHS = (100, 1000, 10000)
 
 EXACT_SUM_TYPE = DecimalType(34, 14)
+# Places taken of prices from 1 up; smaller ones are taken with all the places of the sum.
+PRICE_PLACES = 9
 # Prices from here on are summed as doubles: 50,000 smaller ones, more than a block holds, fit an exact sum.
 HUGE_PRICE = 2e19
 
@@ -45,7 +49,9 @@ def is_price(price: Column) -> Column:
 
 def exact_part(price: Column) -> Column:
     """The price as a decimal for exact sums; zero for a huge one, null for none."""
-    return F.when(is_price(price), F.when(F.abs(price) < HUGE_PRICE, price.try_cast(EXACT_SUM_TYPE)).otherwise(F.lit(0).cast(EXACT_SUM_TYPE)))
+    rounded = price.try_cast(DecimalType(20 + PRICE_PLACES, PRICE_PLACES)).cast(EXACT_SUM_TYPE)
+    exact = F.when(F.abs(price) < 1, price.try_cast(EXACT_SUM_TYPE)).when(F.abs(price) < HUGE_PRICE, rounded).otherwise(F.lit(0).cast(EXACT_SUM_TYPE))
+    return F.when(is_price(price), exact)
 
 
 def huge_part(price: Column) -> Column:
