@@ -34,9 +34,12 @@ from tickwise.session import scratch_folder, use_utc
 from tickwise.sources import candle_csv
 from tickwise.sources import topic as tp
 from tickwise.sources.tables import CANDLE_LINES, CANDLES, TOPIC_MESSAGES, read_table, stream_table
-from tickwise.streaming.runner import day_of, days_in, read_days, read_or_empty, replace_days, replace_partitions, run_available, write_batch
+from tickwise.streaming.runner import day_of, days_in, read_days, read_or_empty, replace_days, replace_partitions, run_available, start_available
+from tickwise.streaming.segments import SegmentTable
 
 KEY = list(feat.SERIES_KEY)
+# Appended tables have their small files merged once they consist of so many segments.
+MERGE_FROM = 16
 
 
 def _folder(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
@@ -91,21 +94,49 @@ def ingest_predictions(
     to the index table; undecodable records are rows too (raw kept). Beside it, the
     records that cannot become complete documents go to a quarantine table."""
     out = _folder(spark, out_dir, "ingest")
-    records = _records(spark, base_dir, source)
+    index, quarantine = _index_table(spark, out), _quarantine_table(spark, out)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        write_batch(msg.decode_records(df), f"{out}/index", batch_id)
-        write_batch(msg.quarantine_reasons(df), f"{out}/quarantine", batch_id)
-        df.unpersist()
+        _ingest(df, batch_id, index, quarantine)
+        index.merge(MERGE_FROM)
+
+    run_available(_records(spark, base_dir, source), f"{out}/_checkpoint", batch)
+    return index.read()
 
-    run_available(records, f"{out}/_checkpoint", batch)
-    return _index_table(spark, out)
 
+def _ingest(df: DataFrame, batch_id: int, index: SegmentTable, quarantine: SegmentTable) -> None:
+    df = df.persist()
+    index.append(msg.decode_records(df), batch_id)
+    quarantine.append(msg.quarantine_reasons(df), batch_id)
+    quarantine.merge(MERGE_FROM)
+    df.unpersist()
 
-def _index_table(spark: SparkSession, out: str) -> DataFrame:
-    schema = _schema_of(msg.decode_records(spark.createDataFrame([], tp.RECORD_SCHEMA)))
-    return read_or_empty(spark, f"{out}/index", schema).select(*msg.DECODED_COLUMNS)
+
+def _index_table(spark: SparkSession, out: str, keep_seconds: float = 3600) -> SegmentTable:
+    decoded = msg.decode_records(spark.createDataFrame([], tp.RECORD_SCHEMA)).select(*msg.DECODED_COLUMNS)
+    return SegmentTable(spark, f"{out}/index", decoded.schema, keep_seconds=keep_seconds)
+
+
+def _quarantine_table(spark: SparkSession, out: str) -> SegmentTable:
+    return SegmentTable(spark, f"{out}/quarantine", msg.quarantine_reasons(spark.createDataFrame([], tp.RECORD_SCHEMA)).schema)
+
+
+def compact_index(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, source: DataFrame | None = None, keep_seconds: float = 3600
+) -> DataFrame:
+    """The index consumer with its table's small files merged beside it, again and again until
+    the stream has caught up. Neither the consumer nor readers wait for a merge; files that a
+    merge replaced go after ``keep_seconds``, the longest that a reader may take. Returns the
+    index, with the rows of ``ingest_predictions``."""
+    out = _folder(spark, out_dir, "ingest")
+    index, quarantine = _index_table(spark, out, keep_seconds), _quarantine_table(spark, out)
+    consumer = start_available(
+        _records(spark, base_dir, source), f"{out}/_checkpoint", lambda df, batch_id: _ingest(df, batch_id, index, quarantine)
+    )
+    while not consumer.awaitTermination(1):
+        index.merge()
+    index.merge()
+    return index.read()
 
 
 def stream_message_quarantine(
@@ -114,8 +145,7 @@ def stream_message_quarantine(
     """Quarantine table written beside the index append: one row per failing record."""
     out = _folder(spark, out_dir, "ingest")
     ingest_predictions(spark, base_dir, out, source)
-    schema = _schema_of(msg.quarantine_reasons(spark.createDataFrame([], tp.RECORD_SCHEMA)))
-    return read_or_empty(spark, f"{out}/quarantine", schema).select(*schema.fieldNames())
+    return _quarantine_table(spark, out).read()
 
 
 def stream_index_upsert(
@@ -149,16 +179,19 @@ def stream_csv_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
     """
     out = _folder(spark, out_dir, "csv-ingest")
     lines = stream_table(spark, base_dir, CANDLE_LINES)
+    example = candle_csv.parse_lines(read_table(spark, base_dir, CANDLE_LINES))
+    candles = SegmentTable(spark, f"{out}/candles", candle_csv.typed_candles(example).schema)
+    quarantine = SegmentTable(spark, f"{out}/quarantine", candle_csv.rejected_lines(example).schema)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         parsed = candle_csv.parse_lines(df).persist()
-        write_batch(candle_csv.typed_candles(parsed), f"{out}/candles", batch_id)
-        write_batch(candle_csv.rejected_lines(parsed), f"{out}/quarantine", batch_id)
+        for table, rows in ((candles, candle_csv.typed_candles(parsed)), (quarantine, candle_csv.rejected_lines(parsed))):
+            table.append(rows, batch_id)
+            table.merge(MERGE_FROM)
         parsed.unpersist()
 
     run_available(lines, f"{out}/_checkpoint", batch)
-    schema = _schema_of(candle_csv.typed_candles(candle_csv.parse_lines(read_table(spark, base_dir, CANDLE_LINES))))
-    return read_or_empty(spark, f"{out}/candles", schema).select(*candle_csv.TYPED_COLUMNS)
+    return candles.read().select(*candle_csv.TYPED_COLUMNS)
 
 
 # ---------------------------------------------------------------- per-series state
@@ -239,13 +272,14 @@ def _feature_stream(spark: SparkSession, base_dir: str, out: str, after=()) -> N
     from pyspark.sql import Window
 
     candles = stream_table(spark, base_dir, CANDLES)
-    log_schema = _with_places(candles.schema, "bucket", "period")
+    arrived = SegmentTable(spark, f"{out}/log", _with_places(candles.schema, "bucket", "period"), ("bucket", "period"))
     reach = max(feat.FEATURE_WIDTHS)
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         logged = df.withColumn("period", _period_of_text()).select("*", _bucket()).repartition("bucket", "period")
-        write_batch(logged, f"{out}/log", batch_id, partition_by=["bucket", "period"])
+        arrived.append(logged, batch_id)
+        arrived.merge(MERGE_FROM)
         touched = df.select(*KEY).distinct()
         new_prices = feat.parsed_prices(df)
         cut = new_prices.groupBy(*KEY).agg(F.min(_period_of()).alias("_cut")).persist()
@@ -256,8 +290,7 @@ def _feature_stream(spark: SparkSession, base_dir: str, out: str, after=()) -> N
             df.unpersist()
             return
         places = cut.select(_bucket()).distinct()
-        log = spark.read.schema(log_schema).option("basePath", f"{out}/log").parquet(f"{out}/log")
-        log = log.where(F.col("period") >= F.lit(earliest)).join(places, "bucket", "left_semi")
+        log = arrived.read().where(F.col("period") >= F.lit(earliest)).join(places, "bucket", "left_semi")
         recent = log.join(cut, KEY).where(F.col("period") >= F.col("_cut"))
         recent = feat.parsed_prices(recent.drop("_cut"))
         stored = _feature_table(spark, out).join(places, "bucket", "left_semi")
@@ -393,7 +426,8 @@ def _history_stream(spark: SparkSession, base_dir: str, out: str, after=()) -> N
     from pyspark.sql.types import LongType, StructField, StructType
 
     candles = stream_table(spark, base_dir, CANDLES)
-    log_schema = StructType([*candles.schema.fields, StructField("day", LongType())])
+    arrived = SegmentTable(spark, f"{out}/log", StructType([*candles.schema.fields, StructField("day", LongType())]), ("day",))
+    unplaced = _bad_time_table(spark, out, candles.schema)
     hist_schema = _history_schema(spark, base_dir)
 
     def with_day(rejected: DataFrame) -> DataFrame:
@@ -405,14 +439,14 @@ def _history_stream(spark: SparkSession, base_dir: str, out: str, after=()) -> N
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
         parsed = hist.with_parsed_time(df).withColumn("day", day_of()).persist()
-        write_batch(parsed.select(*log_schema.fieldNames()), f"{out}/log", batch_id, partition_by=["day"])
-        bad = parsed.where(F.col("time").isNull()).select(*hist.SOURCE_COLUMNS, F.lit("bad_time").alias("reason"))
-        write_batch(bad, f"{out}/quarantine_bad_time", batch_id)
+        arrived.append(parsed, batch_id)
+        unplaced.append(parsed.where(F.col("time").isNull()).withColumn("reason", F.lit("bad_time")), batch_id)
+        for table in (arrived, unplaced):
+            table.merge(MERGE_FROM)
         days = days_in(parsed)
         if days:
             minutes = parsed.where(F.col("time").isNotNull()).select(*KEY, "time").distinct()
-            log = spark.read.schema(log_schema).option("basePath", f"{out}/log").parquet(f"{out}/log")
-            rows = hist.with_parsed_time(log.where(F.col("day").isin(days))).join(minutes, [*KEY, "time"], "left_semi")
+            rows = hist.with_parsed_time(arrived.read().where(F.col("day").isin(days))).join(minutes, [*KEY, "time"], "left_semi")
             rows = rows.select(*candles.columns).persist()
             fresh = hist.history(rows).select(*hist.HISTORY_COLUMNS, day_of())
             _merge_days(spark, fresh, minutes, days, f"{out}/history", hist_schema)
@@ -437,13 +471,17 @@ def stream_history_upsert(spark: SparkSession, base_dir: str, out_dir: str | Non
     return kept.where("time is not null").select(*hist.HISTORY_COLUMNS)
 
 
+def _bad_time_table(spark: SparkSession, out: str, candles_schema) -> SegmentTable:
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    fields = [*[candles_schema[c] for c in hist.SOURCE_COLUMNS], StructField("reason", StringType())]
+    return SegmentTable(spark, f"{out}/quarantine_bad_time", StructType(fields))
+
+
 def history_quarantine(spark: SparkSession, out_dir: str, candles_schema) -> DataFrame:
     """The stream's quarantine: bad-time rows as they arrived, and every stored
     version of each conflicting minute once per copy."""
-    from pyspark.sql.types import StringType, StructField, StructType
-
-    bad_schema = StructType(list(candles_schema.fields) + [StructField("reason", StringType())])
-    bad = read_or_empty(spark, f"{out_dir}/quarantine_bad_time", bad_schema).select(*hist.SOURCE_COLUMNS, "reason")
+    bad = _bad_time_table(spark, out_dir, candles_schema).read()
     conflict = spark.read.parquet(f"{out_dir}/quarantine_conflict")
     copies = conflict.withColumn("_c", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return bad.unionByName(copies.select(*hist.SOURCE_COLUMNS, "reason"))
@@ -528,16 +566,18 @@ def stream_forecast_vs_actual(
     decoded_schema = _schema_of(msg.decode_records(spark.createDataFrame([], tp.RECORD_SCHEMA)).withColumn("day", day_of()))
     hist_schema = _history_schema(spark, base_dir)
     columns = [*msg.RECORD_ID, *msg.DOC_ID, "price", "actual", "error"]
+    published = SegmentTable(spark, f"{out}/forecasts", decoded_schema, ("day",))
 
     def match(spark: SparkSession, out: str, days: list[int]) -> None:
-        forecasts = read_days(spark, f"{out}/forecasts", decoded_schema, days)
+        forecasts = published.read().where(F.col("day").isin(days))
         actual = read_days(spark, f"{out}/history", hist_schema, days)
         matched = msg.forecast_vs_actual(forecasts, actual).select(*columns, day_of())
         replace_days(spark, matched, days, f"{out}/matches")
 
     def forecasts(df: DataFrame, batch_id: int) -> None:
         decoded = msg.decode_records(df).withColumn("day", day_of()).where("day is not null").persist()
-        write_batch(decoded, f"{out}/forecasts", batch_id, partition_by=["day"])
+        published.append(decoded, batch_id)
+        published.merge(MERGE_FROM)
         if days := days_in(decoded):
             match(df.sparkSession, out, days)
         decoded.unpersist()

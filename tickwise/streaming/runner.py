@@ -7,19 +7,20 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 DAY = 86_400
 
 
-def run_available(
+def start_available(
     stream: DataFrame,
     checkpoint: str,
     batch: Callable[[DataFrame, int], None] | None = None,
     sink_path: str | None = None,
     sink_format: str = "parquet",
-) -> None:
-    """Process everything available now, then stop.
+) -> StreamingQuery:
+    """Start processing everything available now; the returned query then stops by itself.
 
     With ``batch`` each micro-batch goes to that function (``foreachBatch``);
     otherwise rows are appended to ``sink_path`` (or printed, for the console
@@ -33,16 +34,12 @@ def run_available(
         writer = writer.format(sink_format).outputMode("append")
         if sink_path:
             writer = writer.option("path", sink_path)
-    writer.start().awaitTermination()
+    return writer.start()
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows idempotently: a replay overwrites the same folder."""
-    target = f"{path}/batch={batch_id}"
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(target)
+def run_available(stream: DataFrame, checkpoint: str, batch: Callable[[DataFrame, int], None] | None = None, **sink: str | None) -> None:
+    """Process everything available now, then stop (see ``start_available``)."""
+    start_available(stream, checkpoint, batch, **sink).awaitTermination()
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
