@@ -88,8 +88,10 @@ def near_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     if max_bits not in (1, 2):
         raise ValueError("the covering code handles distances of 1 or 2 bits")
     at_anchor = Window.partitionBy("anchor")
+    # Fingerprints are short, so Spark would put many into one task, and each becomes 32 rows there.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     met = (
-        prints.select("fp", F.explode(anchors(F.col("fp"))).alias("anchor"))
+        prints.repartition(tasks, "fp").select("fp", F.explode(anchors(F.col("fp"))).alias("anchor"))
         .withColumns({"low": F.min("fp").over(at_anchor), "high": F.max("fp").over(at_anchor)})
         .where("low != high")
     )
