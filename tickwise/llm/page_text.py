@@ -283,12 +283,14 @@ def compose(words: list[str], rng: random.Random) -> tuple[str, list[tuple[int,
 
 
 def fit_labeller(pages: DataFrame, sample_pages: int = 200, composed: int = 500, page_chars: int = 20_000) -> BlockLabeller:
-    """Train on at most ``sample_pages`` pages that mark their article, up to ``page_chars`` each, and on composed ones.
+    """Train on at most ``sample_pages`` whole pages that mark their article, and on composed ones.
 
-    Pages are sampled by a hash of their address and html. Only training reads a part of a page.
+    Pages of up to ``page_chars`` characters are sampled by a hash of their address and html.
     """
-    marked = pages.where(F.col("html").rlike("(?i)<article")).select(F.xxhash64("url", "html").alias("order"), F.substring("html", 1, page_chars).alias("html"))
-    sample = [r.html for r in marked.orderBy("order", "html").limit(sample_pages).collect()]
+    marked = pages.where((F.char_length("html") <= page_chars) & F.col("html").rlike("(?i)<article")).select(F.xxhash64("url", "html").alias("order"), "html")
+    # Only hashes are sorted; the pages themselves are fetched once the sample is known.
+    chosen = marked.select("order").distinct().orderBy("order").limit(sample_pages)
+    sample = [r.html for r in marked.join(F.broadcast(chosen), "order", "left_semi").dropDuplicates(["order"]).orderBy("order").collect()]
     rng = random.Random(5)
     cut = [blocks_of(h) for h in sample]
     outside = {"<nav", "<aside", "<footer", "<form", "comments", "ad"}
