@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tickwise.llm.text import cut_lineage
 
 BLOCK_ROWS = 1024
+# Most candidates and queries, about, that one join key brings together.
+SHARE_ROWS, GROUP_ROWS = 65_536, 16_384
 TILE_SCHEMA = "query_id bigint, vec_id bigint, score double"
 
 
@@ -120,12 +122,17 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
             "dims", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries")
         )
     )
-    # Every candidate block meets every query block. Candidates are dealt into shares and the queries
-    # copied to each share, so that one join key never holds all of them.
-    shares = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    candidates = _packed(usable(vectors).dropDuplicates(["vec_id"]), BLOCK_ROWS).withColumn("share", F.pmod(F.xxhash64("ids"), F.lit(shares)))
-    copied = query_blocks.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))))
-    tiles = candidates.join(copied, ["dims", "share"]).select("dims", "query_ids", "queries", "ids", "vectors")
+    # Every candidate block meets every query block. Candidates are dealt into shares and queries into
+    # groups, each copied to all of the other side, so that a join key holds as much at any size.
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = max(tasks, -(-vectors.count() // SHARE_ROWS))
+    groups = max(1, -(-(query_blocks.agg(F.sum(F.octet_length("query_ids"))).first()[0] or 0) // (8 * GROUP_ROWS)))
+    dealt = lambda ids, parts: F.pmod(F.xxhash64(ids), F.lit(parts))
+    each = lambda parts: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
+    candidates = _packed(usable(vectors).dropDuplicates(["vec_id"]), BLOCK_ROWS)
+    candidates = candidates.withColumn("share", dealt("ids", shares)).withColumn("group", each(groups))
+    copied = query_blocks.withColumn("group", dealt("query_ids", groups)).withColumn("share", each(shares))
+    tiles = candidates.join(copied, ["dims", "share", "group"]).select("dims", "query_ids", "queries", "ids", "vectors")
     found = tiles.mapInArrow(_tiles(k), TILE_SCHEMA)
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
