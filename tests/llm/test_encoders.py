@@ -138,7 +138,10 @@ def test_chat_branches_and_escapes(spark):
     }
 
 
-def test_nearest_equals_brute_force(spark):
+@pytest.mark.parametrize("rows_a_key", [100_000, 2])
+def test_nearest_equals_brute_force(spark, monkeypatch, rows_a_key):
+    for bound in ("SHARE_ROWS", "GROUP_ROWS"):
+        monkeypatch.setattr(vector_search, bound, rows_a_key)
     rng = np.random.default_rng(6)
     vectors = np.round(rng.normal(size=(300, 8)), 1)
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(300, None), (301, [0.0] * 8), (302, [float("nan")] * 8), (303, [None] * 8)]
