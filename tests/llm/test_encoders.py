@@ -31,6 +31,17 @@ def test_byte_bpe_equals_the_library_and_decodes(spark):
         assert r.ids == known.encode_ordinary(r.text or "") and bytes(r.back).decode() == (r.text or "")
 
 
+def test_byte_bpe_holds_a_few_texts_at_once(monkeypatch):
+    monkeypatch.setattr(byte_bpe.F, "arrow_udf", lambda function, returns: function)
+    ranks = {bytes([b]): b for b in range(256)} | {b"ab": 256}
+    texts = pa.array(["ab a", "", "b"] * 400)
+    ids = list(byte_bpe.encoder(ranks)(iter([texts])))
+    back = list(byte_bpe.decoder(ranks)(iter([pa.concat_arrays(ids)])))
+    for parts in (ids, back):
+        assert max(map(len, parts)) <= byte_bpe.TEXTS_AT_ONCE and sum(map(len, parts)) == len(texts)
+    assert ids[0][:2].to_pylist() == [[256, 32, 97], []] and pa.concat_arrays(back).cast("string").equals(texts)
+
+
 @pytest.mark.parametrize("high", [2, 300, 50_000, 1 << 32, 1 << 59])
 def test_packing_is_exact(high):
     rng = np.random.default_rng(high % 97)

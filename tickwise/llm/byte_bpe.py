@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Distinct pieces remembered by a task, and pieces of text cut before they are encoded.
 CACHED_PIECES = 500_000
 PIECES_AT_ONCE = 200_000
+# Texts whose ids, or whose decoded bytes, a task holds at once.
+TEXTS_AT_ONCE = 250
 _NONE = np.int64(1) << 62
 
 
@@ -36,7 +37,7 @@ class ByteBPE:
         self.ranks = ranks
         self.find = regex.compile(split).findall
         self.tokens = {i: t for t, i in ranks.items()}
-        self.cache: dict[str, tuple[int, ...]] = {}
+        self.cache: dict[str, bytes] = {}
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         pairs = [
             (ranks[t[:i]] << 32 | ranks[t[i:]], rank)
@@ -53,8 +54,8 @@ class ByteBPE:
         at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
         return np.where((self.pairs[at] == wanted) & (left >= 0) & (right >= 0), self.merged[at], _NONE)
 
-    def merge(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
-        """Token ids of pieces of 2 or more bytes, all merged side by side."""
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Token ids of pieces of 2 or more bytes, all merged side by side; ids take 4 bytes each."""
         rows, sizes = len(pieces), np.array([len(p) for p in pieces])
         width = 1 << int(sizes.max() - 1).bit_length()
         spots = np.arange(width)
@@ -96,9 +97,9 @@ class ByteBPE:
             self._update(tree, some, spot, np.where(rank < _NONE, rank << bits | spot, _NONE), width)
             live = live[tree[live, 1] < _NONE]
         kept = ids >= 0
-        ends = np.cumsum(kept.sum(axis=1)).tolist()
-        flat = ids[kept].tolist()
-        return [tuple(flat[a:b]) for a, b in zip([0, *ends], ends)]
+        ends = (4 * np.cumsum(kept.sum(axis=1))).tolist()
+        flat = ids[kept].astype(np.int32).tobytes()
+        return [flat[a:b] for a, b in zip([0, *ends], ends)]
 
     @staticmethod
     def _update(tree: np.ndarray, rows: np.ndarray, leaves: np.ndarray, values: np.ndarray, width: int) -> None:
@@ -120,15 +121,15 @@ class ByteBPE:
             if whole is None:
                 groups.setdefault((len(raw) - 1).bit_length(), []).append((piece, raw))
             else:
-                self.cache[piece] = (whole,)
+                self.cache[piece] = np.int32(whole).tobytes()
         for bits, group in groups.items():
             step = max(1, (1 << 17) >> bits)
             for i in range(0, len(group), step):
                 part = group[i : i + step]
                 self.cache.update(zip((p for p, _ in part), self.merge([raw for _, raw in part])))
 
-    def encode(self, texts: list[str | None]) -> Iterator[list[int]]:
-        """Token ids of whole texts; null counts as empty. Special tokens are ordinary text."""
+    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+        """Token ids of whole texts, 4 bytes each; null counts as empty. Special tokens are ordinary text."""
         start = 0
         while start < len(texts):
             pieces, held = [], 0
@@ -142,7 +143,14 @@ class ByteBPE:
                 new = set().union(*pieces)
             self._learn(new)
             for found in pieces:
-                yield list(chain.from_iterable(map(self.cache.__getitem__, found)))
+                yield b"".join(map(self.cache.__getitem__, found))
+
+
+def _parts(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Arrow batches in parts of a few texts, so that memory does not grow with Spark's batches."""
+    for batch in column:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
 
 
 def encoder(ranks: dict[bytes, int], split: str = SPLIT) -> Callable[[Column | str], Column]:
@@ -150,10 +158,10 @@ def encoder(ranks: dict[bytes, int], split: str = SPLIT) -> Callable[[Column | s
 
     def batches(column: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = ByteBPE(ranks, split)
-        for texts in column:
-            ids = [np.array(i, np.int32) for i in bpe.encode(texts.to_pylist())]
-            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+        for texts in _parts(column):
+            ids = list(bpe.encode(texts.to_pylist()))
+            offsets = np.cumsum([0, *map(len, ids)]) // 4
+            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
     return F.arrow_udf(batches, "array<int>")
 
@@ -167,8 +175,10 @@ def decoder(ranks: dict[bytes, int]) -> Callable[[Column | str], Column]:
         for token, rank in ranks.items():
             tokens[rank] = token
         tokens = pa.array(tokens, pa.binary())
-        for ids in column:
-            spelled = pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values))
+        for ids in _parts(column):
+            # Only this part's ids are looked up; ``values`` would be those of the whole batch.
+            starts = pc.subtract(ids.offsets, ids.offsets[0])
+            spelled = pa.ListArray.from_arrays(starts, tokens.take(ids.flatten()), mask=ids.is_null())
             yield pc.binary_join(spelled, b"")
 
     return F.arrow_udf(batches, "binary")
