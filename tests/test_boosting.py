@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import dataclasses
 import random
+import re
 
 import numpy as np
 import pytest
@@ -82,6 +83,19 @@ def test_trees_over_cells_equal_trees_over_rows(spark):
     assert [r.prediction for r in data] == pytest.approx(list(want), rel=1e-9)
 
 
+@pytest.mark.parametrize("params", [boosting.SHALLOW, boosting.SUBSAMPLED])
+def test_rows_are_binned_by_compiled_code(spark, capsys, params):
+    rows = _step_rows(spark)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else only the first run has code to show
+    try:
+        boosting.cells(rows, boosting.label_stats(rows, ["k"], params, 4), ["k"], params, 4).explain(mode="codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    plan = capsys.readouterr().out
+    # The JVM leaves methods of over 8,000 bytes uncompiled, and Spark interprets lambda functions.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan))) < 8000 and "lambda" not in plan
+
+
 def test_a_long_series_fits_and_a_constant_one_has_no_error(spark):
     # Made-up series: 300,000 rows following a step, and three equal labels.
     i = F.col("id").cast("double")

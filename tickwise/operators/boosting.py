@@ -65,16 +65,16 @@ SHALLOW = BoostParams(rounds=100, depth=2, learning_rate=0.1)
 SUBSAMPLED = BoostParams(rounds=100, depth=6, learning_rate=0.1, row_fraction=0.8, feature_fraction=0.8)
 
 
-def _bin_of(x: Column, edges: Column, bins: int) -> Column:
-    """Number of edges strictly below x, by binary search: "x <= edges[k]" holds exactly for bins <= k."""
-    steps = [1 << i for i in reversed(range((bins - 1).bit_length()))]
-    infinite = F.array_repeat(F.lit(float("inf")), F.lit(2 * steps[0] - 1) - F.size(edges))
-    padded = F.concat(edges, infinite)
-    found = F.aggregate(
-        F.array(*[F.lit(s) for s in steps]), F.lit(0),
-        lambda at, step: at + F.when(F.element_at(padded, at + step) < x, step).otherwise(0),
-    )
-    return F.least(found, F.size(edges))
+def _with_bins(rows: DataFrame, bins: int, n_features: int) -> DataFrame:
+    """Add ``b0``, ``b1``, ...: for inputs ``x0``, ... the number of edges (``edges0``, ...) strictly below, so "x <= edges[k]" holds exactly for bins <= k.
+
+    A binary search with one projection a step, which Spark compiles; there is no edge past the last one.
+    """
+    found = rows.withColumns({f"b{i}": F.lit(0) for i in range(n_features)})
+    for step in (1 << i for i in reversed(range((bins - 1).bit_length()))):
+        beyond = [F.get(f"edges{i}", F.col(f"b{i}") + (step - 1)) < F.col(f"x{i}") for i in range(n_features)]
+        found = found.withColumns({f"b{i}": F.col(f"b{i}") + F.when(b, step).otherwise(0) for i, b in enumerate(beyond)})
+    return found.withColumns({f"b{i}": F.when(F.col(f"x{i}").isNull(), NO_VALUE).otherwise(F.col(f"b{i}")) for i in range(n_features)})
 
 
 def label_stats(rows: DataFrame, by: Sequence[str], p: BoostParams, n_features: int) -> DataFrame:
@@ -94,11 +94,14 @@ def label_stats(rows: DataFrame, by: Sequence[str], p: BoostParams, n_features:
 
 def cells(rows: DataFrame, stats: DataFrame, by: Sequence[str], p: BoostParams, n_features: int) -> DataFrame:
     """Rows grouped by series, input bins and sample group: ``n`` rows, sums of scaled labels and their squares."""
-    binned = [F.when(F.col("x")[i].isNull(), NO_VALUE).otherwise(_bin_of(F.col("x")[i], F.col("edges")[i], p.bins)).alias(f"b{i}") for i in range(n_features)]
+    binned = [f"b{i}" for i in range(n_features)]
     group = F.pmod(F.xxhash64(F.lit(p.seed), *by, "rid"), F.lit(ROW_GROUPS)) if p.row_fraction < 1 else F.lit(0)
     label = ((F.col("y") - F.col("mean")) / F.col("scale")).cast(SCALED_LABEL_TYPE)
-    placed = rows.join(stats, list(by)).select(*by, *binned, group.cast("int").alias("part"), label.alias("t"))
-    return placed.groupBy(*by, *[f"b{i}" for i in range(n_features)], "part").agg(
+    # Inputs and edges are taken out of their arrays before the join: the search stays short enough for the JVM to compile.
+    inputs, edges = ([F.col(c)[i].alias(f"{c}{i}") for i in range(n_features)] for c in ("x", "edges"))
+    joined = rows.select(*by, "rid", "y", *inputs).join(stats.select(*by, "mean", "scale", *edges), list(by))
+    placed = _with_bins(joined, p.bins, n_features).select(*by, *binned, group.cast("int").alias("part"), label.alias("t"))
+    return placed.groupBy(*by, *binned, "part").agg(
         F.count(F.lit(1)).alias("n"), F.sum("t").cast("double").alias("total"),
         F.sum((F.col("t") * F.col("t")).cast(SCALED_LABEL_TYPE)).cast("double").alias("squares"),
     )
@@ -183,24 +186,24 @@ def grow_trees(bins: np.ndarray, part: np.ndarray, n: np.ndarray, total: np.ndar
         feature, split_bin = np.full(2**p.depth - 1, -1), np.full(2**p.depth - 1, -1)
         nulls_left = np.zeros(2**p.depth - 1, bool)
         node = np.zeros(len(n), np.int64)
+        places = np.arange(len(inputs))[:, None] * width_bins + bins.T[inputs]
         for depth in range(p.depth):
             width = 2**depth
-            gains = np.full((width, len(inputs), 2, none), -np.inf)
-            larger_left = np.zeros((width, len(inputs), none), bool)
-            for i, f in enumerate(inputs):
-                at = node * width_bins + bins[:, f]
-                left, n_left = (
-                    np.cumsum(np.bincount(at, w, width * width_bins).reshape(width, width_bins), axis=1) for w in (rest, weight)
-                )
-                whole, n_whole = left[:, -1:], n_left[:, -1:]
-                missing, n_missing = whole - left[:, -2:-1], n_whole - n_left[:, -2:-1]
-                left, n_left = left[:, :-1], n_left[:, :-1]
-                for side in (0, 1):  # rows without the input go right, then left
-                    a, n_a = left + side * missing, n_left + side * n_missing
-                    b, n_b = whole - a, n_whole - n_a
-                    gain = a**2 / np.maximum(n_a, 1) + b**2 / np.maximum(n_b, 1) - whole**2 / np.maximum(n_whole, 1)
-                    gains[:, i, side] = np.where((n_a > 0) & (n_b > 0), gain, -np.inf)
-                larger_left[:, i] = (n_missing == 0) & (2 * n_left >= n_whole)
+            # Sums by node, input and bin, of all inputs at once.
+            at = (node * (len(inputs) * width_bins) + places).ravel()
+            shape = (width, len(inputs), width_bins)
+            left, n_left = (np.cumsum(np.bincount(at, np.tile(w, len(inputs)), width * len(inputs) * width_bins).reshape(shape), axis=2) for w in (rest, weight))
+            whole, n_whole = left[..., -1:], n_left[..., -1:]
+            missing, n_missing = whole - left[..., -2:-1], n_whole - n_left[..., -2:-1]
+            left, n_left = left[..., :-1], n_left[..., :-1]
+            none_gained = whole**2 / np.maximum(n_whole, 1)
+            gains = np.empty((width, len(inputs), 2, none))
+            for side in (0, 1):  # rows without the input go right, then left
+                a, n_a = left + side * missing, n_left + side * n_missing
+                b, n_b = whole - a, n_whole - n_a
+                gain = a**2 / np.maximum(n_a, 1) + b**2 / np.maximum(n_b, 1) - none_gained
+                gains[:, :, side] = np.where((n_a > 0) & (n_b > 0), gain, -np.inf)
+            larger_left = (n_missing == 0) & (2 * n_left >= n_whole)
             flat = gains.reshape(width, -1)
             best = flat.argmax(axis=1)
             splits = flat[np.arange(width), best] > 0

@@ -166,15 +166,19 @@ def backtest_forecast(spark: SparkSession, base_dir: str, folds: int = 9, steps:
     """
     checkpoint_root(spark)
     history = hist.history(candles(spark, base_dir)).select(*KEY, "time", "price").checkpoint(eager=True)
-    features = trailing_means(history, KEY, keep_position=True)
     sizes = history.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"))
+    # Rows are kept once and copied to their folds as they are read.
+    features = trailing_means(history, KEY, keep_position=True).join(sizes, KEY).checkpoint(eager=True)
     fold = F.explode(F.sequence(F.lit(1), F.lit(folds))).alias("fold")
-    known = features.join(sizes, KEY).select("*", fold).where(F.col("pos") < F.floor(F.col("fold") * F.col("n") / F.lit(folds + 1)))
-    known = known.drop("n").checkpoint(eager=True)
+    end = F.floor(F.col("fold") * F.col("n") / F.lit(folds + 1))
+    known = features.select("*", fold).where(F.col("pos") < end)
     by = [*KEY, "fold"]
+    # A forecast starts from no more rows than its widest mean takes.
+    newest = known.where(F.col("pos") >= end - max(feat.FEATURE_WIDTHS)).select(*by, "time", "price")
     # The moving average has no price exactly when the newest 100 known rows have none.
-    naive = forecast.naive_forecast(known, by, steps).where(F.col("price").isNotNull())
-    modelled = fitted_forecast(known, boosting.SHALLOW, steps, by).select(*by, "step", F.col("price").alias("modelled"))
+    naive = forecast.naive_forecast(newest, by, steps).where(F.col("price").isNotNull())
+    model, _ = boosting.fit(training_rows(known, by=by), by, boosting.SHALLOW)
+    modelled = forecast.model_forecast(newest, boosting.packed_model(model, by), by, steps).select(*by, "step", F.col("price").alias("modelled"))
     actual = history.where(is_price(F.col("price"))).select(*KEY, "time", F.col("price").alias("actual"))
     scored = naive.join(modelled, [*by, "step"]).join(actual, [*KEY, "time"])
     e, b = (F.col(c) - F.col("actual") for c in ("modelled", "price"))
