@@ -240,8 +240,8 @@ def tree_sum(x: Column, trees: Column, depth: Column) -> Column:
     def leaf_of(t: Column) -> Column:
         def step(node, _):
             f = F.element_at(t["feature"], node + 1)
-            seen = F.get(x, f)
-            beyond = F.when(seen.isNull(), ~F.element_at(t["nulls_left"], node + 1)).otherwise(seen > F.element_at(t["threshold"], node + 1))
+            # Comparing a missing input gives null.
+            beyond = F.coalesce(F.get(x, f) > F.element_at(t["threshold"], node + 1), ~F.element_at(t["nulls_left"], node + 1))
             right = (f >= 0) & beyond
             return node * 2 + 1 + F.when(right, 1).otherwise(0)
 
